@@ -20,7 +20,7 @@ from shelfcast.config import ADI_LIMIT, CV2_LIMIT, METHOD_BY_TYPE, TRAIN_CUTOFF
 from shelfcast.functions.dates import before, month_index, month_start
 from shelfcast.operators.cleaning import positive_months
 from shelfcast.operators.reshape import with_share
-from shelfcast.schemas import SERIES
+from shelfcast.schemas import SERIES, TIME_ORDER
 
 # A CV² that equals the limit on paper must not change class with the order of summation.
 _CV2_TOLERANCE = 1e-12
@@ -73,11 +73,13 @@ def with_demand_type(
     in time order, so features, Croston histories and stock policies need no further shuffle.
     """
     series = Window.partitionBy(SERIES)
-    same_month = series.orderBy("month_start").rangeBetween(Window.currentRow, Window.currentRow)
-    opens_month = ~F.lag("month_start").over(in_series_order()).eqNullSafe(F.col("month_start"))
-    month_total = F.when(F.col("opens_month"), F.sum("demand").over(same_month))
+    by_month = series.orderBy("month_start")
+    # A month's total across categories is put on its first row only, so that it counts once.
+    opens_month = ~F.lag("month_start").over(by_month).eqNullSafe(F.col("month_start"))
+    month_total = F.when(opens_month, F.sum("demand").over(by_month.rangeBetween(0, 0)))
     rows = (
-        monthly.withColumn("opens_month", opens_month)
+        monthly.repartition(*SERIES)
+        .sortWithinPartitions(*SERIES, *TIME_ORDER)
         .withColumns({"month_total": month_total, "total_months": month_span(monthly)})
         .select(
             *monthly.columns,
@@ -90,11 +92,6 @@ def with_demand_type(
     return _with_class(rows, adi_limit, cv2_limit).select(*monthly.columns, "demand_type")
 
 
-def in_series_order():
-    """The window over a series' rows in time order. Category orders the rows of one month."""
-    return Window.partitionBy(SERIES).orderBy("month_start", "product_category")
-
-
 def class_mix(classes: DataFrame) -> DataFrame:
     """The number and share of series in each class."""
     return with_share(classes.groupBy("demand_type").agg(F.count("*").alias("series")), "series")

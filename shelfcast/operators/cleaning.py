@@ -39,6 +39,11 @@ def monthly_balances(raw: DataFrame) -> DataFrame:
     )
 
 
+def add_balances(balances: DataFrame) -> DataFrame:
+    """Sum the balances of several batches into one row per key."""
+    return balances.groupBy(MONTHLY_KEY).agg(F.sum("demand").alias("demand"))
+
+
 def positive_months(balances: DataFrame) -> DataFrame:
     """The months with demand. Series are sparse: other months have no row."""
     return balances.where(F.col("demand") > 0)
@@ -57,8 +62,14 @@ def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("demand") != F.col("old_demand"), "updated")
         .otherwise("unchanged")
     )
-    both = before.withColumnRenamed("demand", "old_demand").join(after, MONTHLY_KEY, "full")
-    return both.withColumn("change", change)
+    # Grouping pairs the rows by hash, where a full outer join would sort both tables.
+    return (
+        before.withColumnRenamed("demand", "old_demand")
+        .unionByName(after, allowMissingColumns=True)
+        .groupBy(MONTHLY_KEY)
+        .agg(F.max("old_demand").alias("old_demand"), F.max("demand").alias("demand"))
+        .withColumn("change", change)
+    )
 
 
 def without_category(rows: DataFrame, category: str | None = OUTSIZED_CATEGORY) -> DataFrame:

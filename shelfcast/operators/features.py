@@ -6,7 +6,7 @@ Look-backs count the rows of a series, not calendar months: months without deman
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.config import (
@@ -20,9 +20,8 @@ from shelfcast.config import (
     WAREHOUSES,
 )
 from shelfcast.functions.dates import before
-from shelfcast.operators.classification import in_series_order
 from shelfcast.operators.reshape import with_row_for_each
-from shelfcast.schemas import CODES, HISTORY_INPUTS, MODEL_INPUTS, MONTHLY_KEY, SERIES
+from shelfcast.schemas import CODES, HISTORY_INPUTS, MODEL_INPUTS, MONTHLY_KEY, SERIES, TIME_ORDER
 
 _LOOK_BACK = max(*LAGS, *ROLLING_WINDOWS)
 
@@ -43,7 +42,7 @@ def feature_table(
 
 def latest_history(monthly: DataFrame) -> DataFrame:
     """The last row of each series, with the lag and rolling inputs that a further row would get."""
-    order = in_series_order()
+    order = _in_series_order()
     history = _history_inputs()
     return (
         _with_look_back(monthly, nearest=0)
@@ -142,9 +141,13 @@ def one_hot(column: str, levels: Iterable[str]) -> dict[str, Column]:
     return {f"{column}_{level.lower()}": value.eqNullSafe(level).cast("int") for level in levels}
 
 
+def _in_series_order() -> WindowSpec:
+    return Window.partitionBy(SERIES).orderBy(TIME_ORDER)
+
+
 def _with_look_back(monthly: DataFrame, nearest: int) -> DataFrame:
     """Add ``_back1``, ``_back2``, ...: the demands going back in time from ``nearest`` rows ago."""
-    demand, order = F.col("demand").cast("double"), in_series_order()
+    demand, order = F.col("demand").cast("double"), _in_series_order()
     return monthly.withColumns(
         {f"_back{k + 1}": F.lag(demand, nearest + k).over(order) for k in range(_LOOK_BACK)}
     )

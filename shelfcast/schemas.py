@@ -18,6 +18,9 @@ SERIES = ["product_code", "warehouse"]
 CODES = [*SERIES, "product_category"]
 MONTHLY_KEY = [*CODES, "month_start"]
 
+# The order of a series' rows. A series that changes category can have several in one month.
+TIME_ORDER = ["month_start", "product_category"]
+
 CALENDAR_INPUTS = ["cal_month", "cal_quarter", "cal_year"]
 HISTORY_INPUTS = [
     *(f"demand_lag{lag}" for lag in LAGS),
@@ -97,6 +100,8 @@ MONITOR = StructType(
     + _of(DoubleType(), "mean_lag1")
 )
 
+SERVING_TABLES = ("served_features", "served_policy", "served_croston", "intermittent_actuals")
+
 INPUT_TABLES = {
     "order_lines": ORDER_LINES,
     "order_csv_lines": ORDER_CSV_LINES,

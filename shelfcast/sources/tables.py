@@ -11,7 +11,7 @@ from shelfcast.runtime import concurrently
 from shelfcast.sources.folders import Commit, Commits, Folder
 
 _PART = "part"
-_LIVE_PARTITIONS = "_partitions.json"
+_LAYERS = "_layers.json"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -20,9 +20,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def _partitions_of(rows: DataFrame, partition: Column) -> list[int]:
-    """The partitions that rows fall into: months or hash buckets, so always a short list."""
-    return sorted(rows.select(partition.alias(_PART)).distinct().agg(F.collect_list(_PART)).head()[0])
+def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
+    """The partitions that rows fall into. Those are months or hash buckets, so never many."""
+    return set(rows.agg(F.collect_set(partition)).head()[0])
 
 
 class SnapshotTable:
@@ -80,10 +80,10 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 class PartitionedTable:
-    """A table in which a write replaces some partitions and leaves the files of the others alone.
+    """A table in which a write touches some partitions and leaves the files of the others alone.
 
-    ``partition`` is an integer expression over the table's columns. Each commit holds the
-    partitions that it wrote and a list of where the current copy of every partition lies.
+    ``partition`` is an integer expression over the table's columns. Each commit holds the files
+    that it wrote and a list of the commits that now make up each partition: its layers.
     """
 
     def __init__(self, root: Folder, schema: StructType, partition: Column):
@@ -91,33 +91,42 @@ class PartitionedTable:
         self.schema = schema
         self.partition = partition
 
-    def _live(self) -> dict[str, str]:
+    def layers(self) -> dict[int, list[str]]:
+        """The names of the commits that hold each partition's current rows."""
         latest = self.commits.latest()
-        return latest.folder.read_json(_LIVE_PARTITIONS) if latest else {}
-
-    def stored_partitions_of(self, rows: DataFrame) -> list[int]:
-        """Those of the stored partitions that ``rows`` fall into."""
-        live = self._live()
-        touched = _partitions_of(rows, self.partition) if live else []
-        return [part for part in touched if f"{_PART}={part}" in live]
+        listed = latest.folder.read_json(_LAYERS) if latest else {}
+        return {int(part): commits for part, commits in listed.items()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given stored partitions, or of all."""
-        root, live = self.commits.root, self._live()
-        names = live if partitions is None else [f"{_PART}={part}" for part in partitions]
-        paths = [(root / live[name] / name).path for name in names]
+        """The current rows of the given partitions, or of all."""
+        root = self.commits.root
+        paths = [
+            (root / commit / f"{_PART}={part}").path
+            for part, commits in self.layers().items()
+            for commit in commits
+            if partitions is None or part in partitions
+        ]
         if not paths:
             return empty_table(root.spark, self.schema)
         return root.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, also: Collection[int] = (), label: str = "run") -> None:
-        """Replace the partitions that ``rows`` fall into, and empty those of ``also`` that remain."""
-        cleared = {f"{_PART}={part}" for part in also}
-        kept = {name: place for name, place in self._live().items() if name not in cleared}
+    def write(
+        self, rows: DataFrame, replacing: Collection[int] | None = None, label: str = "run"
+    ) -> None:
+        """Empty the partitions ``replacing`` and add ``rows``, in one step.
+
+        By default the partitions that ``rows`` fall into are the ones replaced.
+        """
+        layers = self.layers()
         with self.commits.begin(label) as commit:
             _write_partitioned(rows, self.schema, self.partition, commit)
-            written = [name for name in commit.folder.names() if name.startswith(f"{_PART}=")]
-            commit.folder.write_json(_LIVE_PARTITIONS, kept | dict.fromkeys(written, commit.name))
+            folders = (name.partition("=") for name in commit.folder.names())
+            written = [int(value) for column, _, value in folders if column == _PART]
+            for part in written if replacing is None else replacing:
+                layers.pop(part, None)
+            for part in written:
+                layers.setdefault(part, []).append(commit.name)
+            commit.folder.write_json(_LAYERS, layers)
 
 
 class AppendTable:
@@ -159,7 +168,7 @@ class AppendTable:
         """
         if self.commits.latest() is None:
             return rows
-        stored = self.read(_partitions_of(rows, self.partition)).select(*key)
+        stored = self.read(partitions_of(rows, self.partition)).select(*key)
         return rows.join(stored.join(rows.select(*key), key, "left_semi"), key, "left_anti")
 
 

@@ -1,4 +1 @@
-"""What the jobs keep between runs: orders, monthly demand, models, releases and the log.
-
-Every store takes the output folder of a job and keeps its tables in children of it.
-"""
+"""What the jobs keep between runs: orders, monthly demand, models, releases and the log."""

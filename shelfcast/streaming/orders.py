@@ -1,6 +1,6 @@
 """Monthly demand and series features from a live stream of order lines.
 
-The stored monthly table is the state. Each batch is summed before it is shuffled and then merged
+The stored tables are the state. Each batch is summed before it is shuffled and then merged
 in, so a series with very many lines costs no more than any other.
 """
 
@@ -8,22 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.cleaning import malformed_lines, monthly_balances
-from shelfcast.runtime import checkpoint, concurrently
-from shelfcast.schemas import ORDER_LINES, SERIES
+from shelfcast.runtime import concurrently
+from shelfcast.schemas import ORDER_LINES
 from shelfcast.sources.folders import Folder, output_folder
 from shelfcast.sources.tables import AppendTable
-from shelfcast.stores.orders import FeatureStore, MonthlyStore
+from shelfcast.stores.demand import STREAM_LAYERS, FeatureStore, MonthlyStore
 from shelfcast.streaming.feeds import DEFAULT_BATCHES, batch_writer, catch_up, stream_input
 
 
-def streamed_quarantine(out: Folder) -> AppendTable:
+def live_monthly_demand(out: Folder) -> MonthlyStore:
+    """The monthly demand table that the order stream keeps."""
+    return MonthlyStore(out / "live_monthly_demand", STREAM_LAYERS)
+
+
+def live_series_features(out: Folder) -> FeatureStore:
+    """The feature table that the order stream keeps."""
+    return FeatureStore(out / "live_series_features")
+
+
+def live_quarantine(out: Folder) -> AppendTable:
     """The streamed lines whose quantity could not be read."""
-    return AppendTable(out / "streamed_malformed_lines", ORDER_LINES)
+    return AppendTable(out / "live_malformed_lines", ORDER_LINES)
 
 
 def monthly_demand_writer(lines: DataFrame, out: Folder) -> DataStreamWriter:
     """Merge each batch of raw order lines into the monthly table, and quarantine malformed ones."""
-    monthly, quarantine = MonthlyStore(out, "streamed_monthly_balances"), streamed_quarantine(out)
+    monthly, quarantine = live_monthly_demand(out), live_quarantine(out)
 
     def handle(rows: DataFrame, batch: str) -> None:
         concurrently(
@@ -39,12 +49,10 @@ def monthly_demand_writer(lines: DataFrame, out: Folder) -> DataStreamWriter:
 
 def series_features_writer(lines: DataFrame, out: Folder) -> DataStreamWriter:
     """Recompute lags and rolling inputs of the series that each batch of order lines touches."""
-    monthly, features = MonthlyStore(out, "series_feature_balances"), FeatureStore(out)
+    features = live_series_features(out)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        balances = checkpoint(monthly_balances(rows))
-        monthly.merge(balances, batch)
-        features.refresh(balances.select(SERIES).distinct(), monthly.read(), batch)
+        features.merge(monthly_balances(rows), batch)
 
     return batch_writer(lines, out, "series_features", handle)
 
@@ -55,7 +63,7 @@ def stream_monthly_demand(
     """Keep the monthly demand table current as order lines arrive, and return it."""
     out = output_folder(spark, out_dir)
     catch_up(monthly_demand_writer(stream_input(data_dir, "order_lines", out, batches), out))
-    return MonthlyStore(out, "streamed_monthly_balances").read()
+    return live_monthly_demand(out).read()
 
 
 def stream_series_features(
@@ -64,4 +72,4 @@ def stream_series_features(
     """Keep every series' lag and rolling inputs current as order lines arrive, and return them."""
     out = output_folder(spark, out_dir)
     catch_up(series_features_writer(stream_input(data_dir, "order_lines", out, batches), out))
-    return FeatureStore(out).read()
+    return live_series_features(out).read()
