@@ -39,7 +39,7 @@ MAIN_BASELINE = "demand_rolling_mean_3m"
 # Normal quantile of each service level, and the level and lead time of the stock policy.
 Z_BY_SERVICE_LEVEL = {"95%": 1.65, "97.5%": 1.96, "99%": 2.33}
 SERVICE_Z = Z_BY_SERVICE_LEVEL["99%"]
-LEAD_MONTHS = 1
+LEAD_MONTHS = 1.0
 
 # Share of all units that the head of the Pareto curve makes up.
 HEAD_SHARE = 0.8

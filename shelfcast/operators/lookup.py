@@ -14,6 +14,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # A key with at least this share of the rows is salted, so at most 1 / HOT_SHARE keys are.
 HOT_SHARE = 0.001
 
+# Several salts per task even out hash collisions; the limit bounds the copies of hot table rows.
+_SALTS_PER_TASK = 8
+_MAX_SALTS = 4096
+
 _SALT = "_salt"
 
 
@@ -37,7 +41,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
 
         is_hot = F.xxhash64(*self.key).isin(self._hot_key_hashes(rows))
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(_SALTS_PER_TASK * tasks, _MAX_SALTS)
         # The partition id spreads even identical rows, and unlike rand() it repeats on a retry.
         spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
         salted = rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))

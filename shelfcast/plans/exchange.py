@@ -44,7 +44,7 @@ def export_serving_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     with exports.begin("export") as export:
         concurrently(spark, [partial(write, export.folder, name) for name in SERVING_TABLES])
-    folder = exports.root / export.name
+    paths = {name: (exports.root / export.name / f"{name}.csv").path for name in tables}
     return release_contents(
-        {name: read_csv_table(spark, (folder / f"{name}.csv").path, name) for name in tables}
+        {name: read_csv_table(spark, path, name, multi_line=True) for name, path in paths.items()}
     )

@@ -21,7 +21,8 @@ _ROLLING = ", ".join(
 )
 
 
-def _features_of(classified: str) -> str:
+def features_of(classified: str) -> str:
+    """Split and model inputs of the classified monthly rows that a statement gives."""
     return f"""
     SELECT *, {_SPLIT} AS split, month(month_start)::INT AS cal_month,
            quarter(month_start)::INT AS cal_quarter, year(month_start)::INT AS cal_year,
@@ -39,7 +40,7 @@ def _features_of(classified: str) -> str:
     """
 
 
-FEATURE_TABLE = _features_of(CLASSIFIED_MONTHS)
+FEATURE_TABLE = features_of(CLASSIFIED_MONTHS)
 
 SPLIT_SUMMARY = f"""
 SELECT {_SPLIT} AS split, min(month_start) AS first_month, max(month_start) AS last_month,
@@ -86,7 +87,7 @@ FROM history GROUP BY product_code, warehouse, demand_type
 
 NEXT_MONTH_FEATURES = f"""
 SELECT product_code, warehouse, product_category, demand_type, last_month, month_start, {_INPUTS}
-FROM ({_features_of(_WITH_FURTHER_ROW)}) WHERE demand IS NULL
+FROM ({features_of(_WITH_FURTHER_ROW)}) WHERE demand IS NULL
 """
 
 BASELINE_FORECASTS = f"""

@@ -70,9 +70,14 @@ def _case_summary(fitted: str, months: str, case: str) -> str:
     """
 
 
-CROSTON_FORECASTS = _fitted(_observed_steps("2016-07-01"))
+def forecasts_before(cutoff: str) -> str:
+    """The grid fit on each intermittent series' observed history before the cutoff."""
+    return _fitted(_observed_steps(cutoff))
 
-_VALIDATION_FORECASTS = _fitted(_observed_steps("2016-01-01"))
+
+CROSTON_FORECASTS = forecasts_before("2016-07-01")
+
+_VALIDATION_FORECASTS = forecasts_before("2016-01-01")
 
 CROSTON_CALENDAR_FIT = _fitted(_CALENDAR_STEPS)
 

@@ -1,7 +1,8 @@
-"""DuckDB statement of what a release that ``planning`` publishes must contain."""
+"""DuckDB statements of those results of ``planning`` that do not depend on the tree model."""
 
 from shelfcast.plans.classes_sql import CLASSIFIED_MONTHS
-from shelfcast.plans.intermittent_sql import CROSTON_FORECASTS
+from shelfcast.plans.features_sql import NEXT_MONTH_FEATURES
+from shelfcast.plans.intermittent_sql import CROSTON_FORECASTS, forecasts_before
 from shelfcast.plans.stock_sql import LUMPY_POLICY
 
 RELEASE_CONTENTS = f"""
@@ -15,3 +16,19 @@ SELECT 'policy', product_code, warehouse, 'lumpy', NULL, reorder_point FROM ({LU
 UNION ALL
 SELECT 'croston', product_code, warehouse, 'intermittent', NULL, forecast FROM ({CROSTON_FORECASTS})
 """
+
+PLAN_WITHOUT_MODEL = f"""
+WITH policy AS (
+    SELECT product_code, warehouse, avg(demand) AS mean_demand,
+           2.33 * coalesce(stddev_samp(demand), 0) AS safety_stock
+    FROM ({CLASSIFIED_MONTHS}) WHERE demand_type = 'lumpy' GROUP BY ALL
+)
+SELECT product_code, warehouse, month_start AS plan_month,
+       CASE WHEN demand_type = 'lumpy' THEN 'policy' WHEN forecast IS NOT NULL THEN 'croston'
+            WHEN demand_type <> 'intermittent' AND product_category <> 'Category_019' THEN 'model'
+            ELSE 'none' END AS method,
+       demand_type, forecast, mean_demand, safety_stock, mean_demand + safety_stock AS reorder_point
+FROM ({NEXT_MONTH_FEATURES})
+LEFT JOIN policy USING (product_code, warehouse)
+LEFT JOIN ({forecasts_before("infinity")}) USING (product_code, warehouse)
+"""

@@ -73,3 +73,26 @@ UNION ALL
 SELECT 'intermittent', row_no, product_code, warehouse, month_start, demand, demand_type, NULL
 FROM intermittent_actuals
 """
+
+ANSWERS_WITHOUT_MODEL = f"""
+SELECT DISTINCT request_id, received_at, product_code, warehouse, route, demand_type, forecast,
+       mean_demand, safety_stock, reorder_point
+FROM forecast_requests JOIN ({SERVING_TABLE}) USING (product_code, warehouse)
+"""
+
+BACKTEST_WITHOUT_MODEL = f"""
+SELECT source, a.row_no, month_start::TIMESTAMP AS logged_at, product_code, warehouse, route,
+       s.demand_type, forecast, mean_demand, safety_stock, reorder_point,
+       demand::DOUBLE AS actual, demand_lag1
+FROM ({HOLDOUT_ACTUALS}) a JOIN ({SERVING_TABLE}) s USING (product_code, warehouse)
+WHERE month_start IS NOT NULL
+"""
+
+POINT_IN_TIME_WITHOUT_MODEL = f"""
+SELECT source, row_no, product_code, warehouse, logged_at::DATE AS month_start, route,
+       (SELECT max(f.row_no) FROM served_features f
+        WHERE route = 'model' AND f.product_code = b.product_code AND f.warehouse = b.warehouse
+          AND f.month_start = b.logged_at::DATE) AS feature_row_no,
+       forecast, actual
+FROM ({BACKTEST_WITHOUT_MODEL}) b
+"""

@@ -5,9 +5,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfcast.operators.training import production_rows, train
+from shelfcast.plans import stages
 from shelfcast.sources.folders import Folder
+from shelfcast.stores.models import ModelRegistry
 from tests.awkward import awkward_tables
-from tests.helpers import arrow_table, sample_dir, write_inputs
+from tests.helpers import QUICK, arrow_table, sample_dir, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +55,18 @@ def out(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture(scope="session")
+def quick_model(spark, small_dir):
+    return train(production_rows(stages.monthly(spark, small_dir)), settings=QUICK)
+
+
+@pytest.fixture
+def serving_out(out, quick_model):
+    """An output folder that has a model in service."""
+    ModelRegistry(out).save(quick_model)
+    return out
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Builds a DataFrame with the schema of the named input table."""

@@ -1,7 +1,9 @@
 """Building input tables, and comparing results."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -11,8 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcast.operators.boosting import TreeSettings
 from shelfcast.schemas import INPUT_TABLES
 
+# For tests of which rows a model sees and where it is kept, rather than of how good it is.
+QUICK = TreeSettings(rounds=3)
+
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as ``sf0.001``."""
@@ -59,6 +65,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def physical_plan(table: DataFrame) -> str:
+    """The formatted plan of a DataFrame; the final adaptive one after it has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows in a fixed order, with instants as UTC wall-clock times."""
     columns = [column.to_pylist() for column in _plain(table).columns]
