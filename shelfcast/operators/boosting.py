@@ -50,7 +50,7 @@ class TreeSettings:
         """The MLlib estimator with these settings."""
         return GBTRegressor(
             maxIter=self.rounds,
-            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            # MLlib fits each tree to the gradient of the squared error: twice the residual.
             stepSize=self.learning_rate / 2,
             maxDepth=int(math.log2(self.max_leaves)),
             minInstancesPerNode=self.min_leaf_rows,

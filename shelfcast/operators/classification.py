@@ -33,7 +33,7 @@ def month_span(monthly: DataFrame, cutoff: date | None = None) -> Column:
 
 
 def series_months(monthly: DataFrame) -> DataFrame:
-    """Demand per series and month across categories, partitioned so that series steps can follow."""
+    """Demand per series and month across categories, partitioned by series for the next step."""
     by_series = monthly.repartition(*SERIES)
     return by_series.groupBy(*SERIES, "month_start").agg(F.sum("demand").alias("demand"))
 
@@ -49,8 +49,9 @@ def classify(
     ``total_months`` replaces the span of ``monthly`` where the observed period is known better.
     """
     span = month_span(monthly) if total_months is None else total_months
-    statistics = series_months(monthly).groupBy(SERIES).agg(_statistics(F.col("demand")).alias("of"))
-    rows = statistics.select(*SERIES, span.alias("total_months"), "of.*")
+    series = series_months(monthly).groupBy(SERIES)
+    statistics = series.agg(_statistics(F.col("demand")).alias("months"))
+    rows = statistics.select(*SERIES, span.alias("total_months"), "months.*")
     return _with_class(rows, adi_limit, cv2_limit)
 
 

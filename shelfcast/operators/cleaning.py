@@ -55,7 +55,7 @@ def monthly_demand(raw: DataFrame) -> DataFrame:
 
 
 def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every row of two states of the monthly table, with both demands and the kind of ``change``."""
+    """Every row of two states of the monthly table, with both demands and the ``change``."""
     change = (
         F.when(F.isnull("old_demand"), "inserted")
         .when(F.isnull("demand"), "deleted")

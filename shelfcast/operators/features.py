@@ -51,7 +51,9 @@ def latest_history(monthly: DataFrame) -> DataFrame:
         )
         .where(F.isnull("_next"))
         .select(
-            *monthly.columns, "observations", *(history[name].alias(name) for name in HISTORY_INPUTS)
+            *monthly.columns,
+            "observations",
+            *(history[name].alias(name) for name in HISTORY_INPUTS),
         )
         .withColumnRenamed("month_start", "last_month")
         .drop("demand")

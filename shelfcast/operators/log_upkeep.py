@@ -33,7 +33,7 @@ def backfill_actuals(log: DataFrame, month: Column, monthly: DataFrame) -> DataF
 
 
 def drop_replayed(log: DataFrame) -> DataFrame:
-    """Keep the first of the rows with an actual that differ in ``log_id`` only; count the ``copies``.
+    """Keep the first of the rows with an actual that differ only in ``log_id``, with a count.
 
     Rows without an actual answer live requests, which can be equal by right, and all stay.
     """

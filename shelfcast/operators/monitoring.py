@@ -35,7 +35,7 @@ def typed_log(log: DataFrame) -> DataFrame:
 
 
 def monthly_signals(log: DataFrame) -> DataFrame:
-    """Predictions, error and mean lag per month; untimed rows form a null month. Works on streams."""
+    """Predictions, error and mean lag per month, of a table or a stream. Null is a month too."""
     return log.groupBy(log_month().alias("month_start")).agg(
         F.count("*").alias("predictions"),
         F.count(_absolute_error()).alias("scored"),

@@ -46,6 +46,6 @@ def running_totals(
 
 
 def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows by ``order``, numbered in ``place``. Only those rows are numbered."""
+    """The first ``count`` rows by ``order``, with their ``place``. The window sees only those."""
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
     return rows.orderBy(*order).limit(count).select(place, "*")

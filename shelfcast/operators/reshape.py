@@ -13,8 +13,8 @@ ALL = "all"
 
 
 def stack(rows: DataFrame, values: Mapping[str, Column], name: str, value: str) -> DataFrame:
-    """Repeat each row once for every named value that is not null, in columns ``name``, ``value``."""
-    pairs = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]
+    """Repeat each row for every named value that is not null, in columns ``name``, ``value``."""
+    pairs = [F.struct(F.lit(key).alias(name), values[key].alias(value)) for key in values]
     return rows.select("*", F.inline(F.array(*pairs))).where(F.col(value).isNotNull())
 
 

@@ -55,7 +55,7 @@ def train_per_month(
 
 
 def forecast_by(rows: DataFrame, column: str, models: Mapping[Any, DemandModel]) -> DataFrame:
-    """Add ``train_rows`` and ``forecast`` from the model kept under the row's value in ``column``."""
+    """Add ``train_rows`` and ``forecast`` from the model kept for the row's ``column`` value."""
     value = F.col(column).cast("string")
     shares = [(value == str(key), model) for key, model in models.items()]
     shares.append((~value.isin([str(key) for key in models]), DemandModel(None, 0)))
@@ -91,7 +91,8 @@ def forecast_intervals(
 
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     error = log_target() - F.log1p("forecast")
-    below, above = model.forecast(calibration).agg(F.percentile_approx(error, tails)).head()[0] or (0, 0)
+    quantiles = model.forecast(calibration).agg(F.percentile_approx(error, tails)).head()[0]
+    below, above = quantiles or (0, 0)
 
     def shifted(log_distance: float) -> Column:
         units = F.expm1(F.log1p("forecast") + log_distance)

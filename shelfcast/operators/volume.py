@@ -33,7 +33,7 @@ def product_totals(tallies: DataFrame) -> DataFrame:
 
 
 def product_distribution(totals: DataFrame) -> DataFrame:
-    """Statistics of product totals, of their logarithm and of the days that products were active."""
+    """Statistics of the products' totals, of their logarithm and of the active days."""
     total = F.col("total_units")
     measures = {
         "total_units": total,
@@ -193,7 +193,8 @@ def _share_of_all(units: str) -> Column:
 def _with_pareto_shares(ranked: DataFrame, head_share: float) -> DataFrame:
     # Compared as whole numbers, so that a product exactly on the line stays inside the head.
     head = Fraction(str(head_share))
-    so_far, overall = (F.col(name).cast("decimal(20,0)") for name in ("cumulative_units", "all_units"))
+    so_far = F.col("cumulative_units").cast("decimal(20,0)")
+    overall = F.col("all_units").cast("decimal(20,0)")
     return ranked.select(
         "product_code",
         "place",

@@ -6,7 +6,7 @@ _MONTH_SPAN = "SELECT datediff('month', min(month_start), max(month_start)) FROM
 
 
 def classes_of(monthly: str, span: str = _MONTH_SPAN) -> str:
-    """The class of each series in the statement ``monthly``, over the months that ``span`` gives."""
+    """The class of each series in the statement ``monthly``, over a ``span`` of months."""
     return f"""
     WITH months AS (
         SELECT product_code, warehouse, month_start, sum(demand) AS demand

@@ -16,7 +16,7 @@ from shelfcast.sources.tables import publish
 def croston_forecasts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: date = TEST_CUTOFF
 ) -> DataFrame:
-    """Write a bias-corrected Croston forecast, with fitted constants, for each intermittent series."""
+    """Fit and write a bias-corrected Croston forecast for each intermittent series."""
     forecasts = croston.forecasts(stages.classified(spark, data_dir), cutoff)
     return publish(forecasts, output_folder(spark, out_dir) / "croston_forecasts")
 

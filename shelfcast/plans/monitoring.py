@@ -28,7 +28,7 @@ def import_prediction_log(
 
 
 def monitoring_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compute volume, forecast error and input drift per month, and write the dashboard's tables."""
+    """Compute volume, forecast error and input drift per month, and write dashboard tables."""
     log = _typed_log(spark, data_dir)
     signals = checkpoint(monitoring.monthly_signals(log))
     months, total = monitoring.timed_months(signals), monitoring.total_predictions(signals)
@@ -82,14 +82,15 @@ def log_actuals_backfill(
     log = _log(spark, data_dir)
     month = monitoring.log_month(monitoring.log_time(log))
     first_month = log.agg(F.min(month).cast("string")).head()[0]
-    orders = stages.raw(spark, data_dir).where(F.col("order_date") >= F.lit(first_month).cast("date"))
+    since_then = F.col("order_date") >= F.lit(first_month).cast("date")
+    orders = stages.raw(spark, data_dir).where(since_then)
     updated = log_upkeep.backfill_actuals(log, month, cleaning.monthly_demand(orders))
     stored = publish(updated, output_folder(spark, out_dir) / "backfilled_log")
     return stored.select("log_id", *SERIES, "month_start", "forecast", "actual", "filled")
 
 
 def log_replay_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the log without the duplicates that a repeated backtest left, which would count twice."""
+    """Write the log without the duplicates of a repeated backtest, which would count twice."""
     cleaned = log_upkeep.drop_replayed(_log(spark, data_dir))
     return publish(cleaned, output_folder(spark, out_dir) / "deduplicated_log")
 

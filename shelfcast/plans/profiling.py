@@ -67,7 +67,7 @@ def top_categories(spark: SparkSession, data_dir: str, *, count: int = 5) -> Dat
 
 
 def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe total demand and active days over products, and what a log scale does to the skew."""
+    """Describe total demand and active days over products, and how a log scale tames the skew."""
     return volume.product_distribution(_product_totals(spark, data_dir))
 
 
@@ -82,7 +82,11 @@ def cumulative_demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pareto_products(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, head_share: float = HEAD_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    head_share: float = HEAD_SHARE,
 ) -> DataFrame:
     """Rank all products by demand and mark the few that make up most of it.
 

@@ -60,8 +60,9 @@ WITH routed AS (
     GROUP BY ALL
 )
 SELECT demand_type, route, count(*) AS series, sum(units)::BIGINT AS recent_units,
-       route || ' ' || demand_type
-           IN ('model smooth', 'model erratic', 'croston intermittent', 'policy lumpy') AS route_fits
+       route || ' ' || demand_type IN (
+           'model smooth', 'model erratic', 'croston intermittent', 'policy lumpy'
+       ) AS route_fits
 FROM routed GROUP BY demand_type, route
 """
 

@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced whole, replaced by partition, or appended to, each atomically."""
+"""Parquet tables that are replaced whole, replaced by partition, or appended to, atomically."""
 
 from collections.abc import Callable, Collection, Mapping
 from functools import partial

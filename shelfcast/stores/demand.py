@@ -51,7 +51,7 @@ class MonthlyStore:
         self._balances = Balances(root, month_id("month_start"), max_layers)
 
     def merge(self, balances: DataFrame, batch: str) -> None:
-        """Insert, update and delete the rows that a batch's balances affect, once per batch name."""
+        """Insert, update and delete the rows that the balances affect, once per batch name."""
         self._balances.merge(balances, batch)
 
     def read(self) -> DataFrame:
@@ -65,7 +65,7 @@ class MonthlyStore:
 class FeatureStore:
     """The current lag and rolling inputs of every series, and the history that they come from.
 
-    A late line can add or remove any old month and so shift all lags, which is why the whole history
+    A late line can add or remove any old month and shift all lags, which is why the whole history
     is kept. Both tables are in hash buckets of series; their number is fixed for a table's life.
     """
 

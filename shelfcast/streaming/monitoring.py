@@ -30,7 +30,11 @@ def monitor_writer(log: DataFrame, out: Folder) -> DataStreamWriter:
 
 
 def stream_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep monthly prediction counts, error and drift current while the log grows."""
     out = output_folder(spark, out_dir)

@@ -58,7 +58,11 @@ def series_features_writer(lines: DataFrame, out: Folder) -> DataStreamWriter:
 
 
 def stream_monthly_demand(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep the monthly demand table current as order lines arrive, and return it."""
     out = output_folder(spark, out_dir)
@@ -67,7 +71,11 @@ def stream_monthly_demand(
 
 
 def stream_series_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep every series' lag and rolling inputs current as order lines arrive, and return them."""
     out = output_folder(spark, out_dir)

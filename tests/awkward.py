@@ -34,7 +34,8 @@ ODD_TIMES = [
 ODD_LINES = [
     *("", HEADER, HEADER + " ", " ", "end of export", "a,b,c", "a,b,c,2017/1/2,5,rush", ",,,,"),
     *(",,,,5", 'NA,"NA","",NA,"5"', "a;b;c;2017/1/2;5", '"a,b,c,2017/1/2,5', 'a"b,c,d,2017/1/2,5'),
-    *('"a"x,b,c,2017/1/2,5', '" a, ""b"" ",b , c,2017/01/2,  5 ', "#a,b\\,c,2016/2/29,(5", "a,b,c,,"),
+    *('"a"x,b,c,2017/1/2,5', '" a, ""b"" ",b , c,2017/01/2,  5 '),
+    *("#a,b\\,c,2016/2/29,(5", "a,b,c,,"),
     *("a,b,c,2017/2/29,5", "a,b,c,2017-2-9,5", "a,b,c, 2017/2/9,5", "a,b,c,pending,tbd"),
     *('a,b,c,2017-02-09,"1,500"', "a,b,c,2017-02-09,NA", '"' + 'x""' * 4000 + '",b,c,2017/2/9,1'),
 ]

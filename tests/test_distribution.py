@@ -50,14 +50,16 @@ def test_describe_agrees_with_pandas(spark, many_ranges):
         "far from zero": [10**9 + step for step in (1, 2, 3, 10)],
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
-    table = spark.createDataFrame(rows + [("one", 7), ("two", 1), ("two", 3)], "name string, x long")
+    rows += [("one", 7), ("two", 1), ("two", 3)]
+    table = spark.createDataFrame(rows, "name string, x long")
     described = describe(value_counts(table, ["name"], "x"), ["name"], {"low": 0.25, "top": 0.99})
 
     def summary(x: pd.Series):
         return len(x), x.mean(), x.std(), x.min(), *x.quantile([0.25, 0.99]), x.max(), x.skew()
 
     expected = [(name, *summary(pd.Series(values))) for name, values in groups.items()]
-    expected += [("one", 1, 7, None, 7, 7, 7, 7, None), ("two", 2, 2, 2**0.5, 1, 1.5, 2.98, 3, None)]
+    expected.append(("one", 1, 7, None, 7, 7, 7, 7, None))
+    expected.append(("two", 2, 2, 2**0.5, 1, 1.5, 2.98, 3, None))
     assert_rows(described, expected)
 
 
@@ -94,7 +96,9 @@ def test_the_product_that_crosses_the_line_is_outside_the_head(spark, tmp_path,
 
 @pytest.fixture(params=["large", "awkward_dir", "empty_dir"])
 def any_dir(request):
-    return sample_dir("sf0.1") if request.param == "large" else request.getfixturevalue(request.param)
+    if request.param == "large":
+        return sample_dir("sf0.1")
+    return request.getfixturevalue(request.param)
 
 
 def test_approximate_quantiles_are_within_their_rank_error(spark, any_dir):

@@ -6,7 +6,8 @@ from shelfcast.operators import evaluation
 from tests.helpers import assert_rows, month
 
 SCORED = """
-    month_start date, demand_type string, demand long, forecast double, demand_rolling_mean_3m double
+    month_start date, demand_type string, demand long, forecast double,
+    demand_rolling_mean_3m double
 """
 
 
@@ -25,7 +26,8 @@ def test_folds_weigh_the_same_and_other_months_do_not_count(spark):
     rows = [(month(index), "smooth", 10, 10 + error, None) for index, error in errors]
     folds = evaluation.in_folds(spark.createDataFrame(rows, SCORED))
     summary = evaluation.across_folds(evaluation.segment_metrics(folds, ["fold"]), ["segment"])
-    assert_rows(summary.select("folds", "row_count", "mae_mean", "mae_std"), [(2, 4, 3, 8**0.5)] * 2)
+    figures = summary.select("folds", "row_count", "mae_mean", "mae_std")
+    assert_rows(figures, [(2, 4, 3, 8**0.5)] * 2)
 
 
 def test_the_baseline_wins_ties_and_is_compared_on_the_same_rows(spark):

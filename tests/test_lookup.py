@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import BROADCAST_SETTING, Lookup
-from shelfcast.plans import monitoring, monitoring_sql, profiling, profiling_sql, serving, serving_sql
+from shelfcast.plans import (
+    monitoring,
+    monitoring_sql,
+    profiling,
+    profiling_sql,
+    serving,
+    serving_sql,
+)
 from tests.helpers import assert_same_table, physical_plan, run_sql
 
 NO_BROADCAST = {
@@ -61,7 +68,7 @@ def test_size_is_measured_in_bytes_and_not_in_rows(spark, configure):
     ],
     ids=["rejects", "backfill", "single day", "histograms"],
 )
-def test_jobs_give_the_same_rows_without_broadcasts(spark, request, configure, job, statement, data):
+def test_jobs_give_the_same_rows_when_salted(spark, request, configure, job, statement, data):
     configure(NO_BROADCAST)
     data_dir = request.getfixturevalue(data)
     assert_same_table(job(spark, data_dir), run_sql(statement, data_dir))

@@ -20,7 +20,7 @@ COLUMNS = "product_code, warehouse, product_category, month_start, demand_type,
 
 
 def held_out(rows: str, train_rows: str | None = None, months: str = ">= '2016-07-01'") -> str:
-    """The rows that a job must forecast, with the number of training rows that match a condition."""
+    """The rows that a job must forecast, with a count of the training rows that match a test."""
     size = f"""(SELECT count(*) FROM all_rows t
                 WHERE t.demand_lag3 IS NOT NULL AND {train_rows}) AS train_rows,"""
     return f"""
