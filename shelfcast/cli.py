@@ -84,6 +84,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--save", help="write the whole result as Parquet to this new folder")
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         for parameter, default in _defaults(job).items():
             options = vars(default) if dataclasses.is_dataclass(default) else {parameter: default}
             for option, value in options.items():
@@ -96,7 +97,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"shelfcast {arguments.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"shelfcast {arguments.job}")
+    spark = builder.config("spark.ui.enabled", arguments.spark_ui).getOrCreate()
     result = run(spark, arguments)
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -8,25 +8,24 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.config import LAGS, ROLLING_WINDOWS, SEED
+from shelfcast.config import SEED
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.features import log_target
 from shelfcast.runtime import checkpoint
-from shelfcast.schemas import MODEL_INPUTS
+from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS, SPREAD_INPUTS
 
 _SPLIT_CANDIDATES = 64
 
-# Every level of every tree is a Spark job; below this size a task is mostly overhead.
-_MIN_ROWS_PER_TASK = 20_000
+# Every level of every tree is a Spark job. Smaller tasks than this range are mostly overhead, and
+# larger ones hold too many cached rows.
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
-# Inputs that can stand in for one another, the most telling first.
-_LEVELS = [f"demand_rolling_mean_{rows}m" for rows in reversed(ROLLING_WINDOWS)] + [
-    f"demand_lag{lag}" for lag in LAGS
-]
-_SPREADS = [f"demand_rolling_std_{rows}m" for rows in reversed(ROLLING_WINDOWS)]
+# Inputs that can stand in for one another.
+_KINDS = {"_level": LEVEL_INPUTS, "_spread": SPREAD_INPUTS}
 _UNKNOWN = -1.0
 
 
@@ -77,7 +76,7 @@ class DemandModel:
         """Add ``forecast`` in demand units, unclipped. It is null only if there are no trees."""
         if self.trees is None:
             return rows.withColumn("forecast", F.lit(None).cast("double"))
-        predicted = self.trees.transform(rows.withColumn("features", _vector(self.inputs)))
+        predicted = self.trees.transform(_with_vector(rows, self.inputs))
         return predicted.select(*rows.columns, F.expm1("prediction").alias("forecast"))
 
     def rmse_by_round(self, rows: DataFrame) -> list[float]:
@@ -106,37 +105,49 @@ class DemandModel:
 
 
 class TrainingSet:
-    """Feature rows laid out once for any number of fits.
+    """Feature rows laid out once for any number of fits. They are read twice, so store them first.
 
     Boosting pairs rows with their running predictions by position. The checkpoint guarantees that
     a partition which is read again after a lost executor comes back in the same order.
     """
 
     def __init__(self, rows: DataFrame):
-        examples = checkpoint(_examples(rows, MODEL_INPUTS))
-        self.size = examples.count()
-        self._examples = examples.coalesce(max(1, self.size // _MIN_ROWS_PER_TASK))
-
-    def fit(self, settings: TreeSettings = DEFAULT_SETTINGS) -> DemandModel:
-        """Train one model on all the rows."""
-        trees = settings.regressor().fit(self._examples) if self.size else None
+        self._cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.size = rows.count()
+        examples = _examples(rows, MODEL_INPUTS)
+        self._examples = checkpoint(examples.repartition(self._tasks(fits_at_once=1)))
+
+    def fit(self, settings: TreeSettings = DEFAULT_SETTINGS, fits_at_once: int = 1) -> DemandModel:
+        """Train one model on all rows. ``fits_at_once`` is how many fits share the cluster."""
+        if not self.size:
+            return DemandModel(None, 0, settings)
+        trees = settings.regressor().fit(self._examples.coalesce(self._tasks(fits_at_once)))
         return DemandModel(trees, self.size, settings)
 
+    def _tasks(self, fits_at_once: int) -> int:
+        worthwhile = min(self._cores // fits_at_once, self.size // _MIN_ROWS_PER_TASK)
+        return max(1, worthwhile, math.ceil(self.size / _MAX_ROWS_PER_TASK))
+
 
 def _examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return rows.select(_vector(inputs).alias("features"), log_target().alias("label"))
+    return _with_vector(rows, inputs).select("features", log_target().alias("label"))
 
 
-def _vector(inputs: Sequence[str]) -> Column:
-    """The inputs as a vector without gaps, which MLlib's trees cannot take.
+def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add ``features``: the inputs as a vector without gaps, which MLlib's trees cannot take.
 
     A missing look-back borrows the best one of its kind from the same row, so a young series is
     judged by the history it has. What is still missing gets a value below all real ones.
     """
-    known = {name: finite(F.col(name).cast("double")) for name in inputs}
-    filled = []
-    for name in inputs:
-        kind = next((group for group in (_LEVELS, _SPREADS) if name in group), [])
-        stand_ins = [known[other] for other in kind if other in known and other != name]
-        filled.append(F.coalesce(known[name], *stand_ins, F.lit(_UNKNOWN)))
-    return array_to_vector(F.array(*filled))
+    unknown = F.lit(_UNKNOWN)
+    best_of_kind = {
+        kind: F.coalesce(*(finite(F.col(name)) for name in names if name in inputs), unknown)
+        for kind, names in _KINDS.items()
+    }
+    stand_in = {name: F.col(kind) for kind, names in _KINDS.items() for name in names}
+    filled = F.zip_with(
+        F.array(*inputs),
+        F.array(*(stand_in.get(name, unknown) for name in inputs)),
+        lambda value, other: F.coalesce(finite(value), other),
+    )
+    return rows.withColumns(best_of_kind).withColumn("features", array_to_vector(filled))

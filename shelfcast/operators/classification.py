@@ -11,6 +11,7 @@ The input is monthly demand, in which a series has a row per month and category
 many order lines a series has, its group here is small.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,6 +99,22 @@ def class_mix(classes: DataFrame) -> DataFrame:
     return with_share(classes.groupBy("demand_type").agg(F.count("*").alias("series")), "series")
 
 
+def limit_sensitivity(
+    classes: DataFrame, adi_limits: Sequence[float], cv2_limits: Sequence[float]
+) -> DataFrame:
+    """For each pair of limits, the series per class and how many of them have changed method."""
+    demand_type = _class(F.col("adi_limit"), F.col("cv2_limit"))
+    rerouted = method_for(F.col("demand_type")) != F.col("method")
+    return (
+        classes.select("adi", "cv2", method_for(F.col("demand_type")).alias("method"))
+        .withColumn("adi_limit", F.explode(F.lit(list(adi_limits))))
+        .withColumn("cv2_limit", F.explode(F.lit(list(cv2_limits))))
+        .withColumn("demand_type", demand_type)
+        .groupBy("adi_limit", "cv2_limit", "demand_type")
+        .agg(F.count("*").alias("series"), F.count_if(rerouted).alias("rerouted_series"))
+    )
+
+
 def class_migration(monthly: DataFrame, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Each series' class as it was known at the cutoff, beside its class over the whole history."""
     demand = F.col("demand")
@@ -145,13 +162,16 @@ def _with_class(
     statistics: DataFrame, adi_limit: float = ADI_LIMIT, cv2_limit: float = CV2_LIMIT
 ) -> DataFrame:
     """Add ``adi``, ``cv2`` and ``demand_type``, all null for a series without months."""
-    regular = F.col("adi") < adi_limit
-    steady = F.col("cv2") <= cv2_limit + _CV2_TOLERANCE
-    demand_type = F.when(regular, F.when(steady, "smooth").otherwise("erratic")).when(
-        ~regular, F.when(steady, "intermittent").otherwise("lumpy")
-    )
     measures = {
         "adi": F.try_divide("total_months", "nonzero_months"),
         "cv2": F.pow(F.col("std_demand") / F.col("mean_demand"), 2),
     }
-    return statistics.withColumns(measures).withColumn("demand_type", demand_type)
+    return statistics.withColumns(measures).withColumn("demand_type", _class(adi_limit, cv2_limit))
+
+
+def _class(adi_limit: Column | float, cv2_limit: Column | float) -> Column:
+    regular = F.col("adi") < adi_limit
+    steady = F.col("cv2") <= cv2_limit + _CV2_TOLERANCE
+    return F.when(regular, F.when(steady, "smooth").otherwise("erratic")).when(
+        ~regular, F.when(steady, "intermittent").otherwise("lumpy")
+    )

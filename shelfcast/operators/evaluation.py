@@ -6,14 +6,14 @@ A scored table has the columns ``demand`` and ``forecast``, whichever method mad
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import BASELINES, FOLD_MONTHS, MAIN_BASELINE, MAX_MAE
 from shelfcast.functions.dates import date_literal
 from shelfcast.functions.numbers import ERROR_MEASURES, error_measures, mean_absolute_error
 from shelfcast.operators.reshape import ALL, stack
-from shelfcast.schemas import MONTHLY_KEY
+from shelfcast.schemas import LEVEL_INPUTS, MONTHLY_KEY
 
 
 def in_folds(rows: DataFrame, folds: Sequence[date] = FOLD_MONTHS) -> DataFrame:
@@ -22,9 +22,9 @@ def in_folds(rows: DataFrame, folds: Sequence[date] = FOLD_MONTHS) -> DataFrame:
     return rows.where(month.isin(*map(date_literal, folds))).withColumn("fold", month)
 
 
-def baseline_forecasts(features: DataFrame) -> DataFrame:
+def baseline_forecasts(features: DataFrame, baselines: Sequence[str] = BASELINES) -> DataFrame:
     """One scored row per feature row and naive forecast that its history is long enough for."""
-    naive = stack(features, {name: F.col(name) for name in BASELINES}, "baseline", "forecast")
+    naive = stack(features, {name: F.col(name) for name in baselines}, "baseline", "forecast")
     error = (F.col("forecast") - F.col("demand")).alias("error")
     return naive.select(*MONTHLY_KEY, "baseline", "demand_type", "demand", "forecast", error)
 
@@ -35,6 +35,13 @@ def baseline_fold_metrics(features: DataFrame, folds: Sequence[date] = FOLD_MONT
     return segment_metrics(scored, ["baseline", "fold"]).drop("bias")
 
 
+def look_back_ranking(features: DataFrame) -> DataFrame:
+    """Every lag and rolling mean as a naive forecast, ranked on the rows that have them all."""
+    scored = baseline_forecasts(features.dropna(subset=LEVEL_INPUTS), LEVEL_INPUTS)
+    by_error = Window.partitionBy("segment").orderBy(F.round("mae", 6), "baseline")
+    return segment_metrics(scored, ["baseline"]).withColumn("place", F.row_number().over(by_error))
+
+
 def segment_metrics(scored: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
     """Errors per ``segment`` within ``by``. A segment is a demand class, or all classes pooled."""
     segments = F.explode(F.array("demand_type", F.lit(ALL)))

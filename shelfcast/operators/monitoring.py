@@ -4,7 +4,7 @@ The operators take a typed log: ``logged_at`` is a timestamp, null if it could n
 numbers are finite or null. A row counts in the UTC month of its own time, however late it came.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,8 +12,10 @@ from shelfcast.config import MAX_MAE, MAX_MEAN_LAG1
 from shelfcast.functions.dates import month_label, month_start, utc_date
 from shelfcast.functions.numbers import error_measures, sum_or_zero
 from shelfcast.functions.parsing import parse_utc_time
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ranking import top
-from shelfcast.operators.reshape import ALL, by_dimension, null_non_finite
+from shelfcast.operators.reshape import ALL, by_dimension, null_non_finite, stack
+from shelfcast.schemas import SERIES
 
 UNTIMED = "unknown"
 
@@ -73,6 +75,26 @@ def alerts(
     return flagged.where(F.col("error_alert") | F.col("drift_alert"))
 
 
+def contributors(log: DataFrame, alerted: DataFrame, count: int = 10) -> DataFrame:
+    """For each month and ``signal`` that has an alert, the series that add most to that signal."""
+    amounts = {"error": _absolute_error(), "drift": F.col("demand_lag1")}
+    per_series = (
+        stack(log.withColumn("month_start", log_month()), amounts, "signal", "amount")
+        .groupBy("month_start", "signal", *SERIES)
+        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("units"))
+    )
+    flags = {signal: F.col(f"{signal}_alert") for signal in amounts}
+    raised = stack(alerted, flags, "signal", "flag").where("flag").select("month_start", "signal")
+    # Spark applies the limit on the place in every task first, so no task gets a whole month.
+    largest_first = Window.partitionBy(raised.columns).orderBy(F.round("units", 3).desc(), *SERIES)
+    return (
+        Lookup(raised, raised.columns)
+        .join(per_series)
+        .withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= count)
+    )
+
+
 def recent_predictions(log: DataFrame, count: int = 20) -> DataFrame:
     """The newest timed predictions beside their actuals."""
     timed = log.where(F.isnotnull("logged_at")).select("log_id", "logged_at", "forecast", "actual")

@@ -28,10 +28,13 @@ def study_rows(features: DataFrame, excluded: str | None = OUTSIZED_CATEGORY) ->
 
 
 def train(
-    rows: DataFrame, cutoff: date | None = TEST_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    cutoff: date | None = TEST_CUTOFF,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+    fits_at_once: int = 1,
 ) -> DemandModel:
     """One model on the rows before the cutoff that have a short history."""
-    return TrainingSet(training_rows(rows, cutoff)).fit(settings)
+    return TrainingSet(training_rows(rows, cutoff)).fit(settings, fits_at_once)
 
 
 def train_per_warehouse(
@@ -41,7 +44,8 @@ def train_per_warehouse(
     warehouses = training_rows(rows, cutoff).select("warehouse").distinct().collect()
     codes = sorted(row.warehouse for row in warehouses)
     fits = [
-        partial(train, rows.where(F.col("warehouse") == code), cutoff, settings) for code in codes
+        partial(train, rows.where(F.col("warehouse") == code), cutoff, settings, len(codes))
+        for code in codes
     ]
     return dict(zip(codes, concurrently(rows.sparkSession, fits)))
 
@@ -50,7 +54,7 @@ def train_per_month(
     rows: DataFrame, months: Sequence[date], settings: TreeSettings = DEFAULT_SETTINGS
 ) -> dict[date, DemandModel]:
     """For each month, a model that knows all earlier months and no others."""
-    fits = [partial(train, rows, month, settings) for month in months]
+    fits = [partial(train, rows, month, settings, len(months)) for month in months]
     return dict(zip(months, concurrently(rows.sparkSession, fits)))
 
 

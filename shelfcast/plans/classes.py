@@ -1,5 +1,6 @@
 """Classifying series, which decides the method that plans each."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,18 @@ def class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.class_mix(classification.classify(stages.monthly(spark, data_dir)))
 
 
+def class_limit_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    adi_limits: Sequence[float] = (1.2, ADI_LIMIT, 1.5),
+    cv2_limits: Sequence[float] = (0.4, CV2_LIMIT, 0.6),
+) -> DataFrame:
+    """Show how many series would change class and method if the class limits were moved."""
+    classes = classification.classify(stages.monthly(spark, data_dir))
+    return classification.limit_sensitivity(classes, adi_limits, cv2_limits)
+
+
 def class_migration(
     spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF
 ) -> DataFrame:

@@ -39,6 +39,21 @@ SELECT demand_type, count(*) AS series, count(*) / sum(count(*)) OVER () AS shar
 FROM ({DEMAND_CLASSES}) GROUP BY demand_type
 """
 
+CLASS_LIMIT_SENSITIVITY = f"""
+WITH scenarios AS (
+    SELECT *, unnest([0.4, 0.49, 0.6])::DOUBLE AS cv2_limit
+    FROM (SELECT *, unnest([1.2, 1.32, 1.5])::DOUBLE AS adi_limit FROM ({DEMAND_CLASSES}))
+), reclassified AS (
+    SELECT *, CASE WHEN adi < adi_limit THEN if(cv2 <= cv2_limit + 1e-12, 'smooth', 'erratic')
+                   ELSE if(cv2 <= cv2_limit + 1e-12, 'intermittent', 'lumpy') END AS moved_to
+    FROM scenarios
+)
+SELECT adi_limit, cv2_limit, moved_to AS demand_type, count(*) AS series,
+       count(*) FILTER (moved_to <> r.demand_type AND adi >= least(1.32, adi_limit))
+           AS rerouted_series
+FROM reclassified r GROUP BY adi_limit, cv2_limit, moved_to
+"""
+
 _EARLIER_CLASSES = classes_of(f"SELECT * FROM ({MONTHLY_DEMAND}) WHERE month_start < '2016-01-01'")
 
 CLASS_MIGRATION = f"""

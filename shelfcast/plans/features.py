@@ -66,3 +66,9 @@ def baseline_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the error targets: mean and spread of each naive forecast's error across the folds."""
     folds = baseline_fold_metrics(spark, data_dir)
     return evaluation.across_folds(folds, ["baseline", "segment"]).drop("row_count")
+
+
+def baseline_look_backs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check if another lag or rolling mean is a better naive forecast, on the validation months."""
+    rows = stages.features(spark, data_dir).where(~before(TRAIN_CUTOFF) & before(TEST_CUTOFF))
+    return evaluation.look_back_ranking(rows)

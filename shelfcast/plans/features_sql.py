@@ -2,7 +2,7 @@
 
 from shelfcast.plans.classes_sql import CLASSIFIED_MONTHS
 from shelfcast.plans.orders_sql import MONTHLY_DEMAND
-from shelfcast.schemas import MODEL_INPUTS
+from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS
 
 _INPUTS = ", ".join(MODEL_INPUTS)
 _SPLIT = """
@@ -113,3 +113,17 @@ SELECT baseline, segment, count(*)::INT AS folds, avg(rmse) AS rmse_mean,
        stddev_samp(rmse) AS rmse_std, avg(mae) AS mae_mean, stddev_samp(mae) AS mae_std
 FROM ({BASELINE_FOLD_METRICS}) GROUP BY ALL
 """
+
+BASELINE_LOOK_BACKS = f"""
+WITH errors AS (
+    SELECT demand_type, unnest({LEVEL_INPUTS}) AS baseline,
+           unnest([{", ".join(LEVEL_INPUTS)}]) - demand AS e
+    FROM ({FEATURE_TABLE}) WHERE split = 'valid' AND demand_lag12 IS NOT NULL
+), measured AS (
+    SELECT baseline, coalesce(demand_type, 'all') AS segment, count(*) AS row_count,
+           sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, avg(e) AS bias
+    FROM errors GROUP BY baseline, ROLLUP (demand_type)
+)
+SELECT *, (row_number() OVER (PARTITION BY segment ORDER BY round(mae, 6), baseline))::INT AS place
+FROM measured
+"""

@@ -59,6 +59,19 @@ def monitor_alerts(
     return monitoring.alerts(signals, max_mae, max_mean_lag1)
 
 
+def alert_contributors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 10,
+    max_mae: float = MAX_MAE,
+    max_mean_lag1: float = MAX_MEAN_LAG1,
+) -> DataFrame:
+    """Name the series behind each alert, to tell a one-off order from a shift in all demand."""
+    alerted = monitor_alerts(spark, data_dir, max_mae=max_mae, max_mean_lag1=max_mean_lag1)
+    return monitoring.contributors(_typed_log(spark, data_dir), alerted, count)
+
+
 def logged_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the logged errors down by class and warehouse, which one overall figure would hide."""
     return monitoring.error_breakdown(_typed_log(spark, data_dir))

@@ -38,6 +38,24 @@ SELECT month_start, mae, mean_lag1, coalesce(mae > 15000, false) AS error_alert,
 FROM ({MONITORING_REPORT}) WHERE mae > 15000 OR mean_lag1 > 30000
 """
 
+ALERT_CONTRIBUTORS = f"""
+WITH amounts AS (
+    SELECT date_trunc('month', logged_at)::DATE AS month_start, product_code, warehouse,
+           unnest(['error', 'drift']) AS signal,
+           unnest([abs(forecast - actual), demand_lag1]) AS amount
+    FROM ({TYPED_LOG})
+), per_series AS (
+    SELECT month_start, signal, product_code, warehouse, count(*) AS row_count, sum(amount) AS units
+    FROM amounts JOIN ({MONITOR_ALERTS}) USING (month_start)
+    WHERE amount IS NOT NULL AND if(signal = 'error', error_alert, drift_alert) GROUP BY ALL
+)
+SELECT *, (row_number() OVER (
+    PARTITION BY month_start, signal
+    ORDER BY round(units, 3) DESC, product_code NULLS FIRST, warehouse NULLS FIRST
+))::INT AS place
+FROM per_series QUALIFY place <= 10
+"""
+
 LOGGED_ERROR_METRICS = f"""
 WITH errors AS (
     SELECT unnest(['all', 'demand_type', 'warehouse']) AS dimension,

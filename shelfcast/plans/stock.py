@@ -32,10 +32,9 @@ def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.policy_summary(_policy(spark, data_dir))
 
 
-def policy_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_service_level(spark: SparkSession, data_dir: str, *, z: float = SERVICE_Z) -> DataFrame:
     """Check how often each reorder point would have covered the demand that followed."""
-    classified = stages.classified(spark, data_dir)
-    return inventory.service_level(inventory.stock_policy(classified), classified)
+    return inventory.service_level(stages.classified(spark, data_dir), z=z)
 
 
 def policy_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,13 @@ INDICATOR_INPUTS = [
 ]
 MODEL_INPUTS = [*CALENDAR_INPUTS, *HISTORY_INPUTS, *INDICATOR_INPUTS]
 
+# The history inputs that estimate a series' level and its spread, the most telling first.
+LEVEL_INPUTS = [
+    *(f"demand_rolling_mean_{rows}m" for rows in reversed(ROLLING_WINDOWS)),
+    *(f"demand_lag{lag}" for lag in LAGS),
+]
+SPREAD_INPUTS = [f"demand_rolling_std_{rows}m" for rows in reversed(ROLLING_WINDOWS)]
+
 # What serving says about a series: a forecast, or the three numbers of a stock policy.
 POLICY_FIELDS = ["mean_demand", "safety_stock", "reorder_point"]
 ANSWER_FIELDS = ["demand_type", "forecast", *POLICY_FIELDS]
