@@ -112,10 +112,14 @@ def _defaults(job: Callable) -> dict[str, object]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if default is False:
+        command.add_argument(flag, action="store_true")
+        return
     required = default is inspect.Parameter.empty
     is_list = isinstance(default, tuple)
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=_PARSERS.get(type(default[0] if is_list else default), str),
         nargs="+" if is_list else None,
         default=default,

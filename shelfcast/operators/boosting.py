@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import SEED
-from shelfcast.functions.numbers import finite
-from shelfcast.operators.features import log_target
+from shelfcast.operators.encoding import Encoding, level_cap
 from shelfcast.runtime import checkpoint
-from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS, SPREAD_INPUTS
+from shelfcast.schemas import MONTHLY_KEY
 
 _SPLIT_CANDIDATES = 64
 
@@ -24,10 +21,6 @@ _SPLIT_CANDIDATES = 64
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
-# Inputs that can stand in for one another.
-_KINDS = {"_level": LEVEL_INPUTS, "_spread": SPREAD_INPUTS}
-_UNKNOWN = -1.0
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -65,23 +58,23 @@ DEFAULT_SETTINGS = TreeSettings()
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Fitted trees with their ordered inputs. Without training rows there are no trees."""
+    """Fitted trees and how rows are shown to them. Without training rows there are no trees."""
 
     trees: GBTRegressionModel | None
     train_rows: int
     settings: TreeSettings = DEFAULT_SETTINGS
-    inputs: tuple[str, ...] = tuple(MODEL_INPUTS)
+    encoding: Encoding = Encoding()
 
     def forecast(self, rows: DataFrame) -> DataFrame:
         """Add ``forecast`` in demand units, unclipped. It is null only if there are no trees."""
         if self.trees is None:
             return rows.withColumn("forecast", F.lit(None).cast("double"))
-        predicted = self.trees.transform(_with_vector(rows, self.inputs))
-        return predicted.select(*rows.columns, F.expm1("prediction").alias("forecast"))
+        predicted = self.trees.transform(self.encoding.encode(rows))
+        return predicted.select(*rows.columns, self.encoding.decode("prediction").alias("forecast"))
 
     def rmse_by_round(self, rows: DataFrame) -> list[float]:
         """The error on the log scale after each round, from one pass over ``rows``."""
-        losses = self.trees.evaluateEachIteration(_examples(rows, self.inputs), "squared")
+        losses = self.trees.evaluateEachIteration(self.encoding.examples(rows), "squared")
         return [math.sqrt(loss) for loss in losses]
 
     def first_rounds(self, rounds: int) -> DemandModel:
@@ -92,7 +85,7 @@ class DemandModel:
             whole.uid(),
             whole.trees()[:rounds],
             whole.treeWeights()[:rounds],
-            len(self.inputs),
+            whole.numFeatures(),
         )
         settings = replace(self.settings, rounds=rounds)
         return replace(self, trees=GBTRegressionModel(shortened), settings=settings)
@@ -100,54 +93,32 @@ class DemandModel:
     def gain_shares(self) -> dict[str, float]:
         """Each input's share of the squared error that the splits removed."""
         if self.trees is None:
-            return dict.fromkeys(self.inputs, 0.0)
-        return dict(zip(self.inputs, self.trees.featureImportances.toArray().tolist()))
+            return dict.fromkeys(self.encoding.inputs, 0.0)
+        return dict(zip(self.encoding.inputs, self.trees.featureImportances.toArray().tolist()))
 
 
 class TrainingSet:
     """Feature rows laid out once for any number of fits. They are read twice, so store them first.
 
-    Boosting pairs rows with their running predictions by position. The checkpoint guarantees that
-    a partition which is read again after a lost executor comes back in the same order.
+    MLlib samples rows, and pairs them with their running predictions, by position. A fixed order
+    makes a seeded fit repeatable, also when partitions are read again after a lost executor.
     """
 
     def __init__(self, rows: DataFrame):
         self._cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.size = rows.count()
-        examples = _examples(rows, MODEL_INPUTS)
-        self._examples = checkpoint(examples.repartition(self._tasks(fits_at_once=1)))
+        self.size, cap = rows.agg(F.count("*"), level_cap()).head()
+        self._encoding = Encoding(level_cap=cap)
+        spread = rows.repartition(self._tasks(fits_at_once=1), *MONTHLY_KEY)
+        in_order = spread.sortWithinPartitions(*MONTHLY_KEY)
+        self._examples = checkpoint(self._encoding.examples(in_order))
 
     def fit(self, settings: TreeSettings = DEFAULT_SETTINGS, fits_at_once: int = 1) -> DemandModel:
         """Train one model on all rows. ``fits_at_once`` is how many fits share the cluster."""
         if not self.size:
             return DemandModel(None, 0, settings)
         trees = settings.regressor().fit(self._examples.coalesce(self._tasks(fits_at_once)))
-        return DemandModel(trees, self.size, settings)
+        return DemandModel(trees, self.size, settings, self._encoding)
 
     def _tasks(self, fits_at_once: int) -> int:
         worthwhile = min(self._cores // fits_at_once, self.size // _MIN_ROWS_PER_TASK)
         return max(1, worthwhile, math.ceil(self.size / _MAX_ROWS_PER_TASK))
-
-
-def _examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return _with_vector(rows, inputs).select("features", log_target().alias("label"))
-
-
-def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add ``features``: the inputs as a vector without gaps, which MLlib's trees cannot take.
-
-    A missing look-back borrows the best one of its kind from the same row, so a young series is
-    judged by the history it has. What is still missing gets a value below all real ones.
-    """
-    unknown = F.lit(_UNKNOWN)
-    best_of_kind = {
-        kind: F.coalesce(*(finite(F.col(name)) for name in names if name in inputs), unknown)
-        for kind, names in _KINDS.items()
-    }
-    stand_in = {name: F.col(kind) for kind, names in _KINDS.items() for name in names}
-    filled = F.zip_with(
-        F.array(*inputs),
-        F.array(*(stand_in.get(name, unknown) for name in inputs)),
-        lambda value, other: F.coalesce(finite(value), other),
-    )
-    return rows.withColumns(best_of_kind).withColumn("features", array_to_vector(filled))

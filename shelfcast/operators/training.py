@@ -19,7 +19,7 @@ from shelfcast.runtime import concurrently
 
 def production_rows(monthly: DataFrame, excluded: str | None = OUTSIZED_CATEGORY) -> DataFrame:
     """Feature rows for the served model. The excluded category shapes neither classes nor lags."""
-    return modelled(feature_table(with_demand_type(without_category(monthly, excluded))))
+    return feature_table(modelled(with_demand_type(without_category(monthly, excluded))))
 
 
 def study_rows(features: DataFrame, excluded: str | None = OUTSIZED_CATEGORY) -> DataFrame:

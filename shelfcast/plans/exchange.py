@@ -14,10 +14,13 @@ from shelfcast.sources.inputs import read_input
 from shelfcast.stores.releases import Releases
 
 
-def import_csv_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_csv_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, multi_line: bool = False
+) -> DataFrame:
     """Convert each ``<input table>.csv`` to Parquet, making ``out_dir`` a data folder for all jobs.
 
-    Tables that ``out_dir`` has already are left alone. Returns the size of each table.
+    Tables that ``out_dir`` has already are left alone. Returns the size of each table. Set
+    ``multi_line`` if quoted fields can hold line breaks; a file is then not split among tasks.
     """
     source, out = Folder(spark, data_dir), output_folder(spark, out_dir)
     names = [name for name in INPUT_TABLES if f"{name}.csv" in source.names()]
@@ -26,8 +29,9 @@ def import_csv_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def convert(name: str) -> DataFrame:
         if f"{name}.parquet" not in out.names():
+            rows = read_csv_table(spark, (source / f"{name}.csv").path, name, multi_line)
             with out.staged(f"{name}.parquet") as table:
-                read_csv_table(spark, (source / f"{name}.csv").path, name).write.parquet(table.path)
+                rows.write.parquet(table.path)
         size = F.count("*").alias("row_count")
         return read_input(spark, out.path, name).agg(F.lit(name).alias("table_name"), size)
 

@@ -8,7 +8,6 @@ from shelfcast.config import TEST_CUTOFF, TRAIN_CUTOFF
 from shelfcast.functions.dates import before
 from shelfcast.operators import evaluation, features
 from shelfcast.operators.classification import with_demand_type
-from shelfcast.operators.training import study_rows
 from shelfcast.plans import stages
 from shelfcast.schemas import MODEL_INPUTS, MONTHLY_KEY
 from shelfcast.sources.folders import output_folder
@@ -35,13 +34,13 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the rows, inputs and log target on which candidate models train."""
-    rows = features.training_rows(study_rows(stages.features(spark, data_dir)), TRAIN_CUTOFF)
+    rows = features.training_rows(stages.studied(spark, data_dir), TRAIN_CUTOFF)
     return rows.select(*MONTHLY_KEY, *MODEL_INPUTS, features.log_target().alias("target"))
 
 
 def feature_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values per input in the rows that models train on and are judged on."""
-    rows = study_rows(stages.features(spark, data_dir))
+    rows = stages.studied(spark, data_dir)
     return features.null_audit(rows.where(features.has_short_history() | ~before(TRAIN_CUTOFF)))
 
 

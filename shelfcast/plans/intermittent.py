@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import TEST_CUTOFF
 from shelfcast.operators import croston
 from shelfcast.operators.classification import with_demand_type
+from shelfcast.operators.features import feature_table
 from shelfcast.plans import stages
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.tables import publish
@@ -50,7 +51,8 @@ def croston_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def croston_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether Croston beats the rolling mean, judged on identical rows."""
-    return croston.versus_baseline(stages.features(spark, data_dir))
+    rows = croston.intermittent(stages.classified(spark, data_dir))
+    return croston.versus_baseline(feature_table(rows))
 
 
 def _calendar_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Monitoring and upkeep of the prediction log.
 
-``data_dir`` holds either an exported log, ``prediction_log.parquet``, or the log that the serving
-jobs keep: pass their ``out_dir`` to monitor them.
+``data_dir`` is a data folder with an exported ``prediction_log.parquet``, the ``out_dir`` in which
+the serving jobs keep their log, or a repaired copy of a log that an upkeep job has written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from shelfcast.config import MAX_MAE, MAX_MEAN_LAG1
 from shelfcast.operators import cleaning, log_upkeep, monitoring
 from shelfcast.plans import stages
 from shelfcast.runtime import checkpoint
-from shelfcast.schemas import SERIES
-from shelfcast.sources.folders import Folder, output_folder
+from shelfcast.schemas import PREDICTION_LOG, SERIES
+from shelfcast.sources.folders import Commits, Folder, output_folder
 from shelfcast.sources.inputs import read_input
-from shelfcast.sources.tables import publish, publish_all
+from shelfcast.sources.tables import publish, publish_all, read_published
 from shelfcast.stores.prediction_log import PredictionLog
 
 
@@ -109,7 +109,10 @@ def log_replay_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = PredictionLog(Folder(spark, data_dir))
+    folder = Folder(spark, data_dir)
+    if Commits(folder).latest() is not None:
+        return read_published(spark, data_dir).select(PREDICTION_LOG.names)
+    kept = PredictionLog(folder)
     return kept.read() if kept.folder.exists() else read_input(spark, data_dir, "prediction_log")
 
 

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.classification import with_demand_type
-from shelfcast.operators.cleaning import clean_lines, malformed_lines, monthly_demand
-from shelfcast.operators.features import feature_table
+from shelfcast.operators.cleaning import clean_lines, monthly_demand
+from shelfcast.operators.features import feature_table, modelled
+from shelfcast.operators.training import study_rows
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import read_input
+from shelfcast.stores.demand import (
+    live_monthly_demand,
+    merged_monthly_demand,
+    rebuilt_monthly_demand,
+)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,18 +20,22 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "order_lines")
 
 
-def malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines whose quantity cannot be read."""
-    return malformed_lines(raw(spark, data_dir))
-
-
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that have a quantity."""
     return clean_lines(raw(spark, data_dir))
 
 
 def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand per product, warehouse, category and month."""
+    """Demand per product, warehouse, category and month.
+
+    If ``data_dir`` is the output folder of a job that keeps a monthly table, that table is used, so
+    later jobs need not scan the order lines again.
+    """
+    folder = Folder(spark, data_dir)
+    if "order_lines.parquet" not in folder.names():
+        for kept in (live_monthly_demand, merged_monthly_demand, rebuilt_monthly_demand):
+            if kept(folder).exists():
+                return kept(folder).read()
     return monthly_demand(raw(spark, data_dir))
 
 
@@ -36,3 +47,8 @@ def classified(spark: SparkSession, data_dir: str) -> DataFrame:
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classified monthly demand with split and model inputs."""
     return feature_table(classified(spark, data_dir))
+
+
+def studied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows for model selection. Other classes go before their lags are computed."""
+    return study_rows(feature_table(modelled(classified(spark, data_dir))))

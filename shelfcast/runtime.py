@@ -1,9 +1,8 @@
 """What jobs need from the session: shared storage, reliable checkpoints and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -42,16 +41,6 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, [partial(checkpoint, df) for df in tables])
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` for the actions of one block. Its lineage stays, so lost blocks are rebuilt."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
     """Run independent steps side by side, so that their Spark jobs share the cluster.
 

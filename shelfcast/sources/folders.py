@@ -92,13 +92,14 @@ class Folder:
     @contextmanager
     def staged(self, name: str) -> Iterator[Folder]:
         """Yield a hidden folder that becomes the child ``name`` if the block ends without error."""
-        staging = self / _STAGING / uuid.uuid4().hex
+        staging, target = self / _STAGING / f"_{uuid.uuid4().hex}", self / name
         yield staging
-        target = self / name
-        if target.exists():
-            raise FileExistsError(f"Another writer has committed {target.path}.")
-        if not self._file_system.rename(staging._hadoop_path, target._hadoop_path):
+        taken = target.exists()
+        if not taken and not self._file_system.rename(staging._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {staging.path} to {target.path}.")
+        # A rename that loses a race ends up inside the winner's folder, hidden by its underscore.
+        if taken or (target / staging.name).exists():
+            raise FileExistsError(f"Another writer has committed {target.path}.")
 
 
 @dataclass(frozen=True)

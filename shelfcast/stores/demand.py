@@ -10,7 +10,7 @@ from shelfcast.operators.lookup import Lookup
 from shelfcast.runtime import checkpoint
 from shelfcast.schemas import MONTHLY_DEMAND, SERIES, SERIES_FEATURES
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import PartitionedTable, partitions_of
+from shelfcast.sources.tables import PartitionedTable, SnapshotTable, partitions_of
 
 # How many small batches a stream lets a partition take before it is rewritten.
 STREAM_LAYERS = 8
@@ -50,6 +50,10 @@ class MonthlyStore:
     def __init__(self, root: Folder, max_layers: int = 1):
         self._balances = Balances(root, month_id("month_start"), max_layers)
 
+    def exists(self) -> bool:
+        """Whether anything has been merged."""
+        return self._balances.commits.latest() is not None
+
     def merge(self, balances: DataFrame, batch: str) -> None:
         """Insert, update and delete the rows that the balances affect, once per batch name."""
         self._balances.merge(balances, batch)
@@ -62,6 +66,21 @@ class MonthlyStore:
         return positive_months(self._balances.read(settled).union(layered))
 
 
+def merged_monthly_demand(out: Folder) -> MonthlyStore:
+    """The monthly demand table into which delivered files are merged."""
+    return MonthlyStore(out / "merged_monthly_demand")
+
+
+def live_monthly_demand(out: Folder) -> MonthlyStore:
+    """The monthly demand table that the order stream keeps."""
+    return MonthlyStore(out / "live_monthly_demand", STREAM_LAYERS)
+
+
+def rebuilt_monthly_demand(out: Folder) -> SnapshotTable:
+    """The monthly demand table that is built from the whole order history each time."""
+    return SnapshotTable(out / "monthly_demand", MONTHLY_DEMAND)
+
+
 class FeatureStore:
     """The current lag and rolling inputs of every series, and the history that they come from.
 

@@ -23,7 +23,10 @@ def monitor_table(out: Folder) -> SnapshotTable:
 
 
 def monitor_writer(log: DataFrame, out: Folder) -> DataStreamWriter:
-    """Replace the monitor table after each batch. The state is one row per month."""
+    """Replace the monitor table after each batch.
+
+    The state is one row per month, so a low ``spark.sql.shuffle.partitions`` suits this stream.
+    """
     signals = labelled_months(monthly_signals(typed_log(log)))
     writer = batch_writer(signals, out, "monitor", lambda rows, _: monitor_table(out).write(rows))
     return writer.outputMode("complete")

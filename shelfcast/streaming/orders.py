@@ -12,15 +12,10 @@ from shelfcast.runtime import concurrently
 from shelfcast.schemas import ORDER_LINES
 from shelfcast.sources.folders import Folder, output_folder
 from shelfcast.sources.tables import AppendTable
-from shelfcast.stores.demand import STREAM_LAYERS, FeatureStore, MonthlyStore
+from shelfcast.stores.demand import FeatureStore, live_monthly_demand
 from shelfcast.streaming.feeds import DEFAULT_BATCHES, batch_writer, catch_up, stream_input
 
 
-def live_monthly_demand(out: Folder) -> MonthlyStore:
-    """The monthly demand table that the order stream keeps."""
-    return MonthlyStore(out / "live_monthly_demand", STREAM_LAYERS)
-
-
 def live_series_features(out: Folder) -> FeatureStore:
     """The feature table that the order stream keeps."""
     return FeatureStore(out / "live_series_features")

@@ -3,13 +3,16 @@
 import re
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.operators import cleaning
-from shelfcast.plans import orders
+from shelfcast.plans import orders, stock
+from shelfcast.plans.stock_sql import LUMPY_POLICY
 from shelfcast.sources.tables import read_published
-from tests.helpers import assert_rows, month, series_lines, write_inputs
+from shelfcast.streaming.orders import stream_monthly_demand
+from tests.helpers import assert_rows, assert_same_table, month, run_sql, series_lines, write_inputs
 
 KEY = ("Product_1", "Whse_J", "Category_001")
 
@@ -55,3 +58,9 @@ def test_a_rerun_replaces_the_monthly_table_and_the_quarantine(spark, tmp_path,
     orders.monthly_demand(spark, second, out.path)
     assert_rows(read_published(spark, f"{out.path}/monthly_demand"), [(*KEY, month(0), 6)])
     assert_rows(read_published(spark, f"{out.path}/malformed_lines"), [(*KEY, month(1), "1,5")])
+
+
+@pytest.mark.parametrize("keeper", [orders.monthly_demand, stream_monthly_demand])
+def test_later_jobs_can_start_from_a_kept_monthly_table(spark, awkward_dir, out, keeper):
+    keeper(spark, awkward_dir, out.path)
+    assert_same_table(stock.lumpy_policy(spark, out.path), run_sql(LUMPY_POLICY, awkward_dir))

@@ -1,5 +1,6 @@
 """Training, saving, gating and varying the demand model."""
 
+import math
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from shelfcast.operators.boosting import TreeSettings
 from shelfcast.plans import stages, training
 from shelfcast.plans.features_sql import FEATURE_TABLE
 from shelfcast.plans.training_sql import PRODUCTION_ROWS
-from shelfcast.schemas import MODEL_INPUTS
+from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS
 from shelfcast.stores.models import ModelRegistry, load_model
 from tests.helpers import QUICK, assert_rows, assert_same_table, run_sql, sample_dir, tuples
 
@@ -48,7 +49,7 @@ def test_the_default_model_beats_the_rolling_mean_on_held_out_months(spark):
 def test_a_reloaded_model_gives_the_same_forecasts(spark, awkward_dir, quick_model, out):
     reloaded = load_model(ModelRegistry(out).save(quick_model))
     rows = stages.features(spark, awkward_dir)
-    assert (reloaded.inputs, reloaded.settings) == (tuple(MODEL_INPUTS), QUICK)
+    assert (reloaded.encoding.inputs, reloaded.settings) == (tuple(MODEL_INPUTS), QUICK)
     assert_same_table(reloaded.forecast(rows), quick_model.forecast(rows))
 
 
@@ -60,6 +61,14 @@ def test_missing_and_non_finite_inputs_get_the_same_finite_forecast(spark, quick
     assert 0 < forecast < 1e9
 
 
+def test_forecasts_keep_up_with_series_far_larger_than_any_in_training(spark, quick_model):
+    levels = [1e7, 1e9, 1e308]
+    rows = [[level if name in LEVEL_INPUTS else 1.0 for name in MODEL_INPUTS] for level in levels]
+    scored = quick_model.forecast(spark.createDataFrame(rows, MODEL_INPUTS))
+    (large,), (huge,), (absurd,) = tuples(scored.select("forecast"))
+    assert 0.5e7 < large < 2e7 and huge == pytest.approx(100 * large) and math.isfinite(absurd)
+
+
 def test_demand_from_the_cutoff_on_is_never_learned(spark, small_dir, quick_model):
     rows = training_ops.production_rows(stages.monthly(spark, small_dir))
     inflated = F.when(F.col("month_start") >= str(TEST_CUTOFF), 10**9).otherwise(F.col("demand"))
@@ -67,6 +76,13 @@ def test_demand_from_the_cutoff_on_is_never_learned(spark, small_dir, quick_mode
     assert_same_table(misled.forecast(rows), quick_model.forecast(rows))
 
 
+def test_a_fit_does_not_depend_on_how_the_rows_arrive(spark, small_dir):
+    rows = training_ops.production_rows(stages.monthly(spark, small_dir)).checkpoint()
+    sampling = TreeSettings(rounds=2, row_fraction=0.5)
+    first, second = (training_ops.train(rows.repartition(n), settings=sampling) for n in (2, 5))
+    assert_same_table(first.forecast(rows), second.forecast(rows))
+
+
 def test_only_a_passing_model_goes_into_service(spark, small_dir, out, stop_before_commit):
     def release(**limit):
         return training.retrain_and_promote(spark, small_dir, out.path, settings=QUICK, **limit)
