@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import SEED
@@ -122,3 +122,9 @@ class TrainingSet:
     def _tasks(self, fits_at_once: int) -> int:
         worthwhile = min(self._cores // fits_at_once, self.size // _MIN_ROWS_PER_TASK)
         return max(1, worthwhile, math.ceil(self.size / _MAX_ROWS_PER_TASK))
+
+
+def room_for_fits(spark: SparkSession, rows_each: int, wanted: int) -> int:
+    """How many fits to run side by side. Each caches its own rows, so large ones take turns."""
+    capacity = spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
+    return max(1, min(wanted, capacity // max(1, rows_each)))

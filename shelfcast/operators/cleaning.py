@@ -4,7 +4,7 @@ A line is cancelled, malformed or kept. Cancellations are dropped and never nett
 Equal lines are separate orders, and codes are compared exactly as written.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import OUTSIZED_CATEGORY
@@ -54,24 +54,30 @@ def monthly_demand(raw: DataFrame) -> DataFrame:
     return positive_months(monthly_balances(raw))
 
 
-def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every row of two states of the monthly table, with both demands and the ``change``."""
-    change = (
-        F.when(F.isnull("old_demand"), "inserted")
-        .when(F.isnull("demand"), "deleted")
-        .when(F.col("demand") != F.col("old_demand"), "updated")
-        .otherwise("unchanged")
-    )
-    # Grouping pairs the rows by hash, where a full outer join would sort both tables.
+def paired_demand(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every row of two states of the monthly table, with ``old_demand`` and ``demand``.
+
+    Grouping pairs the rows by hash, where a full outer join would sort both tables.
+    """
     return (
         before.withColumnRenamed("demand", "old_demand")
         .unionByName(after, allowMissingColumns=True)
         .groupBy(MONTHLY_KEY)
         .agg(F.max("old_demand").alias("old_demand"), F.max("demand").alias("demand"))
-        .withColumn("change", change)
     )
 
 
+def with_change(paired: DataFrame) -> DataFrame:
+    """Say of each pair of demands whether its row was inserted, deleted, updated or unchanged."""
+    change = (
+        F.when(F.isnull("old_demand"), "inserted")
+        .when(F.isnull("demand"), "deleted")
+        .when(F.col("demand") != F.col("old_demand"), "updated")
+        .otherwise("unchanged")
+    )
+    return paired.withColumn("change", change)
+
+
 def without_category(rows: DataFrame, category: str | None = OUTSIZED_CATEGORY) -> DataFrame:
     """Drop the rows of one category; ``None`` drops nothing."""
     if category is None:
@@ -100,7 +106,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum(F.when(summed, text.try_cast("long"))).alias("net"))
     )
 
-    def lines(*fates: str):
+    def lines(*fates: str) -> Column:
         return sum_or_zero(F.when(F.col("fate").isin(*fates), F.col("lines")))
 
     return groups.agg(

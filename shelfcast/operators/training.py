@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import OUTSIZED_CATEGORY, TEST_CUTOFF, TRAIN_CUTOFF
 from shelfcast.functions.dates import before
-from shelfcast.operators.boosting import DEFAULT_SETTINGS, DemandModel, TrainingSet, TreeSettings
+from shelfcast.operators.boosting import (
+    DEFAULT_SETTINGS,
+    DemandModel,
+    TrainingSet,
+    TreeSettings,
+    room_for_fits,
+)
 from shelfcast.operators.classification import with_demand_type
 from shelfcast.operators.cleaning import without_category
 from shelfcast.operators.features import feature_table, log_target, modelled, training_rows
@@ -40,7 +46,10 @@ def train(
 def train_per_warehouse(
     rows: DataFrame, cutoff: date = TEST_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> dict[str, DemandModel]:
-    """A model for each warehouse that has training rows. Every fit spreads over the cluster."""
+    """A model for each warehouse that has training rows.
+
+    Only the warehouse codes are collected. Each fit is distributed, so a warehouse may be any size.
+    """
     warehouses = training_rows(rows, cutoff).select("warehouse").distinct().collect()
     codes = sorted(row.warehouse for row in warehouses)
     fits = [
@@ -54,8 +63,9 @@ def train_per_month(
     rows: DataFrame, months: Sequence[date], settings: TreeSettings = DEFAULT_SETTINGS
 ) -> dict[date, DemandModel]:
     """For each month, a model that knows all earlier months and no others."""
-    fits = [partial(train, rows, month, settings, len(months)) for month in months]
-    return dict(zip(months, concurrently(rows.sparkSession, fits)))
+    at_once = room_for_fits(rows.sparkSession, rows.count(), len(months))
+    fits = [partial(train, rows, month, settings, at_once) for month in months]
+    return dict(zip(months, concurrently(rows.sparkSession, fits, at_once)))
 
 
 def forecast_by(rows: DataFrame, column: str, models: Mapping[Any, DemandModel]) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from shelfcast.runtime import concurrently
 from shelfcast.sources.folders import Commit, Commits, Folder
 
+# For each partition, the names of the commits that hold its rows.
+Layers = dict[int, list[str]]
+
 _PART = "part"
 _LAYERS = "_layers.json"
 
@@ -91,20 +94,25 @@ class PartitionedTable:
         self.schema = schema
         self.partition = partition
 
-    def layers(self) -> dict[int, list[str]]:
-        """The names of the commits that hold each partition's current rows."""
+    def layers(self) -> Layers:
+        """The layers that make up the table now."""
         latest = self.commits.latest()
         listed = latest.folder.read_json(_LAYERS) if latest else {}
         return {int(part): commits for part, commits in listed.items()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
+        layers = self.layers()
+        wanted = layers if partitions is None else layers.keys() & partitions
+        return self.read_layers({part: layers[part] for part in wanted})
+
+    def read_layers(self, layers: Layers) -> DataFrame:
+        """The rows of the given layers, which may be those of an earlier state of the table."""
         root = self.commits.root
         paths = [
             (root / commit / f"{_PART}={part}").path
-            for part, commits in self.layers().items()
+            for part, commits in layers.items()
             for commit in commits
-            if partitions is None or part in partitions
         ]
         if not paths:
             return empty_table(root.spark, self.schema)
@@ -160,17 +168,6 @@ class AppendTable:
             rows = rows.where(F.col(_PART).isin(list(partitions)))
         return rows.drop(_PART)
 
-    def unseen(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """The ``rows`` whose key is not stored yet. A key must always fall in the same partition.
-
-        The stored keys are narrowed to those of the batch first: an anti join alone could not
-        make use of a small batch and would shuffle every stored key of its partitions.
-        """
-        if self.commits.latest() is None:
-            return rows
-        stored = self.read(partitions_of(rows, self.partition)).select(*key)
-        return rows.join(stored.join(rows.select(*key), key, "left_semi"), key, "left_anti")
-
 
 def _write_partitioned(rows: DataFrame, schema: StructType, partition: Column, to: Commit) -> None:
     laid_out = rows.select(*schema.names, partition.alias(_PART))

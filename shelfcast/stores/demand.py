@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_id
-from shelfcast.operators.cleaning import add_balances, positive_months
+from shelfcast.operators.cleaning import add_balances, paired_demand, positive_months, with_change
 from shelfcast.operators.features import series_features
 from shelfcast.operators.lookup import Lookup
 from shelfcast.runtime import checkpoint
 from shelfcast.schemas import MONTHLY_DEMAND, SERIES, SERIES_FEATURES
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import PartitionedTable, SnapshotTable, partitions_of
+from shelfcast.sources.tables import Layers, PartitionedTable, SnapshotTable, partitions_of
 
 # How many small batches a stream lets a partition take before it is rewritten.
 STREAM_LAYERS = 8
@@ -60,10 +60,28 @@ class MonthlyStore:
 
     def read(self) -> DataFrame:
         """Monthly demand as it stands now. The result does not change with later merges."""
-        layers = self._balances.layers()
-        settled = {month for month, commits in layers.items() if len(commits) == 1}
-        layered = add_balances(self._balances.read(layers.keys() - settled))
-        return positive_months(self._balances.read(settled).union(layered))
+        return self._demand(self.state())
+
+    def state(self) -> Layers:
+        """A mark of the table as it stands now, for ``changes_since``."""
+        return self._balances.layers()
+
+    def changes_since(self, earlier: Layers) -> DataFrame:
+        """Every row of then or now with its ``change``. Only months with new files are compared."""
+        now = self.state()
+        same = {month: layers for month, layers in now.items() if earlier.get(month) == layers}
+        before, after = (
+            self._demand({month: state[month] for month in state.keys() - same.keys()})
+            for state in (earlier, now)
+        )
+        untouched = self._demand(same).withColumn("old_demand", F.col("demand"))
+        return with_change(paired_demand(before, after).unionByName(untouched))
+
+    def _demand(self, state: Layers) -> DataFrame:
+        single = {month: layers for month, layers in state.items() if len(layers) == 1}
+        several = {month: layers for month, layers in state.items() if len(layers) > 1}
+        summed = add_balances(self._balances.read_layers(several))
+        return positive_months(self._balances.read_layers(single).union(summed))
 
 
 def merged_monthly_demand(out: Folder) -> MonthlyStore:

@@ -39,12 +39,12 @@ def test_partitions_are_replaced_added_to_and_emptied(spark, out):
     assert_rows(table.read({0, 7}), [(0,)])
 
 
-def test_an_append_table_skips_known_batches_and_keys(spark, out):
+def test_an_append_table_skips_known_batches_and_reads_by_partition(spark, out):
     table = AppendTable(out, spark.range(1).schema, tens())
     for batch in ("first / odd name", "second", "first / odd name"):
         table.append(spark.range(9, 11), batch)
     assert_rows(table.read(), [(9,), (10,)] * 2)
-    assert_rows(table.unseen(spark.range(10, 12), ["id"]), [(11,)])
+    assert_rows(table.read({1}), [(10,), (10,)])
     assert spark.read.parquet(out.path).count() == 4
 
 

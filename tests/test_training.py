@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 from shelfcast.config import MAIN_BASELINE, TEST_CUTOFF
 from shelfcast.functions.numbers import mean_absolute_error
 from shelfcast.operators import training as training_ops
-from shelfcast.operators.boosting import TreeSettings
+from shelfcast.operators.boosting import TreeSettings, room_for_fits
+from shelfcast.operators.cleaning import monthly_demand
 from shelfcast.plans import stages, training
 from shelfcast.plans.features_sql import FEATURE_TABLE
 from shelfcast.plans.training_sql import PRODUCTION_ROWS
 from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS
 from shelfcast.stores.models import ModelRegistry, load_model
-from tests.helpers import QUICK, assert_rows, assert_same_table, run_sql, sample_dir, tuples
+from tests.helpers import (
+    QUICK,
+    assert_rows,
+    assert_same_table,
+    run_sql,
+    sample_dir,
+    series_lines,
+    tuples,
+)
 
 COLUMNS = "product_code, warehouse, product_category, month_start, demand_type, demand"
 
@@ -76,6 +85,19 @@ def test_demand_from_the_cutoff_on_is_never_learned(spark, small_dir, quick_mode
     assert_same_table(misled.forecast(rows), quick_model.forecast(rows))
 
 
+@pytest.mark.parametrize("row_fraction", [1.0, 0.5])
+def test_a_single_training_row_is_enough_for_finite_forecasts(table, row_fraction):
+    lines = table("order_lines", series_lines("a", [None] * 14 + [8] * 6))
+    rows = training_ops.production_rows(monthly_demand(lines)).checkpoint()
+    model = training_ops.train(rows, settings=TreeSettings(rounds=6, row_fraction=row_fraction))
+    assert model.train_rows == 1
+    assert all(math.isfinite(row.forecast) for row in model.forecast(rows).collect())
+
+
+def test_large_fits_take_turns(spark):
+    assert [room_for_fits(spark, rows, wanted=7) for rows in (0, 1000, 10**12)] == [7, 7, 1]
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_arrive(spark, small_dir):
     rows = training_ops.production_rows(stages.monthly(spark, small_dir)).checkpoint()
     sampling = TreeSettings(rounds=2, row_fraction=0.5)
