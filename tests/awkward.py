@@ -14,15 +14,19 @@ PRODUCTS = [
     "",
     "Product_1 ",
     "product_1",
-    "Prоduct_1",
+    "Pr\u043educt_1",
     'Product "2", large',
     "Product_" + "9" * 3000,
 ]
 WAREHOUSES = ["Whse_J", "Whse_A", " Whse_J", "all", "a/b=c"]
 # The last two sort differently by code point and by UTF-16 unit.
-CATEGORIES = ["Category_001", "Category_019", "misc", "café", "café", "￮", "\U0001f4e6"]
+CATEGORIES = [
+    *("Category_001", "Category_019", "misc"),
+    *("caf\u00e9", "cafe\u0301", "\uffee", "\U0001f4e6"),
+]
 ODD_QUANTITIES = [
-    *(None, "", " ", "tbd", "1,500", "12.5", "1e3", "12)", "+", "--4", "1 2", "\t5", "5\n", "٥"),
+    *(None, "", " ", "tbd", "1,500", "12.5", "1e3", "12)", "+", "--4", "1 2"),
+    *("\t5", "5\n", "\u0665"),
     *("9" * 19, "0" * 19, "(300)", "4(", "0", "-0", "+7", "  12 ", "007", "-40", "-90000"),
 ]
 ODD_NUMBERS = [None, NAN, INFINITY, -INFINITY, 0.0, -3.5]

@@ -42,7 +42,7 @@ def test_eighteen_digits_are_read_exactly(table):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(alphabet="0129 +-().,e\t\n٣", max_size=5), min_size=30, max_size=80))
+@given(st.lists(st.text(alphabet="0129 +-().,e\t\n\u0663", max_size=5), min_size=30, max_size=80))
 def test_every_line_is_kept_cancelled_or_malformed(table, texts):
     raw = table("order_lines", [(*KEY, None, text) for text in texts])
     readable = [text for text in texts if re.fullmatch("[+-]?[0-9]+", text.strip(" "))]
