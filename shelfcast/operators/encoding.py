@@ -55,7 +55,7 @@ class Encoding:
 
 def level_cap() -> Column:
     """Aggregate: the cap for a set of training rows. As a power of two it is stable across runs."""
-    high = F.percentile_approx(_best_of(LEVEL_INPUTS), _CAP_QUANTILE)
+    high = F.percentile_approx(_best_of(LEVEL_INPUTS), _CAP_QUANTILE, accuracy=1000)
     return F.pow(2, F.floor(F.log2(F.greatest(high, F.lit(1.0)))))
 
 

@@ -105,8 +105,8 @@ def forecast_intervals(
 
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     error = log_target() - F.log1p("forecast")
-    quantiles = model.forecast(calibration).agg(F.percentile_approx(error, tails)).head()[0]
-    below, above = quantiles or (0, 0)
+    quantiles = F.percentile_approx(error, tails, accuracy=1000)
+    below, above = model.forecast(calibration).agg(quantiles).head()[0] or (0, 0)
 
     def shifted(log_distance: float) -> Column:
         units = F.expm1(F.log1p("forecast") + log_distance)

@@ -18,6 +18,7 @@ _LINE_GROUP = ["dimension", "code"]
 # Sketch sizes: a rank error of about 0.0004 at 99% confidence, and a count error of about 0.8%.
 _QUANTILE_SKETCH_K = 8192
 _DISTINCT_SKETCH_LG_K = 14
+_MERGE_BRANCHES = 256
 
 
 def product_totals(tallies: DataFrame) -> DataFrame:
@@ -116,23 +117,26 @@ def quantity_stats(counts: DataFrame) -> DataFrame:
 def approx_quantity_quantiles(
     lines: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)
 ) -> DataFrame:
-    """Quantiles of line quantity per warehouse and category from sketches, in one light shuffle."""
+    """Quantiles of line quantity per warehouse and category, from mergeable sketches.
+
+    Every scan task yields a sketch per group. They are merged in two steps, so that no task has to
+    read all those of one group.
+    """
+    partial_sketches = (
+        by_dimension(lines, LINE_DIMENSIONS)
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy(*_LINE_GROUP, "branch")
+        .agg(F.kll_sketch_agg_bigint("quantity", _QUANTILE_SKETCH_K).alias("sketch"))
+    )
     fractions = F.lit([percent / 100 for percent in percents])
     quantiles = F.kll_sketch_get_quantile_bigint(F.col("sketch"), fractions)
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles))
+    line_count = F.kll_sketch_get_n_bigint("sketch").alias("line_count")
     return (
-        by_dimension(lines, LINE_DIMENSIONS)
-        .groupBy(_LINE_GROUP)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.kll_sketch_agg_bigint("quantity", _QUANTILE_SKETCH_K).alias("sketch"),
-        )
-        .select(
-            "*",
-            F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles)).alias(
-                "percent", "quantity"
-            ),
-        )
-        .select(*_LINE_GROUP, "percent", "line_count", "quantity")
+        partial_sketches.groupBy(_LINE_GROUP)
+        .agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_K).alias("sketch"))
+        .select("*", by_percent.alias("percent", "quantity"))
+        .select(*_LINE_GROUP, "percent", line_count, "quantity")
     )
 
 
