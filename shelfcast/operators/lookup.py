@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from shelfcast.runtime import checkpoint
 
@@ -56,6 +56,11 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The size of a flat row in memory: a word per field and one for nulls, plus its texts."""
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    return F.lit(8 * (len(table.columns) + 1)) + F.octet_length(F.concat_ws("", *texts))
+    """A row's size in memory: a word per field and one for nulls, plus texts and number lists."""
+    size = F.lit(8 * (len(table.columns) + 1)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
+    return size
