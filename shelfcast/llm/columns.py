@@ -20,6 +20,26 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(doc_id, text_or_empty().alias("text"), *more)
 
 
+def row_key() -> Column:
+    """Finds a document again even where ids are null or repeat: its id and a hash of its text."""
+    return F.array(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty())).alias("row_key")
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``row_key`` that the verdicts mark as ``kept``."""
+    return (
+        docs.select(row_key(), F.struct("*").alias("document"))
+        .join(verdicts.where("kept"), "row_key", "left_semi")
+        .dropDuplicates(["row_key"])
+        .select("document.*")
+    )
+
+
+def unit_hash(*columns: Column | str) -> Column:
+    """A repeatable number from 0 up to 1, spread evenly over different values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
+
+
 def word_count(text: Column) -> Column:
     """The number of words in a text that is not null."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")

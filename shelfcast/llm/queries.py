@@ -8,8 +8,13 @@ report carries a checksum instead.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.exact_dedup import find_exact_duplicates
+from shelfcast.llm.language import fit_language_model
+from shelfcast.llm.main_text import extract_main_text, fit_weights
 from shelfcast.llm.mixing import in_training_order, plan_mix
+from shelfcast.llm.near_dedup import find_near_duplicates
 from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.quality import judge_quality
 from shelfcast.llm.records import read_records, write_records
 from shelfcast.llm.secret_scan import scan_secrets
 from shelfcast.llm.token_counts import count_tokens
@@ -71,6 +76,48 @@ def token_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Per document: which of its equal texts stays, and how many there are."""
+    return find_exact_duplicates(read_documents(spark, data_dir), index_dir).drop("row_key")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its article as plain text, with weights learned from pages that mark theirs."""
+    pages = spark.read.parquet(input_path(data_dir, "pages"))
+    extracted = extract_main_text(pages, fit_weights(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its measures, and whether it stays once its source's stock lines are gone."""
+    return judge_quality(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "n_removed_lines",
+        "n_removed_words",
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its predicted language. A quarter is held out of training, to measure on."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    guess = fit_language_model(docs.where(~held_out)).predict(F.col("text"))
+    labelled = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return labelled.select("doc_id", "held_out", "guess.*")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group among those with 85% of their five-word shingles in common."""
+    return find_near_duplicates(read_documents(spark, data_dir), min_percent=85).drop("row_key")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: the training sequence that it goes to, and its place there."""
     return piece_report(pack_documents(read_documents(spark, data_dir), capacity=CONTEXT_TOKENS))

@@ -27,7 +27,7 @@ _supplying = Lock()
 
 def map_batches(table: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function of this package, which executors need not have installed."""
-    _supply_package(table.sparkSession)
+    supply_package(table.sparkSession)
     return table.mapInArrow(work, schema)
 
 
@@ -69,7 +69,16 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def _supply_package(spark: SparkSession) -> None:
+def numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of texts without nulls, end to end, and the offsets of the texts in them."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(pieces.values).to_numpy() > 0
+    words = pieces.values.filter(is_word).cast(pa.large_binary())
+    return words.dictionary_encode(), offsets_of(is_word)[pieces.offsets.to_numpy()]
+
+
+def supply_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per Spark context."""
     context = spark.sparkContext
     with _supplying:
         if context in _supplied_contexts:
