@@ -1,5 +1,6 @@
 """Business constants. They are the defaults of the parameters that operators and jobs take."""
 
+from dataclasses import dataclass
 from datetime import date
 
 # Months before TRAIN_CUTOFF train, months from TEST_CUTOFF on are held out, those between validate.
@@ -49,3 +50,30 @@ MAX_MAE = 15_000.0
 MAX_MEAN_LAG1 = 30_000.0
 
 SEED = 42
+
+
+@dataclass(frozen=True)
+class StudyDesign:
+    """Which months train, validate and test a candidate model, and which category it leaves out."""
+
+    train_cutoff: date = TRAIN_CUTOFF
+    test_cutoff: date = TEST_CUTOFF
+    folds: tuple[date, ...] = FOLD_MONTHS
+    excluded_category: str | None = OUTSIZED_CATEGORY
+
+    def __post_init__(self):
+        if not self.folds or not all(self.train_cutoff <= f < self.test_cutoff for f in self.folds):
+            raise ValueError("There must be folds, from the training cutoff up to the test cutoff.")
+
+
+@dataclass(frozen=True)
+class PlanRules:
+    """Service level and lead time of the stock policy, and the category that gets no model."""
+
+    z: float = SERVICE_Z
+    lead_months: float = LEAD_MONTHS
+    excluded_category: str | None = OUTSIZED_CATEGORY
+
+
+DEFAULT_DESIGN = StudyDesign()
+DEFAULT_RULES = PlanRules()

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import SEED
-from shelfcast.operators.encoding import Encoding, level_cap
+from shelfcast.operators.encoding import Encoding
 from shelfcast.runtime import checkpoint
 from shelfcast.schemas import MONTHLY_KEY
 
 _SPLIT_CANDIDATES = 64
 
-# Every level of every tree is a Spark job. Smaller tasks than this range are mostly overhead, and
-# larger ones hold too many cached rows.
-_MIN_ROWS_PER_TASK = 5_000
-_MAX_ROWS_PER_TASK = 1_000_000
+# How many training rows a core's share of the cluster's memory is expected to cache.
+_CACHED_ROWS_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,26 +69,13 @@ class DemandModel:
         if self.trees is None:
             return rows.withColumn("forecast", F.lit(None).cast("double"))
         predicted = self.trees.transform(self.encoding.encode(rows))
-        return predicted.select(*rows.columns, self.encoding.decode("prediction").alias("forecast"))
+        return predicted.select(*rows.columns, F.expm1("prediction").alias("forecast"))
 
     def rmse_by_round(self, rows: DataFrame) -> list[float]:
         """The error on the log scale after each round, from one pass over ``rows``."""
         losses = self.trees.evaluateEachIteration(self.encoding.examples(rows), "squared")
         return [math.sqrt(loss) for loss in losses]
 
-    def first_rounds(self, rounds: int) -> DemandModel:
-        """The model as it stood after fewer rounds. Later trees never alter earlier ones."""
-        whole = self.trees._java_obj
-        shortened = self.trees._new_java_obj(
-            "org.apache.spark.ml.regression.GBTRegressionModel",
-            whole.uid(),
-            whole.trees()[:rounds],
-            whole.treeWeights()[:rounds],
-            whole.numFeatures(),
-        )
-        settings = replace(self.settings, rounds=rounds)
-        return replace(self, trees=GBTRegressionModel(shortened), settings=settings)
-
     def gain_shares(self) -> dict[str, float]:
         """Each input's share of the squared error that the splits removed."""
         if self.trees is None:
@@ -100,31 +86,44 @@ class DemandModel:
 class TrainingSet:
     """Feature rows laid out once for any number of fits. They are read twice, so store them first.
 
-    MLlib samples rows, and pairs them with their running predictions, by position. A fixed order
-    makes a seeded fit repeatable, also when partitions are read again after a lost executor.
+    MLlib samples rows by partition and position. The layout depends on the rows alone, so a seeded
+    fit gives the same model on any cluster, beside any other fits and after a lost executor.
     """
 
     def __init__(self, rows: DataFrame):
-        self._cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.size, cap = rows.agg(F.count("*"), level_cap()).head()
-        self._encoding = Encoding(level_cap=cap)
-        spread = rows.repartition(self._tasks(fits_at_once=1), *MONTHLY_KEY)
-        in_order = spread.sortWithinPartitions(*MONTHLY_KEY)
-        self._examples = checkpoint(self._encoding.examples(in_order))
-
-    def fit(self, settings: TreeSettings = DEFAULT_SETTINGS, fits_at_once: int = 1) -> DemandModel:
-        """Train one model on all rows. ``fits_at_once`` is how many fits share the cluster."""
+        self.size = rows.count()
+        spread = rows.repartition(tasks_for(self.size), *MONTHLY_KEY)
+        self._examples = checkpoint(Encoding().examples(spread.sortWithinPartitions(*MONTHLY_KEY)))
+
+    def fit(self, settings: TreeSettings = DEFAULT_SETTINGS) -> DemandModel:
+        """Train one model on all rows."""
         if not self.size:
             return DemandModel(None, 0, settings)
-        trees = settings.regressor().fit(self._examples.coalesce(self._tasks(fits_at_once)))
-        return DemandModel(trees, self.size, settings, self._encoding)
+        return DemandModel(settings.regressor().fit(self._examples), self.size, settings)
+
+
+def forecast_with_each(models: Sequence[DemandModel], rows: DataFrame) -> DataFrame:
+    """Repeat the rows for each fitted model, with its number as ``model`` and its ``forecast``.
 
-    def _tasks(self, fits_at_once: int) -> int:
-        worthwhile = min(self._cores // fits_at_once, self.size // _MIN_ROWS_PER_TASK)
-        return max(1, worthwhile, math.ceil(self.size / _MAX_ROWS_PER_TASK))
+    The rows are read and encoded once, so the models must have the same inputs.
+    """
+    names = [f"_prediction{number}" for number in range(len(models))]
+    scored = models[0].encoding.encode(rows)
+    for name, model in zip(names, models):
+        scored = model.trees.transform(scored).withColumnRenamed("prediction", name)
+    forecasts = F.posexplode(F.array(*map(F.expm1, names)))
+    return scored.select(*rows.columns, forecasts.alias("model", "forecast"))
+
+
+def tasks_for(rows: int) -> int:
+    """The partitions of a training set: 2 for 20,000 rows, 8 for 250,000, 2,000 for a billion.
+
+    Every level of every tree is a job over all of them, so their number and their size both grow.
+    """
+    return max(2, math.ceil(rows ** (2 / 3) / 500))
 
 
 def room_for_fits(spark: SparkSession, rows_each: int, wanted: int) -> int:
     """How many fits to run side by side. Each caches its own rows, so large ones take turns."""
-    capacity = spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
+    capacity = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
     return max(1, min(wanted, capacity // max(1, rows_each)))

@@ -1,4 +1,4 @@
-"""How feature rows are shown to MLlib's trees, which can neither take gaps nor extrapolate."""
+"""How feature rows are shown to MLlib's trees, which cannot take gaps."""
 
 from dataclasses import dataclass
 
@@ -13,50 +13,30 @@ from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS, SPREAD_INPUTS
 # Stands for an input of which nothing is known. It lies below all real values.
 _UNKNOWN = -1.0
 
-# Split points are quantiles, so the trees cannot tell apart the series above about this one.
-_CAP_QUANTILE = 0.98
-_LARGEST_DEMAND = float(2**63)
-
 
 @dataclass(frozen=True)
 class Encoding:
-    """The ordered inputs of a model, and the demand level up to which it takes them as they are.
+    """The ordered inputs of a model. Known values are passed on as they are.
 
     A missing look-back borrows the best one of its kind from the same row, so a young series is
     judged by the history it has.
-
-    A series above ``level_cap`` is scaled down to the cap, and its prediction scaled up again.
-    Otherwise all very large series would get one forecast, and they dominate the error in units.
     """
 
     inputs: tuple[str, ...] = tuple(MODEL_INPUTS)
-    level_cap: float = _LARGEST_DEMAND
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features``, and the working columns that ``decode`` needs."""
-        excess = F.least(F.col("_level"), F.lit(_LARGEST_DEMAND)) / self.level_cap
+        """Add the vector ``features``."""
         cells = F.array(*(_cell(name) for name in self.inputs))
-        filled = F.transform(cells, lambda at: F.coalesce(finite(at.value), at.stand_in) / at.scale)
+        filled = F.transform(cells, lambda at: F.coalesce(finite(at.value), at.stand_in))
         return (
             rows.withColumns({"_level": _best_of(LEVEL_INPUTS), "_spread": _best_of(SPREAD_INPUTS)})
-            .withColumn("_scale", F.greatest(excess, F.lit(1.0)))
             .withColumn("features", array_to_vector(filled))
+            .drop("_level", "_spread")
         )
 
     def examples(self, rows: DataFrame) -> DataFrame:
         """The ``features`` and ``label`` of rows whose demand is known."""
-        label = log_target() - F.log("_scale")
-        return self.encode(rows).select("features", label.alias("label"))
-
-    def decode(self, prediction: str) -> Column:
-        """The trees' prediction for an encoded row, in demand units."""
-        return F.expm1(F.col(prediction) + F.log("_scale"))
-
-
-def level_cap() -> Column:
-    """Aggregate: the cap for a set of training rows. As a power of two it is stable across runs."""
-    high = F.percentile_approx(_best_of(LEVEL_INPUTS), _CAP_QUANTILE, accuracy=1000)
-    return F.pow(2, F.floor(F.log2(F.greatest(high, F.lit(1.0)))))
+        return self.encode(rows).select("features", log_target().alias("label"))
 
 
 def _best_of(inputs: list[str]) -> Column:
@@ -64,10 +44,8 @@ def _best_of(inputs: list[str]) -> Column:
 
 
 def _cell(name: str) -> Column:
-    """An input with what replaces it if it is missing, and what it is divided by."""
+    """An input with what replaces it if it is missing."""
+    stand_in = F.lit(_UNKNOWN)
     if name in LEVEL_INPUTS or name in SPREAD_INPUTS:
-        stand_in, scale = F.col("_level" if name in LEVEL_INPUTS else "_spread"), F.col("_scale")
-    else:
-        stand_in, scale = F.lit(_UNKNOWN), F.lit(1.0)
-    value = F.col(name).cast("double")
-    return F.struct(value.alias("value"), stand_in.alias("stand_in"), scale.alias("scale"))
+        stand_in = F.col("_level" if name in LEVEL_INPUTS else "_spread")
+    return F.struct(F.col(name).cast("double").alias("value"), stand_in.alias("stand_in"))

@@ -86,9 +86,11 @@ def time_split(train_cutoff: date = TRAIN_CUTOFF, test_cutoff: date = TEST_CUTOF
     return F.when(before(train_cutoff), train).when(before(test_cutoff), valid).otherwise(test)
 
 
-def split_summary(monthly: DataFrame) -> DataFrame:
+def split_summary(
+    monthly: DataFrame, train_cutoff: date = TRAIN_CUTOFF, test_cutoff: date = TEST_CUTOFF
+) -> DataFrame:
     """The month range and size of each split."""
-    return monthly.groupBy(time_split().alias("split")).agg(
+    return monthly.groupBy(time_split(train_cutoff, test_cutoff).alias("split")).agg(
         F.min("month_start").alias("first_month"),
         F.max("month_start").alias("last_month"),
         F.count("*").alias("row_count"),

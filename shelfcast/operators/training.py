@@ -1,26 +1,16 @@
-"""Which rows the demand model learns from, and ways to train more than one model on them."""
+"""Which rows the demand model learns from, and intervals around its forecasts."""
 
-from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import OUTSIZED_CATEGORY, TEST_CUTOFF, TRAIN_CUTOFF
 from shelfcast.functions.dates import before
-from shelfcast.operators.boosting import (
-    DEFAULT_SETTINGS,
-    DemandModel,
-    TrainingSet,
-    TreeSettings,
-    room_for_fits,
-)
+from shelfcast.operators.boosting import DEFAULT_SETTINGS, DemandModel, TrainingSet, TreeSettings
 from shelfcast.operators.classification import with_demand_type
 from shelfcast.operators.cleaning import without_category
 from shelfcast.operators.features import feature_table, log_target, modelled, training_rows
-from shelfcast.runtime import concurrently
 
 
 def production_rows(monthly: DataFrame, excluded: str | None = OUTSIZED_CATEGORY) -> DataFrame:
@@ -34,48 +24,10 @@ def study_rows(features: DataFrame, excluded: str | None = OUTSIZED_CATEGORY) ->
 
 
 def train(
-    rows: DataFrame,
-    cutoff: date | None = TEST_CUTOFF,
-    settings: TreeSettings = DEFAULT_SETTINGS,
-    fits_at_once: int = 1,
+    rows: DataFrame, cutoff: date | None = TEST_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DemandModel:
     """One model on the rows before the cutoff that have a short history."""
-    return TrainingSet(training_rows(rows, cutoff)).fit(settings, fits_at_once)
-
-
-def train_per_warehouse(
-    rows: DataFrame, cutoff: date = TEST_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
-) -> dict[str, DemandModel]:
-    """A model for each warehouse that has training rows.
-
-    Only the warehouse codes are collected. Each fit is distributed, so a warehouse may be any size.
-    """
-    warehouses = training_rows(rows, cutoff).select("warehouse").distinct().collect()
-    codes = sorted(row.warehouse for row in warehouses)
-    fits = [
-        partial(train, rows.where(F.col("warehouse") == code), cutoff, settings, len(codes))
-        for code in codes
-    ]
-    return dict(zip(codes, concurrently(rows.sparkSession, fits)))
-
-
-def train_per_month(
-    rows: DataFrame, months: Sequence[date], settings: TreeSettings = DEFAULT_SETTINGS
-) -> dict[date, DemandModel]:
-    """For each month, a model that knows all earlier months and no others."""
-    at_once = room_for_fits(rows.sparkSession, rows.count(), len(months))
-    fits = [partial(train, rows, month, settings, at_once) for month in months]
-    return dict(zip(months, concurrently(rows.sparkSession, fits, at_once)))
-
-
-def forecast_by(rows: DataFrame, column: str, models: Mapping[Any, DemandModel]) -> DataFrame:
-    """Add ``train_rows`` and ``forecast`` from the model kept for the row's ``column`` value."""
-    value = F.col(column).cast("string")
-    shares = [(value == str(key), model) for key, model in models.items()]
-    shares.append((~value.isin([str(key) for key in models]), DemandModel(None, 0)))
-    return reduce(
-        DataFrame.union, (counted_forecast(model, rows.where(mine)) for mine, model in shares)
-    )
+    return TrainingSet(training_rows(rows, cutoff)).fit(settings)
 
 
 def counted_forecast(model: DemandModel, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.config import TEST_CUTOFF, TRAIN_CUTOFF
+from shelfcast.config import DEFAULT_DESIGN, TEST_CUTOFF, TRAIN_CUTOFF, StudyDesign
 from shelfcast.functions.dates import before
 from shelfcast.operators import evaluation, features
 from shelfcast.operators.classification import with_demand_type
@@ -27,21 +27,28 @@ def feature_table(
     return publish(table, output_folder(spark, out_dir) / "feature_table")
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Report the month range and size of the training, validation and test splits."""
-    return features.split_summary(stages.monthly(spark, data_dir))
+    monthly = stages.monthly(spark, data_dir)
+    return features.split_summary(monthly, design.train_cutoff, design.test_cutoff)
 
 
-def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_matrix(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Select the rows, inputs and log target on which candidate models train."""
-    rows = features.training_rows(stages.studied(spark, data_dir), TRAIN_CUTOFF)
+    rows = features.training_rows(stages.studied(spark, data_dir, design), design.train_cutoff)
     return rows.select(*MONTHLY_KEY, *MODEL_INPUTS, features.log_target().alias("target"))
 
 
-def feature_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_null_audit(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Count the missing values per input in the rows that models train on and are judged on."""
-    rows = stages.studied(spark, data_dir)
-    return features.null_audit(rows.where(features.has_short_history() | ~before(TRAIN_CUTOFF)))
+    is_used = features.has_short_history() | ~before(design.train_cutoff)
+    return features.null_audit(stages.studied(spark, data_dir, design).where(is_used))
 
 
 def next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +57,32 @@ def next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.features_for_month(with_demand_type(monthly), features.coming_month(monthly))
 
 
-def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_forecasts(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Make the two naive forecasts that every method must beat, for validation and test months."""
-    rows = stages.features(spark, data_dir).where(~before(TRAIN_CUTOFF))
+    rows = stages.features(spark, data_dir).where(~before(design.train_cutoff))
     return evaluation.baseline_forecasts(rows)
 
 
-def baseline_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_fold_metrics(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Measure both naive forecasts in each validation fold, per demand class and pooled."""
-    return evaluation.baseline_fold_metrics(stages.features(spark, data_dir))
+    return evaluation.baseline_fold_metrics(stages.features(spark, data_dir), design.folds)
 
 
-def baseline_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_cv_summary(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Set the error targets: mean and spread of each naive forecast's error across the folds."""
-    folds = baseline_fold_metrics(spark, data_dir)
+    folds = baseline_fold_metrics(spark, data_dir, design=design)
     return evaluation.across_folds(folds, ["baseline", "segment"]).drop("row_count")
 
 
-def baseline_look_backs(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_look_backs(
+    spark: SparkSession, data_dir: str, *, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Check if another lag or rolling mean is a better naive forecast, on the validation months."""
-    rows = stages.features(spark, data_dir).where(~before(TRAIN_CUTOFF) & before(TEST_CUTOFF))
-    return evaluation.look_back_ranking(rows)
+    validates = ~before(design.train_cutoff) & before(design.test_cutoff)
+    return evaluation.look_back_ranking(stages.features(spark, data_dir).where(validates))

@@ -1,11 +1,12 @@
 """Fitting and validating Croston forecasts for intermittent series."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import TEST_CUTOFF
+from shelfcast.config import FOLD_MONTHS, TEST_CUTOFF, TRAIN_CUTOFF
 from shelfcast.operators import croston
 from shelfcast.operators.classification import with_demand_type
 from shelfcast.operators.features import feature_table
@@ -23,39 +24,62 @@ def croston_forecasts(
 
 
 def croston_fixed_smoothing(
-    spark: SparkSession, data_dir: str, *, alpha: float = 0.1, beta: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    alpha: float = 0.1,
+    beta: float = 0.1,
+    cutoff: date = TEST_CUTOFF,
 ) -> DataFrame:
     """Forecast with given constants, once ignoring and once respecting the gaps between orders."""
-    return croston.fixed_smoothing(_calendar_histories(spark, data_dir), alpha, beta)
+    return croston.fixed_smoothing(_calendar_histories(spark, data_dir, cutoff), alpha, beta)
 
 
-def croston_calendar_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def croston_calendar_fit(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TEST_CUTOFF
+) -> DataFrame:
     """Fit with the true gaps between orders, which gives a demand rate per calendar month."""
-    return croston.fit(_calendar_histories(spark, data_dir))
+    return croston.fit(_calendar_histories(spark, data_dir, cutoff))
 
 
-def croston_refined_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def croston_refined_fit(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TEST_CUTOFF
+) -> DataFrame:
     """Improve each series' constants beyond the grid, until its training error stops falling."""
-    return croston.fit_refined(croston.observed_histories(stages.classified(spark, data_dir)))
+    histories = croston.observed_histories(stages.classified(spark, data_dir), cutoff)
+    return croston.fit_refined(histories)
 
 
-def croston_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def croston_cv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = TRAIN_CUTOFF,
+    folds: Sequence[date] = FOLD_MONTHS,
+) -> DataFrame:
     """Validate the Croston forecasts on the monthly folds; each series and fold weighs the same."""
-    return croston.case_summary(croston.fold_cases(stages.classified(spark, data_dir)))
+    cases = croston.fold_cases(stages.classified(spark, data_dir), cutoff, folds)
+    return croston.case_summary(cases)
 
 
-def croston_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def croston_holdout(spark: SparkSession, data_dir: str, *, cutoff: date = TEST_CUTOFF) -> DataFrame:
     """Measure the Croston forecasts on the held-out months; each series weighs the same."""
-    return croston.case_summary(croston.holdout_cases(stages.classified(spark, data_dir)))
+    return croston.case_summary(croston.holdout_cases(stages.classified(spark, data_dir), cutoff))
 
 
-def croston_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def croston_vs_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_cutoff: date = TRAIN_CUTOFF,
+    test_cutoff: date = TEST_CUTOFF,
+) -> DataFrame:
     """Decide whether Croston beats the rolling mean, judged on identical rows."""
     rows = croston.intermittent(stages.classified(spark, data_dir))
-    return croston.versus_baseline(feature_table(rows))
+    return croston.versus_baseline(feature_table(rows, train_cutoff, test_cutoff))
 
 
-def _calendar_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def _calendar_histories(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     monthly = stages.monthly(spark, data_dir)
     first_month = monthly.agg(F.min("month_start")).scalar()
-    return croston.calendar_histories(with_demand_type(monthly), first_month)
+    return croston.calendar_histories(with_demand_type(monthly), first_month, cutoff)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.config import DEFAULT_DESIGN, StudyDesign
 from shelfcast.operators.classification import with_demand_type
 from shelfcast.operators.cleaning import clean_lines, monthly_demand
 from shelfcast.operators.features import feature_table, modelled
@@ -44,11 +45,13 @@ def classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_demand_type(monthly(spark, data_dir))
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
+def features(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """Classified monthly demand with split and model inputs."""
-    return feature_table(classified(spark, data_dir))
+    return feature_table(classified(spark, data_dir), design.train_cutoff, design.test_cutoff)
 
 
-def studied(spark: SparkSession, data_dir: str) -> DataFrame:
+def studied(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """The feature rows for model selection. Other classes go before their lags are computed."""
-    return study_rows(feature_table(modelled(classified(spark, data_dir))))
+    rows = modelled(classified(spark, data_dir))
+    table = feature_table(rows, design.train_cutoff, design.test_cutoff)
+    return study_rows(table, design.excluded_category)

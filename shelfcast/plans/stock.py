@@ -27,23 +27,41 @@ def lumpy_policy(
     return publish(policy, output_folder(spark, out_dir) / "lumpy_policy")
 
 
-def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = TRAIN_CUTOFF,
+    z: float = SERVICE_Z,
+    lead_months: float = LEAD_MONTHS,
+) -> DataFrame:
     """Summarise the safety stocks and reorder points that are recommended."""
-    return inventory.policy_summary(_policy(spark, data_dir))
+    policy = inventory.stock_policy(stages.classified(spark, data_dir), cutoff, z, lead_months)
+    return inventory.policy_summary(policy)
 
 
-def policy_service_level(spark: SparkSession, data_dir: str, *, z: float = SERVICE_Z) -> DataFrame:
+def policy_service_level(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF, z: float = SERVICE_Z
+) -> DataFrame:
     """Check how often each reorder point would have covered the demand that followed."""
-    return inventory.service_level(stages.classified(spark, data_dir), z=z)
+    return inventory.service_level(stages.classified(spark, data_dir), cutoff, z)
 
 
-def policy_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_sensitivity(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF
+) -> DataFrame:
     """Show how much stock is needed at lower service levels and at longer lead times."""
-    return inventory.sensitivity(_policy(spark, data_dir))
+    return inventory.sensitivity(inventory.stock_policy(stages.classified(spark, data_dir), cutoff))
 
 
 def policy_refresh_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: date = TRAIN_CUTOFF,
+    z: float = SERVICE_Z,
+    lead_months: float = LEAD_MONTHS,
 ) -> DataFrame:
     """Bring the stored stock policy up to date, and report each change against the one served.
 
@@ -55,8 +73,5 @@ def policy_refresh_merge(
     table = SnapshotTable(out / "stock_policy", STOCK_POLICY)
     if not table.exists():
         in_force = table.write(in_force)
-    return inventory.policy_changes(in_force, table.write(_policy(spark, data_dir)))
-
-
-def _policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.stock_policy(stages.classified(spark, data_dir))
+    fresh = inventory.stock_policy(stages.classified(spark, data_dir), cutoff, z, lead_months)
+    return inventory.policy_changes(in_force, table.write(fresh))

@@ -1,9 +1,10 @@
 """What jobs need from the session: shared storage, reliable checkpoints and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,3 +53,10 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: i
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def waves(items: Iterable[T], size: int) -> Iterator[list[T]]:
+    """The items in consecutive lists of at most ``size``, each fetched only when it is needed."""
+    remaining = iter(items)
+    while wave := list(islice(remaining, size)):
+        yield wave

@@ -12,7 +12,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from shelfcast.config import DEMAND_TYPES, LAGS, ROLLING_WINDOWS, WAREHOUSES
+from shelfcast.config import DEMAND_TYPES, LAGS, MAIN_BASELINE, ROLLING_WINDOWS, WAREHOUSES
 
 SERIES = ["product_code", "warehouse"]
 CODES = [*SERIES, "product_category"]
@@ -70,6 +70,13 @@ SERIES_FEATURES = StructType(
 STOCK_POLICY = StructType(
     _SERIES + _of(DoubleType(), "mean_demand", "sigma", "safety_stock", "reorder_point")
 )
+COUNTED_FORECASTS = StructType(
+    _CODES
+    + _of(DateType(), "month_start")
+    + _DEMAND_TYPE
+    + _of(LongType(), "demand", "train_rows")
+    + _of(DoubleType(), MAIN_BASELINE, "forecast")
+)
 DEMAND_PLAN = StructType(
     _SERIES + _of(DateType(), "plan_month") + _of(StringType(), "method") + _ANSWER
 )

@@ -63,7 +63,8 @@ def quick_model(spark, small_dir):
 @pytest.fixture
 def serving_out(out, quick_model):
     """An output folder that has a model in service."""
-    ModelRegistry(out).save(quick_model)
+    registry = ModelRegistry(out)
+    registry.adopt_if_first(registry.save(quick_model))
     return out
 
 

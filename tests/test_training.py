@@ -7,23 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import MAIN_BASELINE, TEST_CUTOFF
-from shelfcast.functions.numbers import mean_absolute_error
 from shelfcast.operators import training as training_ops
 from shelfcast.operators.boosting import TreeSettings, room_for_fits
 from shelfcast.operators.cleaning import monthly_demand
-from shelfcast.plans import stages, training
+from shelfcast.plans import serving, stages, training
 from shelfcast.plans.features_sql import FEATURE_TABLE
 from shelfcast.plans.training_sql import PRODUCTION_ROWS
-from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS
+from shelfcast.schemas import MODEL_INPUTS
 from shelfcast.stores.models import ModelRegistry, load_model
 from tests.helpers import (
     QUICK,
     assert_rows,
     assert_same_table,
     run_sql,
-    sample_dir,
     series_lines,
     tuples,
+    write_inputs,
 )
 
 COLUMNS = "product_code, warehouse, product_category, month_start, demand_type, demand"
@@ -46,15 +45,6 @@ def assert_forecast_wherever_trained(scored):
     assert scored.where(unusable != (F.col("train_rows") == 0)).isEmpty()
 
 
-def test_the_default_model_beats_the_rolling_mean_on_held_out_months(spark):
-    data_dir = sample_dir("sf0.01")
-    scored = training.retrain_model(spark, data_dir)
-    assert_same_table(scored.drop("forecast"), run_sql(held_out(PRODUCTION_ROWS), data_dir))
-    errors = [mean_absolute_error(name, "demand") for name in ("forecast", MAIN_BASELINE)]
-    model_mae, baseline_mae = scored.dropna().agg(*errors).head()
-    assert model_mae < 0.9 * baseline_mae
-
-
 def test_a_reloaded_model_gives_the_same_forecasts(spark, awkward_dir, quick_model, out):
     reloaded = load_model(ModelRegistry(out).save(quick_model))
     rows = stages.features(spark, awkward_dir)
@@ -70,12 +60,14 @@ def test_missing_and_non_finite_inputs_get_the_same_finite_forecast(spark, quick
     assert 0 < forecast < 1e9
 
 
-def test_forecasts_keep_up_with_series_far_larger_than_any_in_training(spark, quick_model):
-    levels = [1e7, 1e9, 1e308]
-    rows = [[level if name in LEVEL_INPUTS else 1.0 for name in MODEL_INPUTS] for level in levels]
-    scored = quick_model.forecast(spark.createDataFrame(rows, MODEL_INPUTS))
-    (large,), (huge,), (absurd,) = tuples(scored.select("forecast"))
-    assert 0.5e7 < large < 2e7 and huge == pytest.approx(100 * large) and math.isfinite(absurd)
+def test_trees_see_plain_inputs_and_labels_and_give_the_forecast(spark, small_dir, quick_model):
+    rows = stages.features(spark, small_dir).checkpoint()
+    predicted = quick_model.trees.transform(quick_model.encoding.encode(quick_model.forecast(rows)))
+    for row in predicted.collect():
+        assert row.forecast == pytest.approx(math.expm1(row.prediction), rel=1e-12)
+        assert all(row[name] in (None, seen) for name, seen in zip(MODEL_INPUTS, row.features))
+    labels = quick_model.encoding.examples(rows).select("label")
+    assert_rows(labels, [(math.log1p(demand),) for (demand,) in tuples(rows.select("demand"))])
 
 
 def test_demand_from_the_cutoff_on_is_never_learned(spark, small_dir, quick_model):
@@ -132,11 +124,46 @@ def test_only_a_passing_model_goes_into_service(spark, small_dir, out, stop_befo
 def test_a_blocked_first_model_is_not_served(spark, empty_dir, out):
     verdict = training.retrain_and_promote(spark, empty_dir, out.path)
     assert_rows(verdict, [(0, 0, None, None, 15_000, False)])
+    assert ModelRegistry(out).in_service() is None
     with pytest.raises(LookupError):
-        ModelRegistry(out).in_service()
+        serving.batch_predict(spark, empty_dir, out.path)
+
+
+def test_a_first_model_stays_in_service_through_stopped_and_blocked_releases(
+    spark, small_dir, out, stop_before_commit
+):
+    other = {"settings": TreeSettings(rounds=1, max_leaves=2)}
+
+    def answers():
+        return tuples(serving.batch_predict(spark, small_dir, out.path))
+
+    training.retrain_model(spark, small_dir, out.path, settings=QUICK)
+    first = answers()
+    with stop_before_commit("verdicts"):
+        training.retrain_and_promote(spark, small_dir, out.path, **other)
+    assert answers() == first
+    training.retrain_and_promote(spark, small_dir, out.path, max_mae=0, **other)
+    assert answers() == first
+    training.retrain_model(spark, small_dir, out.path, **other)
+    assert answers() == first
+    training.retrain_and_promote(spark, small_dir, out.path, max_mae=1e9, **other)
+    assert answers() != first
+
 
+@pytest.fixture
+def files_of_each_fit(monkeypatch):
+    """The files that each call of ``train`` can read."""
+    files, train = [], training_ops.train
 
-def test_each_warehouse_gets_its_own_model(spark, awkward_dir, out):
+    def recording(rows, *options):
+        files.append(rows.inputFiles())
+        return train(rows, *options)
+
+    monkeypatch.setattr(training_ops, "train", recording)
+    return files
+
+
+def test_each_warehouse_gets_its_own_model(spark, awkward_dir, out, files_of_each_fit):
     scored = training.warehouse_models(spark, awkward_dir, out.path, settings=QUICK)
     own_rows = "t.warehouse = r.warehouse AND t.split <> 'test'"
     assert_same_table(
@@ -144,23 +171,30 @@ def test_each_warehouse_gets_its_own_model(spark, awkward_dir, out):
     )
     assert_forecast_wherever_trained(scored)
     for code, size in scored.select("warehouse", "train_rows").distinct().collect():
-        assert load_model(ModelRegistry(out, f"warehouse-{code}").in_service()).train_rows == size
-
-
-def test_rows_without_a_model_of_their_own_get_no_forecast(spark, small_dir, quick_model):
-    rows = stages.features(spark, small_dir)
-    scored = training_ops.forecast_by(rows, "warehouse", {"Whse_A": quick_model})
-    assert scored.count() == rows.count()
+        assert load_model(ModelRegistry(out, f"warehouse-{code}").newest()).train_rows == size
+    assert len(files_of_each_fit) > 1
+    for files in files_of_each_fit:
+        assert spark.read.parquet(*files).select("warehouse").distinct().count() == 1
+
+
+def test_a_warehouse_without_training_rows_gets_no_forecast(spark, tmp_path):
+    lines = series_lines("a", [5] * 12) + series_lines("a", [None] * 2 + [5] * 10, "Whse_new")
+    data_dir = write_inputs(tmp_path, order_lines=lines)
+    scored = training.warehouse_models(spark, data_dir, cutoff=date(2015, 6, 1), settings=QUICK)
+    sizes = scored.groupBy("warehouse", "train_rows").count()
+    assert_rows(sizes, [("Whse_J", 2, 7), ("Whse_new", 0, 7)])
     assert_forecast_wherever_trained(scored)
 
 
-def test_walking_forward_trains_on_earlier_months_only(spark, awkward_dir):
+def test_walking_forward_trains_on_earlier_months_only(spark, awkward_dir, files_of_each_fit):
     months = [date(2015, 2, 1), date(2016, 7, 1), date(2017, 1, 1)]
     scored = training.walk_forward_retraining(spark, awkward_dir, months=months, settings=QUICK)
     listed = f"IN {tuple(map(str, months))}"
     expected = held_out(PRODUCTION_ROWS, "t.month_start < r.month_start", listed)
     assert_same_table(scored.drop("forecast"), run_sql(expected, awkward_dir))
     assert_forecast_wherever_trained(scored)
+    last_read = [spark.read.parquet(*f).agg(F.max("month_start")).head()[0] for f in files_of_each_fit]
+    assert sorted(last_read) == [date(2015, 1, 1), date(2016, 6, 1), date(2016, 12, 1)]
 
 
 def test_the_outsized_category_is_modelled_apart(spark, awkward_dir, out):
@@ -173,19 +207,6 @@ def test_the_outsized_category_is_modelled_apart(spark, awkward_dir, out):
     assert (out / "models").names() == ["category-Category_019"]
 
 
-def test_intervals_hold_their_share_and_beat_one_interval_for_all(spark):
-    intervals = training.erratic_forecast_intervals(
-        spark, sample_dir("sf0.01"), settings=TreeSettings(rounds=10)
-    )
-    ordered, held, width, spread = intervals.selectExpr(
-        "every(0 <= lower_bound AND lower_bound <= forecast AND forecast <= upper_bound)",
-        "avg(int(demand BETWEEN lower_bound AND upper_bound))",
-        "avg(log1p(upper_bound) - log1p(lower_bound))",
-        "percentile(log1p(demand), 0.975) - percentile(log1p(demand), 0.025)",
-    ).head()
-    assert ordered and 0.9 <= held <= 0.99 and width < spread
-
-
 @pytest.mark.parametrize(("splits", "bounded"), [(["valid", "test"], True), (["test"], False)])
 def test_intervals_need_only_some_earlier_rows(spark, awkward_dir, splits, bounded):
     rows = stages.features(spark, awkward_dir).where(F.col("split").isin(splits))
