@@ -11,6 +11,13 @@ from pyspark.sql.types import TimestampType
 _QUANTITY = r"\A *[+-]?[0-9]{1,18} *\z"
 _ORDER_DATE = r"\A(?!0000)[0-9]{4}(/[0-9]{1,2}/[0-9]{1,2}|-[0-9]{2}-[0-9]{2})\z"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_ZONED_TIME = _ISO_TIME.replace(r"\z", r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
+_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(\.0*)? *\z"
+_NUMBER = r"(?i)\A *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *\z"
+
+# A field is bare or quoted. Possessive quantifiers keep matching linear on very long ones.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 def is_quantity(text: Column) -> Column:
@@ -36,3 +43,42 @@ def parse_order_date(text: Column) -> Column:
 def parse_utc_time(text: Column) -> Column:
     """The instant written as ISO time without a zone, taken as UTC, else null."""
     return F.when(text.rlike(_ISO_TIME), F.concat(text, F.lit("Z")).try_cast(TimestampType()))
+
+
+def parse_exported_time(text: Column) -> Column:
+    """An ISO time with a space or a T in the middle, in UTC unless it has an offset, else null."""
+    iso = F.translate(text, " ", "T")
+    zoned = F.when(iso.rlike(_ZONED_TIME), iso.try_cast(TimestampType()))
+    return F.coalesce(parse_utc_time(iso), zoned)
+
+
+def parse_exported_date(text: Column) -> Column:
+    """An order date, or the day of a real time like ``2017-02-09 00:00:00``, else null."""
+    is_time = parse_utc_time(F.translate(text, " ", "T")).isNotNull()
+    return F.coalesce(parse_order_date(text), F.when(is_time, text.substr(1, 10).try_cast("date")))
+
+
+def parse_whole_number(text: Column) -> Column:
+    """The whole number written ``12`` or, as other tools do in columns with gaps, ``12.0``."""
+    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("long")
+
+
+def parse_number(text: Column) -> Column:
+    """The number in decimal or scientific notation, NaN or infinity, else null."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def csv_fields(text: Column) -> Column:
+    """The fields of a CSV record, with their quotes, or null if its quoting is broken.
+
+    ``from_csv`` is too forgiving to validate with: it pads short records, mends stray quotes and
+    drops some characters from quoted fields.
+    """
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_CSV_RECORD), quoted)
+
+
+def unquoted(field: Column) -> Column:
+    """The text that a well-formed CSV field stands for."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -1,54 +1,112 @@
-"""Bringing CSV tables in as input tables, and handing the release in service out as CSV."""
+"""Bringing CSV in as typed tables, and handing the release in service out as CSV."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.csv_records import first_lines, judge_records
+from shelfcast.operators.order_files import ACCEPTED, SKIPPED, is_rejected, with_rejected_text
 from shelfcast.operators.planning import release_contents
-from shelfcast.runtime import concurrently
-from shelfcast.schemas import INPUT_TABLES, SERVING_TABLES
-from shelfcast.sources.csv_files import read_csv_table, write_csv_table
+from shelfcast.runtime import checkpoint, concurrently
+from shelfcast.schemas import INPUT_TABLES, ORDER_LINES
+from shelfcast.sources.csv_files import read_headers, read_lines, write_csv_table
 from shelfcast.sources.folders import Commits, Folder, output_folder
 from shelfcast.sources.inputs import read_input
+from shelfcast.sources.tables import publish, read_published
+from shelfcast.stores.orders import OrderStore
 from shelfcast.stores.releases import Releases
 
 
+def imported_history(out: Folder) -> OrderStore:
+    """The orders that were imported from another system's history, and their quarantine."""
+    return OrderStore(out, "imported_history")
+
+
+def import_order_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load an order history that another system has exported as CSV, and return its orders.
+
+    The export is the folder ``order_history`` if there is one, and otherwise the table
+    ``order_history_csv``, which holds it line by line. Each file is read by its own header, and a
+    large one is split among tasks. Records that cannot be read exactly go to a quarantine with their
+    reason, and the table ``history_audit`` accounts for every line. No file is loaded twice.
+    """
+    out, files = output_folder(spark, out_dir), Folder(spark, data_dir) / "order_history"
+    if files.exists():
+        lines, headers = read_lines(spark, files.path), read_headers(spark, files.path)
+    else:
+        lines = read_input(spark, data_dir, "order_history_csv")
+        lines = lines.withColumnRenamed("line_id", "line_no")
+        headers = first_lines(lines)
+    store = imported_history(out)
+    store.load(lines, partial(judge_records, headers=headers, schema=ORDER_LINES))
+    publish(store.audit(), out / "history_audit")
+    return store.orders()
+
+
 def import_csv_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, multi_line: bool = False
 ) -> DataFrame:
     """Convert each ``<input table>.csv`` to Parquet, making ``out_dir`` a data folder for all jobs.
 
-    Tables that ``out_dir`` has already are left alone. Returns the size of each table. Set
-    ``multi_line`` if quoted fields can hold line breaks; a file is then not split among tasks.
+    Returns how many lines of each table were accepted, rejected and skipped. The table
+    ``judged_records/<name>`` has every line's verdict, and the text of the rejected ones. Tables
+    that were imported before are left alone. Set ``multi_line`` if quoted fields can hold line
+    breaks; a file is then read whole by one task. Order lines are always read line by line.
     """
     source, out = Folder(spark, data_dir), output_folder(spark, out_dir)
-    names = [name for name in INPUT_TABLES if f"{name}.csv" in source.names()]
+    typed = [name for name, schema in INPUT_TABLES.items() if "line_text" not in schema.names]
+    names = [name for name in typed if f"{name}.csv" in source.names()]
     if not names:
         raise FileNotFoundError(f"{data_dir} has no CSV file named for an input table.")
 
     def convert(name: str) -> DataFrame:
+        record = out / "judged_records" / name
         if f"{name}.parquet" not in out.names():
-            rows = read_csv_table(spark, (source / f"{name}.csv").path, name, multi_line)
+            judged = _judged(source, name, multi_line and name != "order_lines")
             with out.staged(f"{name}.parquet") as table:
-                rows.write.parquet(table.path)
-        size = F.count("*").alias("row_count")
-        return read_input(spark, out.path, name).agg(F.lit(name).alias("table_name"), size)
+                _accepted(publish(with_rejected_text(judged), record), name).write.parquet(table.path)
+        return read_published(spark, record.path).agg(
+            F.lit(name).alias("table_name"),
+            F.count_if(F.col("verdict") == ACCEPTED).alias(ACCEPTED),
+            F.count_if(is_rejected()).alias("rejected"),
+            F.count_if(F.col("verdict") == SKIPPED).alias(SKIPPED),
+        )
 
     return reduce(DataFrame.union, concurrently(spark, [partial(convert, name) for name in names]))
 
 
 def export_serving_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the release in service as CSV, and list its rows as they read back from those files."""
+    """Write the release in service as CSV, and list its rows as they read back from those files.
+
+    The planners' ``manual_forecasts`` go along, if the data folder has them. Every value survives:
+    null, empty text and the text NA stay apart, and numbers keep their full precision.
+    """
     out = output_folder(spark, out_dir)
     tables, exports = Releases(out).current(data_dir).tables(), Commits(out / "serving_csv")
+    if "manual_forecasts.parquet" in Folder(spark, data_dir).names():
+        tables["manual_forecasts"] = read_input(spark, data_dir, "manual_forecasts")
 
-    def write(folder: Folder, name: str) -> None:
+    def write_and_check(folder: Folder, name: str) -> DataFrame:
         write_csv_table(tables[name], (folder / f"{name}.csv").path, name)
+        judged = checkpoint(_judged(folder, name, multi_line=True))
+        if unreadable := judged.where(is_rejected()).head():
+            raise ValueError(f"A row of {name} does not read back: {unreadable.line_text!r}")
+        return _accepted(judged, name)
 
     with exports.begin("export") as export:
-        concurrently(spark, [partial(write, export.folder, name) for name in SERVING_TABLES])
-    paths = {name: (exports.root / export.name / f"{name}.csv").path for name in tables}
-    return release_contents(
-        {name: read_csv_table(spark, path, name, multi_line=True) for name, path in paths.items()}
-    )
+        steps = [partial(write_and_check, export.folder, name) for name in tables]
+        read_back = dict(zip(tables, concurrently(spark, steps)))
+    return release_contents(read_back)
+
+
+def _judged(folder: Folder, name: str, multi_line: bool) -> DataFrame:
+    spark, path = folder.spark, (folder / f"{name}.csv").path
+    lines = read_lines(spark, path, multi_line)
+    return judge_records(lines, read_headers(spark, path), INPUT_TABLES[name])
+
+
+def _accepted(judged: DataFrame, name: str) -> DataFrame:
+    return judged.where(F.col("verdict") == ACCEPTED).select(INPUT_TABLES[name].names)

@@ -3,8 +3,8 @@
 IS_QUANTITY = "coalesce(regexp_full_match(order_demand, ' *[+-]?[0-9]{1,18} *'), false)"
 IS_CANCELLED = "coalesce(contains(order_demand, '('), false)"
 
-_FIELD = '("(?:[^"]|"")*"|[^",]*)'
-_RECORD = ",".join([_FIELD] * 5)
+CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+_RECORD = ",".join([CSV_FIELD] * 5)
 
 
 def _cleaned(source: str) -> str:

@@ -60,6 +60,9 @@ ORDER_LINES = StructType(_CODES + _of(DateType(), "order_date") + _of(StringType
 ORDER_CSV_LINES = StructType(
     _of(StringType(), "file_name") + _of(LongType(), "line_no") + _of(StringType(), "line_text")
 )
+ORDER_HISTORY_CSV = StructType(
+    _of(LongType(), "line_id") + _of(StringType(), "file_name", "line_text")
+)
 MONTHLY_DEMAND = StructType(_CODES + _MONTH_DEMAND)
 SERIES_FEATURES = StructType(
     _SERIES
@@ -125,4 +128,28 @@ INPUT_TABLES = {
     "intermittent_actuals": INTERMITTENT_ACTUALS,
     "forecast_requests": FORECAST_REQUESTS,
     "prediction_log": EXPORTED_LOG,
+    "order_history_csv": ORDER_HISTORY_CSV,
+    "manual_forecasts": SERVED_CROSTON,
+}
+
+# The CSV heading of each column that is not headed by its own name.
+_CSV_HEADINGS = {
+    "product_code": "Product_Code",
+    "warehouse": "Warehouse",
+    "product_category": "Product_Category",
+    "order_date": "Date",
+    "month_start": "Date",
+    "order_demand": "Order_Demand",
+    "demand": "Order_Demand",
+    "safety_stock": "SS",
+    "reorder_point": "ROP",
+    "cal_month": "month",
+    "cal_quarter": "quarter",
+    "cal_year": "year",
+    **{f"warehouse_{code.lower()}": f"Warehouse_{code}" for code in WAREHOUSES},
 }
+
+
+def csv_heading(column: str) -> str:
+    """What a column is called in CSV files."""
+    return _CSV_HEADINGS.get(column, column)

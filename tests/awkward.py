@@ -43,6 +43,19 @@ ODD_LINES = [
     *("a,b,c,2017/2/29,5", "a,b,c,2017-2-9,5", "a,b,c, 2017/2/9,5", "a,b,c,pending,tbd"),
     *('a,b,c,2017-02-09,"1,500"', "a,b,c,2017-02-09,NA", '"' + 'x""' * 4000 + '",b,c,2017/2/9,1'),
 ]
+ODD_CODES = [
+    *(None, "", "NA", "na", "null", " padded ", "#first", "a,b", '"', '""', 'say "a"', "back\\"),
+    *('\\"', "two\nlines", "two\r\nlines", "end\r", "caf\u00e9"),
+]
+ODD_HISTORY = {
+    "plain.csv": [HEADER, *ODD_LINES],
+    "noted.csv": [
+        '"Note","Date","Order_Demand","Warehouse","Product_Category","Product_Code"',
+        *('"a, ""b""","2016-02-03","7","w","c","p"', '"","","(7)","NA","c","p\\"', "p,w,c,2016/2/3,7"),
+    ],
+    "marked.csv": ["\ufeff" + HEADER, HEADER, *(f"p,w,c,{time},7" for time in ODD_TIMES)],
+    "narrow.csv": ["Product_Code,Product_Category,Date,Order_Demand", "p,c,2016/2/3,7"],
+}
 
 
 def awkward_tables() -> dict[str, list]:
@@ -71,6 +84,7 @@ def awkward_tables() -> dict[str, list]:
     policy = dict.fromkeys(("mean_demand", "sigma", "safety_stock", "reorder_point"), number)
     start = datetime(2016, 12, 31, 20, tzinfo=timezone.utc)
     requests = [(n, start + timedelta(minutes=7 * n), *chance.choice(asked)) for n in range(-5, 90)]
+    history = [(name, text) for name, texts in ODD_HISTORY.items() for text in texts]
     return {
         "order_lines": order_lines,
         "order_csv_lines": _delivered_lines(chance, order_lines),
@@ -80,6 +94,11 @@ def awkward_tables() -> dict[str, list]:
         "intermittent_actuals": served(40, asked, **actual),
         "forecast_requests": requests + chance.choices(requests, k=30),
         "prediction_log": _log(chance, asked, number),
+        "order_history_csv": [(n, *line) for n, line in enumerate(history)][::-1],
+        "manual_forecasts": [
+            (n, code, ODD_CODES[-n], [number(), 5e-324, 1.7e308][n % 3])
+            for n, code in enumerate(ODD_CODES)
+        ],
     }
 
 

@@ -7,9 +7,10 @@ import pytest
 from shelfcast import cli
 from shelfcast.operators.boosting import TreeSettings
 from shelfcast.plans import exchange, orders, serving, study
-from shelfcast.schemas import INPUT_TABLES, SERVING_TABLES
-from shelfcast.sources.csv_files import read_csv_table, write_csv_table
+from shelfcast.schemas import SERVING_TABLES
+from shelfcast.sources.csv_files import write_csv_table
 from shelfcast.sources.inputs import read_input
+from shelfcast.sources.tables import read_published
 from tests.helpers import assert_rows, assert_same_table, series_lines, write_inputs
 
 
@@ -24,12 +25,12 @@ def test_imported_files_serve_as_a_data_folder(spark, tmp_path, out):
     )
     (tmp_path / "served_policy.csv").write_text(
         "ROP,note,Warehouse,Product_Code,mean_demand,sigma,SS\n"
-        '3.5,first,w,"p, ""large""",1,,tbd\n'
+        '3.5,first,w,"p, ""large""",1,,NA\n'
         '9.0,second,w,"p, ""large""",9,9,9\n'
     )
     for _ in range(2):
         sizes = exchange.import_csv_tables(spark, str(tmp_path), out.path)
-        assert_rows(sizes, [("order_lines", 5), ("served_policy", 2)])
+        assert_rows(sizes, [("order_lines", 5, 0, 1), ("served_policy", 2, 0, 1)])
     assert_rows(orders.monthly_demand(spark, out.path), [("p", "w", "c", date(2012, 7, 1), 105)])
     assert_rows(
         read_input(spark, out.path, "served_policy").orderBy("row_no").limit(1).drop("row_no"),
@@ -37,13 +38,70 @@ def test_imported_files_serve_as_a_data_folder(spark, tmp_path, out):
     )
 
 
-@pytest.mark.parametrize("name", SERVING_TABLES)
-def test_a_serving_table_survives_the_round_trip(spark, awkward_dir, out, name):
-    rows = read_input(spark, awkward_dir, name)
-    write_csv_table(rows, out.path, name)
-    returned = read_csv_table(spark, out.path, name)
-    assert returned.schema == INPUT_TABLES[name]
-    assert_same_table(returned, rows)
+def test_bad_records_are_quarantined_and_the_counts_add_up(spark, tmp_path, out):
+    verdicts = {
+        "order_lines": {
+            "Product_Code,Warehouse,Product_Category,Date,Order_Demand": "skipped",
+            "P1,W,C,2016-02-03 00:00:00,7": "accepted",
+            "P2,W,C,2016/2/3,1,500": "fields",
+            "P3,W,C,2016/2/30,5": "date",
+            "P4,W,C,2016-02-03 25:00:00,5": "date",
+            "": "skipped",
+            "P5,W": "fields",
+            '"P6,W,C,2016/2/3,5': "fields",
+            "P7,W,C,2016/2/3,12.5": "quantity",
+        },
+        "intermittent_actuals": {
+            "row_no,Product_Code,Warehouse,Date,Order_Demand,demand_type": "skipped",
+            "1,NA,W,2016-07-01,12.0,": "accepted",
+            "2,P,W,2016-07-01,12.5,x": "number",
+            f"3,P,W,2016-07-01,{2**63},x": "number",
+            "4,P,W,July,12,x": "date",
+            "5,P,W,2016-07-01,12": "fields",
+        },
+        "served_croston": {"Product_Code,forecast": "skipped", "P,1.5": "header"},
+    }
+    for name, lines in verdicts.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    assert_rows(
+        exchange.import_csv_tables(spark, str(tmp_path), out.path),
+        [("order_lines", 1, 6, 2), ("intermittent_actuals", 1, 4, 1), ("served_croston", 0, 1, 1)],
+    )
+    for name, lines in verdicts.items():
+        judged = read_published(spark, f"{out.path}/judged_records/{name}")
+        rejected = [pair for pair in lines.items() if pair[1] not in ("skipped", "accepted")]
+        assert_rows(judged.select("line_text", "verdict").dropna(), rejected)
+    assert_rows(read_input(spark, out.path, "order_lines"), [("P1", "W", "C", date(2016, 2, 3), "7")])
+    actuals = read_input(spark, out.path, "intermittent_actuals")
+    assert_rows(actuals, [(1, "NA", "W", date(2016, 7, 1), 12, None)])
+
+
+def test_history_files_are_split_and_each_read_by_its_own_header(spark, tmp_path, out, configure):
+    folder = tmp_path / "order_history"
+    folder.mkdir()
+    header = "Product_Code,Warehouse,Product_Category,Date,Order_Demand"
+    (folder / "large.csv").write_text(f"\ufeff{header}\r\n" + "p,w,c,2016/2/3,5\r\n" * 3000 + "END")
+    (folder / "other.csv").write_text(",".join(header.split(",")[::-1]) + "\n9,2016-02-04,c,w,q\n")
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    for _ in range(2):
+        history = exchange.import_order_history(spark, str(tmp_path), out.path)
+    assert len(history.inputFiles()) > 5
+    assert_rows(
+        history.groupBy("product_code", "order_date", "order_demand").count(),
+        [("p", date(2016, 2, 3), "5", 3000), ("q", date(2016, 2, 4), "9", 1)],
+    )
+    assert_rows(exchange.imported_history(out).quarantine(), [("large.csv", None, "END", "fields")])
+    audit = read_published(spark, f"{out.path}/history_audit")
+    assert_rows(audit.groupBy("file_name").sum(), [("large.csv", 3002), ("other.csv", 2)])
+
+
+def test_served_and_manual_tables_survive_the_round_trip(spark, awkward_dir, tmp_path, out):
+    names = [*SERVING_TABLES, "manual_forecasts", "forecast_requests"]
+    for name in names:
+        write_csv_table(read_input(spark, awkward_dir, name), f"{tmp_path}/{name}.csv", name)
+    exchange.import_csv_tables(spark, str(tmp_path), out.path, multi_line=True)
+    for name in names:
+        assert_same_table(read_input(spark, out.path, name), read_input(spark, awkward_dir, name))
 
 
 def test_the_command_line_offers_jobs_and_no_helpers():
