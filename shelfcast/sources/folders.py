@@ -31,12 +31,13 @@ _MAX_PLAIN_NAME = 80
 class Folder:
     """A path in the session's Hadoop file systems. ``folder / name`` is a child."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, is_held: bool = False):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.is_held = is_held
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self.is_held)
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -46,6 +47,10 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def held(self) -> Folder:
+        """The folder for a long-lived sole writer, whose tables list their commits only once."""
+        return Folder(self.spark, self.path, is_held=True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -69,6 +74,10 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The Parquet files below this folder, as exactly the declared columns."""
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
@@ -121,11 +130,14 @@ class Commits:
 
     def __init__(self, root: Folder):
         self.root = root
+        self._known: list[Commit] | None = None
 
     def all(self) -> list[Commit]:
         """Every commit, oldest first."""
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self.root.names()))
-        return [Commit(int(match[1]), match[2], self.root / match[0]) for match in matches]
+        if self._known is None or not self.root.is_held:
+            matches = filter(None, map(_COMMIT_NAME.fullmatch, self.root.names()))
+            self._known = [Commit(int(at[1]), at[2], self.root / at[0]) for at in matches]
+        return self._known
 
     def latest(self) -> Commit | None:
         """The newest commit, if there is one."""
@@ -142,6 +154,8 @@ class Commits:
         number, label = latest.number + 1 if latest else 1, folder_name(label)
         with self.root.staged(_commit_name(number, label)) as staging:
             yield Commit(number, label, staging)
+        if self.root.is_held:
+            self._known.append(Commit(number, label, self.root / _commit_name(number, label)))
 
 
 def _commit_name(number: int, label: str) -> str:

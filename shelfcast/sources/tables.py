@@ -1,18 +1,21 @@
 """Parquet tables that are replaced whole, replaced by partition, or appended to, atomically."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from shelfcast.runtime import concurrently
+from shelfcast.runtime import cached, concurrently
 from shelfcast.sources.folders import Commit, Commits, Folder
 
 # For each partition, the names of the commits that hold its rows.
 Layers = dict[int, list[str]]
 
+# How many layers a stream lets a partition have.
+STREAM_LAYERS = 8
+
 _PART = "part"
 _LAYERS = "_layers.json"
 
@@ -24,7 +27,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
-    """The partitions that rows fall into. Those are months or hash buckets, so never many."""
+    """The partitions that rows fall into. Those are periods or hash buckets, so never many."""
     return set(rows.agg(F.collect_set(partition)).head()[0])
 
 
@@ -86,13 +89,17 @@ class PartitionedTable:
     """A table in which a write touches some partitions and leaves the files of the others alone.
 
     ``partition`` is an integer expression over the table's columns. Each commit holds the files
-    that it wrote and a list of the commits that now make up each partition: its layers.
+    that it wrote and a list of the commits that now make up each partition: its layers. Files are
+    sorted by ``sort_by``, so that a filter on those columns can skip most of each.
     """
 
-    def __init__(self, root: Folder, schema: StructType, partition: Column):
+    def __init__(
+        self, root: Folder, schema: StructType, partition: Column, sort_by: Sequence[str] = ()
+    ):
         self.commits = Commits(root)
         self.schema = schema
         self.partition = partition
+        self.sort_by = sort_by
 
     def layers(self) -> Layers:
         """The layers that make up the table now."""
@@ -125,16 +132,73 @@ class PartitionedTable:
 
         By default the partitions that ``rows`` fall into are the ones replaced.
         """
-        layers = self.layers()
+
+        def staying(part: int, layers: list[str], is_written: bool) -> list[str]:
+            return [] if (is_written if replacing is None else part in replacing) else layers
+
+        self._commit(rows, label, staying)
+
+    def _commit(
+        self, rows: DataFrame, label: str, staying: Callable[[int, list[str], bool], list[str]]
+    ) -> None:
+        """Write ``rows`` as a layer on top of those that are ``staying`` in each partition."""
+        before = self.layers()
         with self.commits.begin(label) as commit:
-            _write_partitioned(rows, self.schema, self.partition, commit)
+            _write_partitioned(rows, self.schema, self.partition, commit, self.sort_by)
             folders = (name.partition("=") for name in commit.folder.names())
-            written = [int(value) for column, _, value in folders if column == _PART]
-            for part in written if replacing is None else replacing:
-                layers.pop(part, None)
-            for part in written:
-                layers.setdefault(part, []).append(commit.name)
-            commit.folder.write_json(_LAYERS, layers)
+            written = {int(value) for column, _, value in folders if column == _PART}
+            after = {part: staying(part, layers, part in written) for part, layers in before.items()}
+            after |= {part: [*after.get(part, []), commit.name] for part in written}
+            commit.folder.write_json(_LAYERS, {part: after[part] for part in after if after[part]})
+
+
+class LayeredTable(PartitionedTable):
+    """A table that takes each batch exactly once, as a further layer that costs only its own size.
+
+    In a partition that has ``max_layers``, the batch is folded together with the newest of them. An
+    older layer joins in only once the newer ones are half its size, so large ones rarely move.
+    """
+
+    def __init__(
+        self,
+        root: Folder,
+        schema: StructType,
+        partition: Column,
+        fold: Callable[[DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
+        max_layers: int = STREAM_LAYERS,
+    ):
+        super().__init__(root, schema, partition, sort_by)
+        self.fold = fold
+        self.max_layers = max_layers
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Add ``rows``, unless a batch of this name has been added."""
+        if self.commits.has(batch):
+            return
+        layers = self.layers()
+        full = {part for part in layers if len(layers[part]) >= self.max_layers}
+        if not full:
+            return self._supersede({}, rows, batch)
+        with cached(rows):
+            touched = full & partitions_of(rows, self.partition)
+            folded = {part: self._newest(part, layers[part]) for part in touched}
+            self._supersede(folded, self.fold(self.read_layers(folded).unionByName(rows)), batch)
+
+    def _newest(self, part: int, layers: list[str]) -> list[str]:
+        sizes = [(self.commits.root / name / f"{_PART}={part}").size() for name in layers]
+        first = len(layers) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return layers[first:]
+
+    def _supersede(self, folded: Layers, rows: DataFrame, batch: str) -> None:
+        def staying(part: int, layers: list[str], _: bool) -> list[str]:
+            return [name for name in layers if name not in folded.get(part, ())]
+
+        # Rebalancing gives each partition few files and still splits a large one over many tasks.
+        laid_out = rows.withColumn("target", self.partition).hint("rebalance", "target")
+        self._commit(laid_out, batch, staying)
 
 
 class AppendTable:
@@ -168,7 +232,14 @@ class AppendTable:
             rows = rows.where(F.col(_PART).isin(list(partitions)))
         return rows.drop(_PART)
 
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that the given commits added. No other commit's files are listed."""
+        reader = self.commits.root.spark.read.schema(self.schema)
+        return reader.parquet(*(commit.folder.path for commit in commits), recursiveFileLookup=True)
+
 
-def _write_partitioned(rows: DataFrame, schema: StructType, partition: Column, to: Commit) -> None:
+def _write_partitioned(
+    rows: DataFrame, schema: StructType, partition: Column, to: Commit, sort_by: Sequence[str] = ()
+) -> None:
     laid_out = rows.select(*schema.names, partition.alias(_PART))
-    laid_out.write.partitionBy(_PART).parquet(to.folder.path)
+    laid_out.sortWithinPartitions(_PART, *sort_by).write.partitionBy(_PART).parquet(to.folder.path)

@@ -1,44 +1,30 @@
 """Tables that follow the orders incrementally: monthly demand, and each series' current inputs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfcast.functions.dates import month_id
 from shelfcast.operators.cleaning import add_balances, paired_demand, positive_months, with_change
 from shelfcast.operators.features import series_features
 from shelfcast.operators.lookup import Lookup
-from shelfcast.runtime import checkpoint
+from shelfcast.runtime import cached
 from shelfcast.schemas import MONTHLY_DEMAND, SERIES, SERIES_FEATURES
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import Layers, PartitionedTable, SnapshotTable, partitions_of
+from shelfcast.sources.tables import (
+    STREAM_LAYERS,
+    LayeredTable,
+    Layers,
+    SnapshotTable,
+    partitions_of,
+)
 
-# How many small batches a stream lets a partition take before it is rewritten.
-STREAM_LAYERS = 8
+DEFAULT_BUCKETS = 16
 
+# Up to this many changed products are named in the scan's filter, which lets Parquet skip the rest.
+_PRODUCTS_IN_FILTER = 1000
 
-class Balances(PartitionedTable):
-    """Net units per monthly key, to which batches are added exactly once.
-
-    A batch can be stored as a further layer of a partition, since balances add up; that costs only
-    as much as the batch. A partition that has ``max_layers`` is rewritten with the batch summed in.
-    """
-
-    def __init__(self, root: Folder, partition: Column, max_layers: int):
-        super().__init__(root, MONTHLY_DEMAND, partition)
-        self.max_layers = max_layers
-
-    def merge(self, balances: DataFrame, batch: str) -> None:
-        """Add the balances of a batch, unless a batch of this name has been added."""
-        if self.commits.has(batch):
-            return
-        full = {part for part, layers in self.layers().items() if len(layers) >= self.max_layers}
-        if full:
-            balances = checkpoint(balances)
-            full &= partitions_of(balances, self.partition)
-            balances = add_balances(self.read(full).unionByName(balances))
-        # Rebalancing gives each partition few files and still splits a large one over many tasks.
-        laid_out = balances.withColumn("target", self.partition).hint("rebalance", "target")
-        self.write(laid_out, replacing=full, label=batch)
+_VERSIONED_FEATURES = StructType([*SERIES_FEATURES, StructField("version", IntegerType())])
 
 
 class MonthlyStore:
@@ -48,7 +34,9 @@ class MonthlyStore:
     """
 
     def __init__(self, root: Folder, max_layers: int = 1):
-        self._balances = Balances(root, month_id("month_start"), max_layers)
+        self._balances = LayeredTable(
+            root, MONTHLY_DEMAND, month_id("month_start"), add_balances, max_layers=max_layers
+        )
 
     def exists(self) -> bool:
         """Whether anything has been merged."""
@@ -56,7 +44,7 @@ class MonthlyStore:
 
     def merge(self, balances: DataFrame, batch: str) -> None:
         """Insert, update and delete the rows that the balances affect, once per batch name."""
-        self._balances.merge(balances, batch)
+        self._balances.add(balances, batch)
 
     def read(self) -> DataFrame:
         """Monthly demand as it stands now. The result does not change with later merges."""
@@ -103,28 +91,44 @@ class FeatureStore:
     """The current lag and rolling inputs of every series, and the history that they come from.
 
     A late line can add or remove any old month and shift all lags, which is why the whole history
-    is kept. Both tables are in hash buckets of series; their number is fixed for a table's life.
+    is kept. A batch writes only its own balances and a new version of the series that it touches;
+    one left without demand gets an empty version as its tombstone. Both tables are in hash buckets
+    and sorted by series. ``buckets`` applies to a new table; an existing one keeps its own number.
     """
 
-    def __init__(self, root: Folder, buckets: int = 16):
-        self._bucket = F.pmod(F.hash(*SERIES), F.lit(buckets))
-        self._history = Balances(root / "history", self._bucket, STREAM_LAYERS)
-        self._features = PartitionedTable(root / "current", SERIES_FEATURES, self._bucket)
+    def __init__(self, root: Folder, buckets: int = DEFAULT_BUCKETS, max_layers: int = STREAM_LAYERS):
+        root /= next(iter(root.names()), f"buckets-{buckets}")
+        bucket = F.pmod(F.hash(*SERIES), F.lit(int(root.name.removeprefix("buckets-"))))
+        self.history = LayeredTable(
+            root / "history", MONTHLY_DEMAND, bucket, add_balances, SERIES, max_layers
+        )
+        self.versions = LayeredTable(
+            root / "current", _VERSIONED_FEATURES, bucket, _newest_versions, SERIES, max_layers
+        )
 
     def merge(self, balances: DataFrame, batch: str) -> None:
         """Upsert the series that a batch's balances touch, and drop those left without demand."""
-        if self._features.commits.has(batch):
+        if self.versions.commits.has(batch):
             return
-        balances = checkpoint(balances)
-        self._history.merge(balances, batch)
-
-        changed = Lookup(balances.select(SERIES).distinct(), SERIES)
-        buckets = partitions_of(changed.table, self._bucket)
-        history = changed.join(self._history.read(buckets), "left_semi").repartition(*SERIES)
+        with cached(balances):
+            self.history.add(balances, batch)
+            changed = Lookup(balances.select(SERIES).distinct(), SERIES)
+
+        history = self.history.read(partitions_of(changed.table, self.history.partition))
+        products = changed.table.select("product_code").head(_PRODUCTS_IN_FILTER + 1)
+        if len(products) <= _PRODUCTS_IN_FILTER:
+            history = history.where(F.col("product_code").isin({row[0] for row in products}))
+        history = changed.join(history, "left_semi").repartition(*SERIES)
         fresh = series_features(positive_months(add_balances(history)))
-        unchanged = changed.join(self._features.read(buckets), "left_anti")
-        self._features.write(unchanged.unionByName(fresh), replacing=buckets, label=batch)
+        version = F.lit(len(self.versions.commits.all()))
+        upserts = changed.table.join(fresh, SERIES, "left").withColumn("version", version)
+        self.versions.add(upserts, batch)
 
     def read(self) -> DataFrame:
         """One row per series that has demand."""
-        return self._features.read()
+        return _newest_versions(self.versions.read()).dropna(subset="observations").drop("version")
+
+
+def _newest_versions(features: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(SERIES).orderBy(F.desc("version")))
+    return features.withColumn("age", age).where(F.col("age") == 1).drop("age")

@@ -9,7 +9,8 @@ from shelfcast.sources.folders import Folder, output_folder
 from shelfcast.sources.tables import SnapshotTable
 from shelfcast.stores.prediction_log import PredictionLog
 from shelfcast.streaming.feeds import (
-    DEFAULT_BATCHES,
+    DEFAULT_PACE,
+    Pace,
     batch_writer,
     catch_up,
     stream_folder,
@@ -27,8 +28,8 @@ def monitor_writer(log: DataFrame, out: Folder) -> DataStreamWriter:
 
     The state is one row per month, so a low ``spark.sql.shuffle.partitions`` suits this stream.
     """
-    signals = labelled_months(monthly_signals(typed_log(log)))
-    writer = batch_writer(signals, out, "monitor", lambda rows, _: monitor_table(out).write(rows))
+    signals, table = labelled_months(monthly_signals(typed_log(log))), monitor_table(out.held())
+    writer = batch_writer(signals, out, "monitor", lambda rows, _: table.write(rows))
     return writer.outputMode("complete")
 
 
@@ -37,14 +38,14 @@ def stream_monitor(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    batches: int = DEFAULT_BATCHES,
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Keep monthly prediction counts, error and drift current while the log grows."""
     out = output_folder(spark, out_dir)
     kept = PredictionLog(Folder(spark, data_dir)).folder
     if kept.exists():
-        log = stream_folder(kept, PREDICTION_LOG, batches)
+        log = stream_folder(kept, PREDICTION_LOG, pace)
     else:
-        log = stream_input(data_dir, "prediction_log", out, batches)
+        log = stream_input(data_dir, "prediction_log", out, pace)
     catch_up(monitor_writer(log, out))
     return monitor_table(out).read()

@@ -12,13 +12,13 @@ from shelfcast.runtime import concurrently
 from shelfcast.schemas import ORDER_LINES
 from shelfcast.sources.folders import Folder, output_folder
 from shelfcast.sources.tables import AppendTable
-from shelfcast.stores.demand import FeatureStore, live_monthly_demand
-from shelfcast.streaming.feeds import DEFAULT_BATCHES, batch_writer, catch_up, stream_input
+from shelfcast.stores.demand import DEFAULT_BUCKETS, FeatureStore, live_monthly_demand
+from shelfcast.streaming.feeds import DEFAULT_PACE, Pace, batch_writer, catch_up, stream_input
 
 
-def live_series_features(out: Folder) -> FeatureStore:
+def live_series_features(out: Folder, buckets: int = DEFAULT_BUCKETS) -> FeatureStore:
     """The feature table that the order stream keeps."""
-    return FeatureStore(out / "live_series_features")
+    return FeatureStore(out / "live_series_features", buckets)
 
 
 def live_quarantine(out: Folder) -> AppendTable:
@@ -28,7 +28,7 @@ def live_quarantine(out: Folder) -> AppendTable:
 
 def monthly_demand_writer(lines: DataFrame, out: Folder) -> DataStreamWriter:
     """Merge each batch of raw order lines into the monthly table, and quarantine malformed ones."""
-    monthly, quarantine = live_monthly_demand(out), live_quarantine(out)
+    monthly, quarantine = live_monthly_demand(out.held()), live_quarantine(out.held())
 
     def handle(rows: DataFrame, batch: str) -> None:
         concurrently(
@@ -42,9 +42,11 @@ def monthly_demand_writer(lines: DataFrame, out: Folder) -> DataStreamWriter:
     return batch_writer(lines, out, "monthly_demand", handle)
 
 
-def series_features_writer(lines: DataFrame, out: Folder) -> DataStreamWriter:
+def series_features_writer(
+    lines: DataFrame, out: Folder, buckets: int = DEFAULT_BUCKETS
+) -> DataStreamWriter:
     """Recompute lags and rolling inputs of the series that each batch of order lines touches."""
-    features = live_series_features(out)
+    features = live_series_features(out.held(), buckets)
 
     def handle(rows: DataFrame, batch: str) -> None:
         features.merge(monthly_balances(rows), batch)
@@ -57,11 +59,11 @@ def stream_monthly_demand(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    batches: int = DEFAULT_BATCHES,
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Keep the monthly demand table current as order lines arrive, and return it."""
     out = output_folder(spark, out_dir)
-    catch_up(monthly_demand_writer(stream_input(data_dir, "order_lines", out, batches), out))
+    catch_up(monthly_demand_writer(stream_input(data_dir, "order_lines", out, pace), out))
     return live_monthly_demand(out).read()
 
 
@@ -70,9 +72,11 @@ def stream_series_features(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    batches: int = DEFAULT_BATCHES,
+    pace: Pace = DEFAULT_PACE,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep every series' lag and rolling inputs current as order lines arrive, and return them."""
     out = output_folder(spark, out_dir)
-    catch_up(series_features_writer(stream_input(data_dir, "order_lines", out, batches), out))
+    lines = stream_input(data_dir, "order_lines", out, pace)
+    catch_up(series_features_writer(lines, out, buckets))
     return live_series_features(out).read()

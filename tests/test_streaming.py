@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the batches, the order and the stops."""
 
 import os
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +11,11 @@ from shelfcast.operators.cleaning import malformed_lines, monthly_balances
 from shelfcast.plans import monitoring as monitoring_jobs
 from shelfcast.plans import orders_sql, serving_sql, stages
 from shelfcast.plans.serving import batch_predict
-from shelfcast.stores.demand import MonthlyStore
-from shelfcast.stores.prediction_log import PredictionLog
+from shelfcast.sources.folders import Folder
+from shelfcast.stores.demand import FeatureStore, MonthlyStore
+from shelfcast.stores.prediction_log import KeysByDay, PredictionLog
 from shelfcast.streaming import monitoring, orders, serving
+from shelfcast.streaming.feeds import Pace
 from shelfcast.streaming.monitoring_sql import LIVE_MONITOR
 from shelfcast.streaming.orders_sql import SERIES_FEATURES
 from tests.awkward import awkward_tables
@@ -104,6 +107,57 @@ def test_a_month_is_rewritten_only_when_its_layers_are_full(table, out):
         assert len(store.read().inputFiles()) == batch % 2 + 1
 
 
+def test_a_small_batch_writes_only_its_own_series(spark, table, out):
+    store = FeatureStore(out, buckets=2, max_layers=2)
+    many = [line for n in range(3000) for line in series_lines(f"p{n}", [n + 1, 3 * n + 2, 7])]
+    store.merge(monthly_balances(table("order_lines", many)), "history")
+    first = store.versions.commits.latest().name
+
+    batches = [series_lines("p0", [-1, -2, -7]), *[series_lines("p1", [None, None, 1])] * 3]
+    for number, lines in enumerate(batches):
+        store.merge(monthly_balances(table("order_lines", lines)), str(number))
+        for kept in (store.versions, store.history):
+            written = kept.commits.latest().folder.read_parquet(kept.schema)
+            assert {row.product_code for row in written.collect()} <= {"p0", "p1"}
+            assert all(layers[0] == first and len(layers) <= 2 for layers in kept.layers().values())
+
+    current = FeatureStore(out, buckets=99).read()
+    assert current.count() == 2999
+    assert_rows(current.where("product_code IN ('p0', 'p1')").select("demand_lag1"), [(10,)])
+
+
+def test_batches_can_be_bounded_in_bytes(spark, tmp_path, out):
+    feed = Feed(tmp_path / "data", "order_lines")
+    feed.deliver(*feed.thirds())
+    orders.stream_monthly_demand(spark, feed.data_dir, out.path, pace=Pace(1, batch_bytes=1))
+    assert len(orders.live_quarantine(out).commits.all()) == 3
+
+
+def test_a_request_batch_reads_only_the_keys_of_its_days(spark, tmp_path, serving_out, monkeypatch):
+    feed, start = Feed(tmp_path / "data", "forecast_requests"), datetime(2017, 1, 1, tzinfo=timezone.utc)
+    days = [
+        [(100 * day + n, start + timedelta(day, n), *row[2:]) for n, row in enumerate(feed.rows[:30])]
+        for day in (0, 1, 25)
+    ]
+    feed.deliver(*days)
+    logged = tuples(serving.stream_predict(spark, feed.data_dir, serving_out.path))
+
+    read, listed, unseen, names = [], [], KeysByDay.unseen, Folder.names
+
+    def noting_files(keys, rows):
+        new = unseen(keys, rows)
+        read.extend(set(new.inputFiles()) - set(rows.inputFiles()))
+        return new
+
+    monkeypatch.setattr(KeysByDay, "unseen", noting_files)
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.name) or names(folder))
+    feed.deliver(days[0], days[0])
+    assert tuples(serving.stream_predict(spark, feed.data_dir, serving_out.path)) == logged
+    first_day = int(start.timestamp()) // 86_400
+    assert read and all("_keys/" in file and f"/part={first_day}/" in file for file in read)
+    assert listed.count("logged_keys") == listed.count("rejected_requests") == 1
+
+
 def test_redelivered_requests_are_logged_once(spark, tmp_path, serving_out, stop_before_commit):
     feed = Feed(tmp_path / "data", "forecast_requests")
     first, second, third = feed.thirds()
@@ -124,5 +178,5 @@ def test_redelivered_requests_are_logged_once(spark, tmp_path, serving_out, stop
 def test_the_monitor_follows_a_log_that_the_library_keeps(spark, small_dir, out):
     for batch in ("first", "second"):
         log = monitoring_jobs.import_prediction_log(spark, small_dir, out.path, batch=batch)
-        monitor = monitoring.stream_monitor(spark, out.path, out.path, batches=1)
+        monitor = monitoring.stream_monitor(spark, out.path, out.path, pace=Pace(batches=1))
         assert monitor.groupBy().sum("predictions").head()[0] == log.count()
