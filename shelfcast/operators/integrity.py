@@ -5,9 +5,11 @@ Most operators take a tally of the cleaned lines, so one scan can feed all of th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import month_start
+from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.functions.parsing import is_quantity
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.reshape import by_dimension
@@ -28,23 +30,50 @@ def tally(lines: DataFrame, by: Sequence[str] = tuple(CODES)) -> DataFrame:
     )
 
 
-def null_counts(raw: DataFrame) -> DataFrame:
+def condense(raw: DataFrame) -> DataFrame:
+    """A tally of all raw lines by codes, month, and whether they are ``kept`` or have no quantity."""
+    text = F.col("order_demand")
+    flags = {"kept": is_quantity(text), "lacks_demand": text.isNull()}
+    lines = raw.withColumns({**flags, "month_start": month_start("order_date")})
+    quantity = F.when(F.col("kept"), text.try_cast("long"))
+    return tally(lines.withColumn("quantity", quantity), [*CODES, "month_start", *flags])
+
+
+def kept_tallies(condensed: DataFrame) -> DataFrame:
+    """What ``tally`` gives for the cleaned lines, from the condensed ones."""
+    sums = [F.sum(name).alias(name) for name in ("line_count", "undated_lines", "units")]
+    dates = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    return condensed.where("kept").groupBy(CODES).agg(*sums, *dates)
+
+
+def month_lines(condensed: DataFrame) -> DataFrame:
+    """One cleaned line per codes and month, which stands for them all in any sum by month."""
+    renamed = {"first_date": "order_date", "units": "quantity"}
+    return condensed.where("kept").select(*CODES, *renamed).withColumnsRenamed(renamed)
+
+
+def incomplete_lines(raw: DataFrame) -> DataFrame:
+    """The lines that have a null. Parquet skips the row groups that have none."""
+    return raw.where(" OR ".join(f"{name} IS NULL" for name in raw.columns))
+
+
+def null_counts(condensed: DataFrame) -> DataFrame:
     """Nulls per column, among all order lines and among those that cleaning keeps."""
+
+    def lines(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("line_count")))
+
+    is_null = {name: F.isnull(name) for name in CODES}
+    is_null |= {"order_date": F.isnull("month_start"), "order_demand": F.col("lacks_demand")}
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(F.isnull(name)).alias("raw_nulls"),
-            F.count_if(F.isnull(name) & F.col("kept")).alias("kept_nulls"),
+            lines(missing).alias("raw_nulls"),
+            lines(missing & F.col("kept")).alias("kept_nulls"),
         )
-        for name in raw.columns
+        for name, missing in is_null.items()
     ]
-    # Only lines with a null count, which lets Parquet skip the row groups that have none.
-    incomplete = raw.where(" OR ".join(f"{name} IS NULL" for name in raw.columns))
-    return (
-        incomplete.withColumn("kept", is_quantity(F.col("order_demand")))
-        .agg(F.array(*per_column).alias("columns"))
-        .select(F.inline("columns"))
-    )
+    return condensed.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
 def filler_codes(tallies: DataFrame) -> DataFrame:

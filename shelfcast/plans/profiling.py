@@ -16,7 +16,8 @@ from shelfcast.sources.tables import publish, publish_all
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in each column of the order lines, before and after cleaning."""
-    return integrity.null_counts(stages.raw(spark, data_dir))
+    incomplete = integrity.incomplete_lines(stages.raw(spark, data_dir))
+    return integrity.null_counts(integrity.condense(incomplete))
 
 
 def filler_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,17 +140,21 @@ def order_profile_report(
 ) -> DataFrame:
     """Write every profiling table into the folder ``profile``, and return the headline findings.
 
-    The order lines are condensed into three summaries first, and most tables are made from those.
+    The order lines are read twice, into two summaries from which all tables are made.
     """
-    raw, lines = stages.raw(spark, data_dir), stages.cleaned(spark, data_dir)
-    tallies, trend, quantities = checkpoint_all(
-        integrity.tally(lines), seasonality.monthly_trend(lines), volume.quantity_counts(lines)
+    condensed, quantities = checkpoint_all(
+        integrity.condense(stages.raw(spark, data_dir)),
+        volume.quantity_counts(stages.cleaned(spark, data_dir)),
+    )
+    lines = integrity.month_lines(condensed)
+    tallies, trend = checkpoint_all(
+        integrity.kept_tallies(condensed), seasonality.monthly_trend(lines)
     )
     totals = volume.product_totals(tallies)
     span = tallies.agg(whole_months_between(F.min("first_date"), F.max("last_date"))).scalar()
     reports = {
         "demand_classes": lambda: classification.classify_lines(lines, span),
-        "null_counts": lambda: integrity.null_counts(raw),
+        "null_counts": lambda: integrity.null_counts(condensed),
         "filler_codes": lambda: integrity.filler_codes(tallies),
         "undated_lines": lambda: integrity.undated_by_code(tallies),
         "date_coverage": lambda: integrity.date_coverage(tallies),
@@ -165,11 +170,11 @@ def order_profile_report(
     folder = output_folder(spark, out_dir) / "profile"
     written = publish_all(reports, folder)
     mix = publish(classification.class_mix(written["demand_classes"]), folder / "class_mix")
-    return _headline_findings(raw, tallies, mix, written)
+    return _headline_findings(condensed, tallies, mix, written)
 
 
 def _headline_findings(
-    raw: DataFrame, tallies: DataFrame, mix: DataFrame, written: dict[str, DataFrame]
+    condensed: DataFrame, tallies: DataFrame, mix: DataFrame, written: dict[str, DataFrame]
 ) -> DataFrame:
     series_by_class = [
         sum_or_zero(F.when(F.col("demand_type") == name, F.col("series"))).alias(f"{name}_series")
@@ -177,7 +182,7 @@ def _headline_findings(
     ]
     single_day = integrity.single_day_products(written["date_coverage"])
     return side_by_side(
-        raw.agg(F.count("*").alias("raw_lines")),
+        condensed.agg(sum_or_zero("line_count").alias("raw_lines")),
         tallies.agg(
             sum_or_zero("line_count").alias("kept_lines"),
             sum_or_zero("undated_lines").alias("undated_lines"),
