@@ -8,6 +8,8 @@ TRAIN_CUTOFF = date(2016, 1, 1)
 TEST_CUTOFF = date(2016, 7, 1)
 FOLD_MONTHS = (date(2016, 1, 1), date(2016, 2, 1), date(2016, 3, 1))
 TEST_MONTHS = (*(date(2016, month, 1) for month in range(7, 13)), date(2017, 1, 1))
+RUN_MONTH = date(2017, 4, 1)
+REPLAYED_MONTHS = (date(2016, 10, 1), date(2016, 11, 1), date(2016, 12, 1))
 SPLITS = ("train", "valid", "test")
 
 # Limits on the average demand interval and the squared coefficient of variation that separate

@@ -4,11 +4,22 @@
 the serving jobs keep their log, or a repaired copy of a log that an upkeep job has written.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import MAX_MAE, MAX_MEAN_LAG1
-from shelfcast.operators import cleaning, log_upkeep, monitoring
+from shelfcast.config import (
+    LEAD_MONTHS,
+    MAX_MAE,
+    MAX_MEAN_LAG1,
+    OUTSIZED_CATEGORY,
+    TEST_CUTOFF,
+    Z_BY_SERVICE_LEVEL,
+)
+from shelfcast.operators import cleaning, drift, inventory, log_upkeep, monitoring
+from shelfcast.operators.features import modelled, training_rows
+from shelfcast.operators.training import production_rows
 from shelfcast.plans import stages
 from shelfcast.runtime import checkpoint
 from shelfcast.schemas import PREDICTION_LOG, SERIES
@@ -16,6 +27,7 @@ from shelfcast.sources.folders import Commits, Folder, output_folder
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.tables import publish, publish_all, read_published
 from shelfcast.stores.prediction_log import PredictionLog
+from shelfcast.stores.releases import release_in_service
 
 
 def import_prediction_log(
@@ -84,6 +96,33 @@ def trailing_window_monitor(
     return monitoring.trailing_signals(_typed_log(spark, data_dir), window_days)
 
 
+def training_drift_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: date = TEST_CUTOFF,
+    excluded_category: str = OUTSIZED_CATEGORY,
+) -> DataFrame:
+    """Compare each served month's lags with those trained on, to tell when retraining is due."""
+    rows = production_rows(stages.monthly(spark, data_dir), excluded_category)
+    served = release_in_service(spark, data_dir, out_dir).features
+    return drift.input_drift(training_rows(rows, cutoff), modelled(served))
+
+
+def forecast_safety_stock(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    z: float = Z_BY_SERVICE_LEVEL["95%"],
+    lead_months: float = LEAD_MONTHS,
+) -> DataFrame:
+    """Write safety stock and reorder point for the forecast series, from their logged errors."""
+    levels = inventory.forecast_stock(_typed_log(spark, data_dir), z, lead_months)
+    return publish(levels, output_folder(spark, out_dir) / "forecast_safety_stock")
+
+
 def log_actuals_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

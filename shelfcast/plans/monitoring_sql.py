@@ -2,6 +2,7 @@
 
 from shelfcast.plans.orders_sql import MONTHLY_DEMAND
 from shelfcast.plans.serving_sql import finite
+from shelfcast.plans.training_sql import PRODUCTION_ROWS
 
 _NUMBERS = ("forecast", "mean_demand", "safety_stock", "reorder_point", "actual", "demand_lag1")
 _ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
@@ -93,3 +94,60 @@ WINDOW same AS (
 )
 QUALIFY log_id = min(log_id) OVER same
 """
+
+FORECAST_STOCK = f"""
+WITH used AS (
+    SELECT * FROM ({TYPED_LOG})
+    WHERE logged_at IS NOT NULL AND forecast IS NOT NULL
+      AND product_code IS NOT NULL AND warehouse IS NOT NULL
+), errors AS (
+    SELECT product_code, warehouse, forecast - actual AS error FROM used WHERE actual IS NOT NULL
+    QUALIFY log_id = max(log_id) OVER (
+        PARTITION BY product_code, warehouse, date_trunc('month', logged_at))
+), spread AS (
+    SELECT product_code, warehouse, count(*)::INT AS observations, avg(error) AS bias,
+           sqrt(avg(error * error)) AS sigma
+    FROM errors GROUP BY ALL
+)
+SELECT product_code, warehouse, demand_type, observations, bias, sigma, forecast,
+       1.65 * sigma AS safety_stock, greatest(forecast, 0) + 1.65 * sigma AS reorder_point
+FROM spread JOIN used USING (product_code, warehouse)
+QUALIFY row_number() OVER (
+    PARTITION BY product_code, warehouse ORDER BY logged_at DESC, log_id DESC) = 1
+"""
+
+_LAG_VALUES = """
+unnest(['demand_lag1', 'demand_lag2', 'demand_lag3', 'demand_lag6', 'demand_lag12']) AS feature,
+unnest([demand_lag1, demand_lag2, demand_lag3, demand_lag6, demand_lag12]) AS x
+"""
+
+TRAINING_DRIFT = f"""
+WITH trained AS (
+    SELECT feature, list(x ORDER BY x) AS t
+    FROM (
+        SELECT {_LAG_VALUES} FROM ({PRODUCTION_ROWS})
+        WHERE month_start < '2016-07-01' AND demand_lag3 IS NOT NULL
+    ) WHERE x IS NOT NULL GROUP BY feature
+), served AS (
+    SELECT month_start, feature, count(*) AS all_values, list(x) FILTER (isfinite(x)) AS s
+    FROM (
+        SELECT month_start, {_LAG_VALUES} FROM served_features
+        WHERE month_start IS NOT NULL AND demand_type IN ('smooth', 'erratic')
+    ) GROUP BY ALL
+), bins AS (
+    SELECT *, if(k = 0, '-inf'::DOUBLE, t[(k * len(t) + 9) // 10]) AS low,
+           if(k = 9, 'inf'::DOUBLE, t[((k + 1) * len(t) + 9) // 10]) AS high
+    FROM (SELECT *, unnest(range(10)) AS k FROM served LEFT JOIN trained USING (feature))
+), shares AS (
+    SELECT *, (len(list_filter(s, lambda x: x > low AND x <= high)) + 0.5) / (len(s) + 5) AS a,
+           (len(list_filter(t, lambda x: x > low AND x <= high)) + 0.5) / (len(t) + 5) AS b,
+           t[-1] AS largest
+    FROM bins
+)
+SELECT month_start, feature, coalesce(len(t), 0) AS train_values,
+       coalesce(len(s), 0) AS served_values, all_values - coalesce(len(s), 0) AS missing_values,
+       list_avg(t) AS train_mean, list_avg(s) AS served_mean,
+       coalesce(len(list_filter(s, lambda x: x > largest)), 0) AS above_range,
+       sum((a - b) * ln(a / b)) OVER (PARTITION BY month_start, feature) AS psi
+FROM shares QUALIFY k = 0
+"""
