@@ -37,7 +37,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep that with the smallest id.
 
-    Texts without words are linked with nothing, null is the largest id, and repeated rows become one.
+    Texts without words are linked with nothing, null is the largest id, and repeated rows merge.
     """
     return kept_rows(docs, find_near_duplicates(docs))
 

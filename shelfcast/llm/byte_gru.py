@@ -111,7 +111,12 @@ class ByteGru(NamedTuple):
         return scores
 
     def _back_through_time(
-        self, direction: int, symbols: np.ndarray, states: np.ndarray, tape: list, errors: np.ndarray
+        self,
+        direction: int,
+        symbols: np.ndarray,
+        states: np.ndarray,
+        tape: list,
+        errors: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gradients of one direction's input, recurrent and output weights."""
         units, transposed = states.shape[-1], self.recurrent[direction].transpose(0, 2, 1).copy()

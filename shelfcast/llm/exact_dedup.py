@@ -72,7 +72,8 @@ def find_exact_duplicates(
     Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    rows = ids_and_texts(docs).select("doc_id", row_key(), normalised(F.col("text")).alias("content"))
+    content = normalised(F.col("text")).alias("content")
+    rows = ids_and_texts(docs).select("doc_id", row_key(), content)
     combined = map_batches(rows.withColumn("key", key_of(F.col("content"))), _combine, _ENTRIES)
     named = {"entry": F.monotonically_increasing_id(), "text_sha256": F.sha2("content", 256)}
     with scratch(spark) as work:

@@ -81,8 +81,8 @@ def fit_language_model(
     most ``excerpt_chars`` from a random place. The draw depends on the texts alone, so row order
     and other columns do not matter, and a repeated text is drawn once.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
-    rows = rows.where(F.isnotnull("lang"))
+    lang = F.col("lang").cast("string").alias("lang")
+    rows = labelled.select(lang, text_or_empty().alias("text")).where(F.isnotnull("lang"))
     sizes = Lookup(rows.groupBy("lang").count(), ["lang"])
 
     # A row's draw times its language's size is about its rank there, so the lowest are balanced.

@@ -128,7 +128,7 @@ class _Reader:
         if not raw:
             return
         # Digits beyond what a code point can have would make the decoder refuse the number.
-        text = unescape(re.sub(r"&#\d{12,};?", "�", raw)) if "&" in raw else raw
+        text = unescape(re.sub(r"&#\d{12,};?", "\ufffd", raw)) if "&" in raw else raw
         if words := len(text.split()):
             self._add(Kind.LINK_WORD if self._times_open["a"] else Kind.WORD, words)
         if self._open[-1][1] < Zone.FURNITURE:

@@ -26,9 +26,9 @@ def plan_mix(
 ) -> DataFrame:
     """Per row: the whole ``document``, its ``size``, ``source_size``, ``target`` and ``positions``.
 
-    ``schedules`` has one row per ``source``, whose ``weights`` are the non-negative values at evenly
-    spaced times, linear in between; one value is a constant. The budget is ``budget_share`` of all
-    sizes, which are words unless ``size`` says otherwise, for instance as a column of token counts.
+    ``schedules`` has one row per ``source``, whose ``weights`` are the non-negative values at
+    evenly spaced times, linear in between; one value is a constant. The budget is ``budget_share``
+    of all sizes, which are words unless ``size`` gives another measure, such as token counts.
     No target exceeds ``max_passes`` times its source; the excess goes to the others by weight.
     Documents are taken whole, so a source misses its target by at most half a document.
 

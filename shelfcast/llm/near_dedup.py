@@ -44,7 +44,8 @@ def find_near_duplicates(
         sketches = work.store(sketched.withColumn("doc_id", F.col("row_key")[0]), "sketches")
         nodes = work.store(_distinct_sets(sketches), "distinct-sets")
         memberships = work.store(_bucket_members(nodes, work), "memberships")
-        sets = work.store(with_shingles(_candidates(texts, nodes, memberships), shingle_words), "sets")
+        candidates = _candidates(texts, nodes, memberships)
+        sets = work.store(with_shingles(candidates, shingle_words), "sets")
         links = confirmed_links(memberships, sets, min_percent, block_shingles, work)
         groups = _smallest_ids(nodes, connected_components(links, work))
 
@@ -84,7 +85,8 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
     rest. A node whose half keys are widely shared lies near the middle of its group; the most
     central leads a bucket. Of buckets with the very same members, one is enough.
     """
-    halves = nodes.select("node", unit_hash("digest").alias("lot"), F.explode("halves").alias("half"))
+    lot = unit_hash("digest").alias("lot")
+    halves = nodes.select("node", lot, F.explode("halves").alias("half"))
     shared = Lookup(halves.groupBy("half").count().where(F.col("count") > 1), ["half"])
     sociable = (
         shared.join(halves)
@@ -113,7 +115,7 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The ``text`` of each node in a bucket, and as its ``home`` the most central of its leaders."""
+    """The ``text`` of each node in a bucket, and as ``home`` the most central of its leaders."""
     homes = memberships.groupBy("node").agg(F.max_by("leader", "leader_centrality").alias("home"))
     wanted = Lookup(homes.join(nodes.select("node", "row_key"), "node"), ["row_key"])
     return wanted.join(texts).drop("row_key").dropDuplicates(["node"])

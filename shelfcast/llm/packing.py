@@ -31,11 +31,11 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 def pack_documents(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 1024, end_id: int = 2
 ) -> DataFrame:
-    """Per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
+    """Each ``piece`` of a ``doc_id``, with its ``sequence_id`` and its ``offset`` there.
 
-    A document is its token ids and then ``end_id``; ``ids`` holds them as little-endian unsigned
-    32-bit integers. Only a document above ``capacity`` is cut, into full pieces after a first one
-    that may be shorter. Sequence ids are distinct but not consecutive.
+    A document is its token ids and then ``end_id``. A piece has ``length`` of them from ``start``
+    on, in ``ids`` as little-endian unsigned 32-bit integers. Only a document above ``capacity`` is
+    cut, into full pieces after a first one that may be shorter. Sequence ids have gaps.
 
     A null or empty text is a piece of just the end id. Repeated rows and rows with null ids are
     each packed. Pieces of equal length take their places in the order of a hash of their ids.
@@ -45,7 +45,8 @@ def pack_documents(
         raise ValueError("A sequence needs room for at least one token.")
     spark = docs.sparkSession
     cut = _cut(docs, Vocabulary.load(tokenizer_path), capacity, end_id)
-    pieces = Workspace(spark).store(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    numbered = cut.withColumn("row", F.monotonically_increasing_id())
+    pieces = Workspace(spark).store(numbered, "pieces")
 
     is_full = F.col("length") == capacity
     row_hash = F.xxhash64(F.coalesce("doc_id", "row"))

@@ -50,8 +50,8 @@ def judge_quality(
     """Per row: ``doc_id``, measures of the text, ``clean_text``, ``base_failed`` and ``kept``.
 
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (equal to an
-    earlier line), ``n_repeat_words`` (in a three-word window that occurs twice), ``n_removed_lines``
-    and ``n_removed_words``. A text fails the base rules if it is too short or too repetitive. It is
+    earlier line), ``n_repeat_words`` (in a three-word window that recurs), ``n_removed_lines`` and
+    ``n_removed_words``. A text fails the base rules if it is too short or too repetitive. It is
     kept if it passes them and ``min_share_left`` of its words outlast the removal.
 
     Lines match regardless of case, spacing and the values of digits; those without a word stay.
@@ -103,7 +103,8 @@ def _hash_lines(batches: Batches) -> Batches:
             list({_line_hash(line) for line in text.split(b"\n") if line.strip()})
             for text in batch["text"].cast(pa.binary()).to_pylist()
         ]
-        yield batch.drop_columns("text").append_column("lines", pa.array(lines, pa.list_(pa.int64())))
+        hashes = pa.array(lines, pa.list_(pa.int64()))
+        yield batch.drop_columns("text").append_column("lines", hashes)
 
 
 def _measure(batches: Batches) -> Batches:

@@ -52,10 +52,8 @@ def _is_similar(common, size, other_size, min_percent: int):
 def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
     homes = sets.select(F.col("node").alias("home"), F.col("shingles").alias("home_shingles"))
     homes = homes.join(sets.select("home").distinct(), "home", "left_semi")
-    size, home_size, common = (
-        F.size(shingles).cast("long")
-        for shingles in ("shingles", "home_shingles", F.array_intersect("shingles", "home_shingles"))
-    )
+    both = F.array_intersect("shingles", "home_shingles")
+    size, home_size, common = (F.size(s).cast("long") for s in ("shingles", "home_shingles", both))
     is_linked = _is_similar(common, size, home_size, min_percent)
     cell = 2 * F.col("home") + F.col("is_linked").cast("long")
     return (
@@ -94,7 +92,7 @@ def _sharing_enough(members: DataFrame, sets: DataFrame, min_percent: int) -> Da
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Each node with every ``other`` cell in which a set of another clan shares a bucket with it."""
+    """Each node with every ``other`` cell where a set of another clan shares a bucket with it."""
     cells = members.groupBy("key", F.col("cell").alias("other")).agg(
         F.min("clan").alias("first_clan"), F.max("clan").alias("last_clan")
     )

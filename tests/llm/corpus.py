@@ -37,7 +37,7 @@ ODD_ROWS = [
     (2, "", "en", "a"),
     (3, " \t\n\x0b\x0c\r ", "en", "a"),
     (4, "one", "en", ""),
-    (5, "naïve 😀 日本語 text here　 <|endoftext|>  it's\r\n\x00", None, "b"),
+    (5, "naïve 😀 日本語 text\u00a0here\u3000 <|endoftext|>  it's\r\n\x00", None, "b"),
     (6, prose(40_000, 1), "en", "b"),
     (7, prose(60, 2), "en", None),
     (7, prose(60, 2), "en", None),

@@ -65,7 +65,7 @@ def stored_rows(monkeypatch):
 
 
 def test_shingle_sets_have_the_sizes_and_overlaps_of_word_tuples():
-    generator, parts = random.Random(1), ["a ", "A\n", "b  ", "É\t", "é ", "a "]
+    generator, parts = random.Random(1), ["a ", "A\n", "b  ", "É\t", "é ", "a\u00a0"]
     texts = ["", " ", *("".join(generator.choices(parts, k=at % 40)) for at in range(120))]
     hashes, offsets = shingle_sets(pa.array(texts), 5)
     sets = [(set(hashes[a:b]), shingles_of(t)) for (a, b), t in zip(pairwise(offsets), texts)]
@@ -119,7 +119,8 @@ def test_odd_rows_the_exact_threshold_and_no_rows(spark):
     dropped = [(None, 7, False), (9, 6, False), (10, 4, False), (21, 20, False)]
     expected = [(doc_id, doc_id, True) for doc_id in kept] + dropped
     assert_rows(found.select("doc_id", "component_id", "kept"), expected)
-    assert_rows(found.select("doc_id", "n_shingles"), [(r[0], len(shingles_of(r[1]))) for r in rows])
+    sizes = [(doc_id, len(shingles_of(text))) for doc_id, text, *_ in rows]
+    assert_rows(found.select("doc_id", "n_shingles"), sizes)
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
 
@@ -128,9 +129,9 @@ def test_components_of_a_long_chain_and_a_random_graph(spark, stored_rows):
     edges = [(at, at + 1) for at in range(1000, 1060)]
     edges += [tuple(generator.sample(range(300), 2)) for _ in range(160)]
     expected = smallest_reachable({node for edge in edges for node in edge}, edges)
+    with_loop = spark.createDataFrame([*edges, (999, 999)], "a long, b long")
     with scratch(spark) as work:
-        found = connected_components(spark.createDataFrame([*edges, (999, 999)], "a long, b long"), work)
-        assert_rows(found, expected.items())
+        assert_rows(connected_components(with_loop, work), expected.items())
     assert len(stored_rows) <= 8
 
 

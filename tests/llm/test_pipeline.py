@@ -42,7 +42,9 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
-def test_a_stopped_run_goes_on_and_each_stage_takes_effect(spark, small_dir, out, stop_before_commit):
+def test_a_stopped_run_goes_on_and_each_stage_takes_effect(
+    spark, small_dir, out, stop_before_commit
+):
     with stop_before_commit("", after=3):
         corpus_pipeline.run(spark, small_dir, out.path)
     assert not (out / "source_mix").exists()

@@ -38,7 +38,8 @@ def test_the_files_alone_hold_all_documents_in_order(folder):
         crc = zlib.crc32(content[:8])
         assert checksum == ((crc >> 15 | crc << 17) + 0xA282EAD8) % 2**32
         payload, content = content[12 : 12 + length], content[16 + length :]
-        found.append((struct.unpack_from("<q", payload)[0], np.frombuffer(payload[10:], "<u2").tolist()))
+        [doc_id], ids = struct.unpack_from("<q", payload), np.frombuffer(payload[10:], "<u2")
+        found.append((doc_id, ids.tolist()))
     assert len(shard_files(folder)) > 3
     assert found == [(at, [*library_ids(text), 0]) for at, text in enumerate(TEXTS)]
 
@@ -79,7 +80,8 @@ def test_odd_rows_wide_ids_and_no_rows(spark, tmp_path):
     write_records(with_clashes(documents(spark, ODD_ROWS)), f"file://{tmp_path}/odd", end_id=70_000)
     found = records(spark, tmp_path / "odd")
     assert [doc_id for doc_id, _, _ in found] == [None, None, -9, 1, 2, 3, 4, 5, 6, 7, 7, 8, 8]
-    assert sorted(ids for _, _, ids in found) == sorted([*library_ids(r[1]), 70_000] for r in ODD_ROWS)
+    expected = [[*library_ids(text), 70_000] for _, text, *_ in ODD_ROWS]
+    assert sorted(ids for _, _, ids in found) == sorted(expected)
     assert [start for _, start, _ in found] == [0, *np.cumsum([len(r[2]) for r in found[:-1]])]
 
     write_records(documents(spark, []), str(tmp_path / "none"))

@@ -22,8 +22,8 @@ from tests.llm.corpus import (
 )
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = [" ", "  ", "\n", "\t", " ", " ", "\u0085", "'", "'re", "'ll", "s", "the", "é", "!!"]
-PARTS += ["日本", "😀", "123", "é", "<|endoftext|>", "<|endof", "|>", "a" * 30]
+PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\u0085", "'", "'re", "'ll", "s", "the", "é", "!!"]
+PARTS += ["日本", "😀", "123", "e\u0301", "<|endoftext|>", "<|endof", "|>", "a" * 30]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=2), max_size=120).map("".join)
 
 
@@ -46,7 +46,8 @@ def test_the_encoder_gives_the_ids_of_the_library(named_encoder, texts):
 @settings(max_examples=400, deadline=None, derandomize=True)
 @given(text=TEXTS, chunk=st.integers(1, 60), overlap=st.integers(1, 40))
 def test_spliced_chunks_count_as_the_whole_text(name, text, chunk, overlap):
-    assert spliced_count(library(name), text * 3, chunk, overlap)[0] == len(library_ids(text * 3, name))
+    tokens, _, _ = spliced_count(library(name), text * 3, chunk, overlap)
+    assert tokens == len(library_ids(text * 3, name))
 
 
 @pytest.mark.parametrize("run", ["a", " ", "7", "日"])
