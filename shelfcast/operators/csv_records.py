@@ -9,7 +9,7 @@ from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.order_files import ACCEPTED, NULL_TEXT, SKIPPED
 from shelfcast.schemas import ORDER_LINES, csv_heading
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # The column that a file may lack: it then is the record's position.
 _POSITION = "row_no"

@@ -63,7 +63,8 @@ def input_drift(
 
 def _counts(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     values = rows.unpivot(list(by), list(inputs), "feature", "value")
-    return value_counts(values.withColumn("value", finite(F.col("value"))), [*by, "feature"], "value")
+    usable = values.withColumn("value", finite(F.col("value")))
+    return value_counts(usable, [*by, "feature"], "value")
 
 
 def _decile_edges(counts: DataFrame) -> DataFrame:
@@ -73,7 +74,9 @@ def _decile_edges(counts: DataFrame) -> DataFrame:
         F.min(F.when(_BINS * F.col("running_count") >= k * F.col("total_count"), F.col("value")))
         for k in range(1, _BINS)
     ]
-    return ranked.groupBy("feature").agg(F.array(*edges).alias("edges"), F.max("value").alias("maximum"))
+    return ranked.groupBy("feature").agg(
+        F.array(*edges).alias("edges"), F.max("value").alias("maximum")
+    )
 
 
 def _summary(side: str) -> list[Column]:

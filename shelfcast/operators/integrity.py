@@ -31,7 +31,7 @@ def tally(lines: DataFrame, by: Sequence[str] = tuple(CODES)) -> DataFrame:
 
 
 def condense(raw: DataFrame) -> DataFrame:
-    """A tally of all raw lines by codes, month, and whether they are ``kept`` or have no quantity."""
+    """A tally of all raw lines by codes, month, and whether they are kept or lack a quantity."""
     text = F.col("order_demand")
     flags = {"kept": is_quantity(text), "lacks_demand": text.isNull()}
     lines = raw.withColumns({**flags, "month_start": month_start("order_date")})

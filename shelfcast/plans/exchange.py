@@ -30,7 +30,7 @@ def import_order_history(
 
     The export is the folder ``order_history`` if there is one, and otherwise the table
     ``order_history_csv``, which holds it line by line. Each file is read by its own header, and a
-    large one is split among tasks. Records that cannot be read exactly go to a quarantine with their
+    large one is split among tasks. Records that cannot be read exactly are quarantined with their
     reason, and the table ``history_audit`` accounts for every line. No file is loaded twice.
     """
     out, files = output_folder(spark, out_dir), Folder(spark, data_dir) / "order_history"
@@ -66,8 +66,9 @@ def import_csv_tables(
         record = out / "judged_records" / name
         if f"{name}.parquet" not in out.names():
             judged = _judged(source, name, multi_line and name != "order_lines")
+            written = publish(with_rejected_text(judged), record)
             with out.staged(f"{name}.parquet") as table:
-                _accepted(publish(with_rejected_text(judged), record), name).write.parquet(table.path)
+                _accepted(written, name).write.parquet(table.path)
         return read_published(spark, record.path).agg(
             F.lit(name).alias("table_name"),
             F.count_if(F.col("verdict") == ACCEPTED).alias(ACCEPTED),

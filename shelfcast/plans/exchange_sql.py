@@ -6,7 +6,8 @@ _CLOCK = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
 IMPORTED_HISTORY = f"""
 WITH numbered AS (
-    SELECT *, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header FROM order_history_csv
+    SELECT *, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header
+    FROM order_history_csv
 ), unmarked AS (
     SELECT *, if(is_header, ltrim(line_text, chr(65279)), line_text) AS text FROM numbered
 ), split AS (

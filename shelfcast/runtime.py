@@ -45,7 +45,7 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` at hand for one block. What is lost is computed again, and nothing stays behind."""
+    """Keep ``df`` at hand for one block. What is lost is computed again, and nothing is left."""
     try:
         yield df.persist()
     finally:

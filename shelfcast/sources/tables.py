@@ -147,7 +147,7 @@ class PartitionedTable:
             _write_partitioned(rows, self.schema, self.partition, commit, self.sort_by)
             folders = (name.partition("=") for name in commit.folder.names())
             written = {int(value) for column, _, value in folders if column == _PART}
-            after = {part: staying(part, layers, part in written) for part, layers in before.items()}
+            after = {part: staying(part, before[part], part in written) for part in before}
             after |= {part: [*after.get(part, []), commit.name] for part in written}
             commit.folder.write_json(_LAYERS, {part: after[part] for part in after if after[part]})
 

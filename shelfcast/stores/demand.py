@@ -96,7 +96,9 @@ class FeatureStore:
     and sorted by series. ``buckets`` applies to a new table; an existing one keeps its own number.
     """
 
-    def __init__(self, root: Folder, buckets: int = DEFAULT_BUCKETS, max_layers: int = STREAM_LAYERS):
+    def __init__(
+        self, root: Folder, buckets: int = DEFAULT_BUCKETS, max_layers: int = STREAM_LAYERS
+    ):
         root /= next(iter(root.names()), f"buckets-{buckets}")
         bucket = F.pmod(F.hash(*SERIES), F.lit(int(root.name.removeprefix("buckets-"))))
         self.history = LayeredTable(

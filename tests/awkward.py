@@ -51,7 +51,8 @@ ODD_HISTORY = {
     "plain.csv": [HEADER, *ODD_LINES],
     "noted.csv": [
         '"Note","Date","Order_Demand","Warehouse","Product_Category","Product_Code"',
-        *('"a, ""b""","2016-02-03","7","w","c","p"', '"","","(7)","NA","c","p\\"', "p,w,c,2016/2/3,7"),
+        *('"a, ""b""","2016-02-03","7","w","c","p"', '"","","(7)","NA","c","p\\"'),
+        "p,w,c,2016/2/3,7",
     ],
     "marked.csv": ["\ufeff" + HEADER, HEADER, *(f"p,w,c,{time},7" for time in ODD_TIMES)],
     "narrow.csv": ["Product_Code,Product_Category,Date,Order_Demand", "p,c,2016/2/3,7"],

@@ -134,9 +134,10 @@ def test_batches_can_be_bounded_in_bytes(spark, tmp_path, out):
 
 
 def test_a_request_batch_reads_only_the_keys_of_its_days(spark, tmp_path, serving_out, monkeypatch):
-    feed, start = Feed(tmp_path / "data", "forecast_requests"), datetime(2017, 1, 1, tzinfo=timezone.utc)
+    feed = Feed(tmp_path / "data", "forecast_requests")
+    start, asked = datetime(2017, 1, 1, tzinfo=timezone.utc), [row[2:] for row in feed.rows[:30]]
     days = [
-        [(100 * day + n, start + timedelta(day, n), *row[2:]) for n, row in enumerate(feed.rows[:30])]
+        [(100 * day + n, start + timedelta(day, n), *series) for n, series in enumerate(asked)]
         for day in (0, 1, 25)
     ]
     feed.deliver(*days)

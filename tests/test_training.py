@@ -193,7 +193,8 @@ def test_walking_forward_trains_on_earlier_months_only(spark, awkward_dir, files
     expected = held_out(PRODUCTION_ROWS, "t.month_start < r.month_start", listed)
     assert_same_table(scored.drop("forecast"), run_sql(expected, awkward_dir))
     assert_forecast_wherever_trained(scored)
-    last_read = [spark.read.parquet(*f).agg(F.max("month_start")).head()[0] for f in files_of_each_fit]
+    read = [spark.read.parquet(*files) for files in files_of_each_fit]
+    last_read = [rows.agg(F.max("month_start")).head()[0] for rows in read]
     assert sorted(last_read) == [date(2015, 1, 1), date(2016, 6, 1), date(2016, 12, 1)]
 
 
