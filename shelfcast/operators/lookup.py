@@ -25,15 +25,16 @@ class Lookup:
     """A table with one row per key, computed and measured once and then joined any number of times.
 
     While its measured size is within the limit it is broadcast, and the other side does not move.
-    Beyond that the join shuffles, with each hot key spread over all tasks.
+    Beyond that the join shuffles, with each hot key spread over all tasks. A job that holds many
+    lookups at once gives each a ``share`` of the limit.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str]):
+    def __init__(self, table: DataFrame, key: Sequence[str], share: float = 1.0):
         self.key = list(key)
         self.table = checkpoint(table)
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         size = self.table.agg(F.sum(_row_bytes(table))).head()[0] or 0
-        self.is_small = size <= limit
+        self.is_small = size <= share * limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table: inner, left, left_semi or left_anti."""

@@ -47,6 +47,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def address(self) -> str:
+        """The path as a full URI, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def held(self) -> Folder:
         """The folder for a long-lived sole writer, whose tables list their commits only once."""
         return Folder(self.spark, self.path, is_held=True)
@@ -82,14 +87,18 @@ class Folder:
         """The Parquet files below this folder, as exactly the declared columns."""
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
-    def write_json(self, name: str, content: Any) -> None:
-        """Write a small new JSON file into the folder."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small new file into the folder."""
         stream = self._file_system.create((self / name)._hadoop_path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, content: Any) -> None:
+        """Write a small new JSON file into the folder."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
     def read_json(self, name: str) -> Any:
         """Read a small JSON file from the folder."""
         stream = self._file_system.open((self / name)._hadoop_path)
