@@ -39,6 +39,7 @@ from shelfcast.llm.tasks import (
     slices,
     spans_of_size,
 )
+from shelfcast.sources.folders import Folder
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -62,14 +63,15 @@ def write_records(
 ) -> None:
     """Encode each text, append ``end_id`` and write it as one record into a new record set.
 
-    ``folder`` is an absolute path or address that both Spark and PyArrow can reach from every
-    executor. Texts are range-shuffled once, and each range becomes a shard.
+    Both Spark and PyArrow must be able to reach ``folder`` from every executor. Texts are
+    range-shuffled once, and each range becomes a shard.
 
     A null text is empty, so its record holds only the end id. A text of any length is one record.
     Null ids come first, and rows with equal ids each get a record, in an order fixed by their
     texts. Other columns are ignored. No rows give a valid set without records.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary.load(tokenizer_path)
+    address = _data_address(spark, folder)
 
     def write_shard(batches: Batches) -> Batches:
         pieces = slices(batches)
@@ -77,7 +79,7 @@ def write_records(
             return
         shard = TaskContext.get().partitionId()
         name = f"part-{shard:06d}-{uuid.uuid4().hex}.rec"
-        files, data = _data_folder(folder)
+        files, data = FileSystem.from_uri(address)
         files.create_dir(data)
         written = tokens = 0
         with files.open_output_stream(f"{data}/{name}") as stream:
@@ -127,6 +129,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     seed in a repeatable random order. Only the index is shuffled for that; tasks then seek to their
     records. A damaged record raises ``CorruptRecord``.
     """
+    address = _data_address(spark, folder)
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
     start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
     places = (
@@ -139,7 +142,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
         for batch in batches:
             for first, end in spans_of_size(batch["size"].to_numpy(), SLICE_BYTES):
                 wanted = batch.slice(first, end - first)
-                found = dict(_fetch(folder, wanted))
+                found = dict(_fetch(address, wanted))
                 doc_ids, ids = zip(*(_parse(unframe(found[row])) for row in range(len(wanted))))
                 yield pa.record_batch(
                     [pa.array(doc_ids, pa.int64()), wanted["start"], pa.array(ids, pa.binary())],
@@ -189,9 +192,9 @@ def _parse(payload: bytes) -> tuple[int | None, bytes]:
     return doc_id if has_id else None, ids.astype("<u4").tobytes()
 
 
-def _fetch(folder: str, wanted: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+def _fetch(address: str, wanted: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     """The record of each index row. A file is opened once, and neighbours are read together."""
-    files, data = _data_folder(folder)
+    files, data = FileSystem.from_uri(address)
     names = wanted["file"].dictionary_encode()
     file_numbers = names.indices.to_numpy()
     offsets, sizes = wanted["offset"].to_numpy(), wanted["size"].to_numpy()
@@ -206,6 +209,6 @@ def _fetch(folder: str, wanted: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
                 yield from zip(adjacent.tolist(), (content[a:b] for a, b in pairwise(cuts)))
 
 
-def _data_folder(folder: str) -> tuple[FileSystem, str]:
+def _data_address(spark: SparkSession, folder: str) -> str:
     # Hadoop and PyArrow name the same object store differently.
-    return FileSystem.from_uri(f"{folder}/data".replace("s3a://", "s3://", 1))
+    return (Folder(spark, folder) / "data").address.replace("s3a://", "s3://", 1)

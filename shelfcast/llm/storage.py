@@ -22,16 +22,6 @@ class Workspace(Folder):
         table.write.parquet(folder.path, compression="zstd")
         return folder.read_parquet(table.schema)
 
-    def write_bytes(self, name: str, content: bytes) -> str:
-        """Write a small new file and return its full address."""
-        path = self._file_system.makeQualified((self / name)._hadoop_path)
-        stream = self._file_system.create(path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        return path.toString()
-
     def discard(self) -> None:
         """Remove the folder with all that was stored in it."""
         self._file_system.delete(self._hadoop_path, True)

@@ -87,7 +87,8 @@ def supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
         workspace = Workspace(spark)
-        context.addPyFile(workspace.write_bytes(f"{workspace.name}.zip", content.getvalue()))
+        workspace.write_bytes(f"{workspace.name}.zip", content.getvalue())
+        context.addPyFile((workspace / f"{workspace.name}.zip").address)
         _supplied_contexts.add(context)
 
 

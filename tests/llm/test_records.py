@@ -23,8 +23,8 @@ def records(spark, folder, **options):
 @pytest.fixture
 def folder(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    write_records(documents(spark, TEXTS), str(tmp_path / "set"))
-    return tmp_path / "set"
+    write_records(documents(spark, TEXTS), str(tmp_path / "a set é"))
+    return tmp_path / "a set é"
 
 
 def shard_files(folder: Path) -> list[Path]:
