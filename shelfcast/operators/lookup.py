@@ -1,20 +1,23 @@
 """Joining rows with hot keys to a table that has one row per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from shelfcast.operators.reshape import with_share
 from shelfcast.runtime import checkpoint
 
 BROADCAST_SETTING = "spark.shelfcast.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key with at least this share of the rows is salted, so at most 1 / HOT_SHARE keys are.
+# Only a key with more than this share of the rows is salted, so fewer than 1 / HOT_SHARE keys are.
 HOT_SHARE = 0.001
 
-# Several salts per task even out hash collisions; the limit bounds the copies of hot table rows.
+# Hot keys divide the salts by their shares of the rows. Several salts per task even out hash
+# collisions, and the limit bounds the copies of table rows.
 _SALTS_PER_TASK = 8
 _MAX_SALTS = 4096
 
@@ -25,7 +28,7 @@ class Lookup:
     """A table with one row per key, computed and measured once and then joined any number of times.
 
     While its measured size is within the limit it is broadcast, and the other side does not move.
-    Beyond that the join shuffles, with each hot key spread over all tasks. A job that holds many
+    Beyond that the join shuffles, with each hot key spread over many tasks. A job that holds many
     lookups at once gives each a ``share`` of the limit.
     """
 
@@ -41,19 +44,23 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        is_hot = F.xxhash64(*self.key).isin(self._hot_key_hashes(rows))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(_SALTS_PER_TASK * tasks, _MAX_SALTS)
+        salts = self._salts_of_key(rows)
         # The partition id spreads even identical rows, and unlike rand() it repeats on a retry.
-        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-        salted = rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        copies = self.table.withColumn(_SALT, F.explode(every_salt))
+        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+        salted = rows.withColumn(_SALT, F.when(salts > 1, spread).otherwise(0))
+        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.key, _SALT], how).drop(_SALT)
 
-    def _hot_key_hashes(self, rows: DataFrame) -> list[int]:
-        hashes = rows.select(F.xxhash64(*self.key).alias("key_hash"))
-        return hashes.freqItems(["key_hash"], HOT_SHARE).head()[0]
+    def _salts_of_key(self, rows: DataFrame) -> Column:
+        """Into how many parts a key is cut, going by an exact count of ``rows``."""
+        key_hash = F.xxhash64(*self.key)
+        shares = with_share(rows.groupBy(key_hash).count(), "count")
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_salts = min(_SALTS_PER_TASK * tasks, _MAX_SALTS)
+        hot = shares.where(F.col("share") > max(HOT_SHARE, 1 / all_salts)).collect()
+        pairs = ", ".join(f"{key}L, {math.ceil(share * all_salts)}" for key, _, share in hot)
+        salts = F.expr(f"map({pairs})").cast("map<long, int>")[key_hash]
+        return F.when(key_hash.isin([key for key, _, _ in hot]), salts).otherwise(1)
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -72,3 +72,11 @@ def test_jobs_give_the_same_rows_when_salted(spark, request, configure, job, sta
     configure(NO_BROADCAST)
     data_dir = request.getfixturevalue(data)
     assert_same_table(job(spark, data_dir), run_sql(statement, data_dir))
+
+
+def test_only_the_table_rows_of_hot_keys_are_copied(spark):
+    rows = spark.range(9000).select(F.greatest("id", F.lit(2999)).alias("key"))
+    lookup = Lookup(rows.distinct(), ["key"], share=0)
+    copies = lookup.table.groupBy(lookup._salts_of_key(rows)).count()
+    assert not lookup.is_small
+    assert sorted(copies.collect()) == [(1, 6000), (22, 1)]
