@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +49,11 @@ _JOB_MODULES = (
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -63,7 +64,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that the parsed command line names."""
-    job, given = jobs()[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
     values = {}
     for name, default in _defaults(job).items():
         if dataclasses.is_dataclass(default):
@@ -73,14 +74,17 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job(spark, arguments.data_dir, **values)
 
 
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> argparse.Namespace:
     """Read a command line."""
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Demand planning on Spark.")
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--save", help="write the whole result as Parquet to this new folder")
@@ -92,9 +96,9 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job in the session that ``spark-submit`` has configured, or in a local one."""
-    arguments = parse(argv)
+    arguments = parse(argv, modules)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"shelfcast {arguments.job}")
