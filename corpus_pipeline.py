@@ -5,6 +5,8 @@ the columns that they were given, whatever their names. Texts of any length are
 rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.columns import kept_rows
@@ -13,7 +15,8 @@ from shelfcast.llm.language import fit_language_model, keep_identified
 from shelfcast.llm.mixing import in_training_order, plan_mix
 from shelfcast.llm.near_dedup import find_near_duplicates
 from shelfcast.llm.packing import pack_documents
-from shelfcast.llm.queries import CONTEXT_TOKENS, piece_report, read_documents, rotating_schedules
+from shelfcast.llm.queries import CONTEXT_TOKENS, piece_report, rotating_schedules
+from shelfcast.llm.storage import read_documents
 from shelfcast.sources.folders import output_folder
 
 
@@ -80,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
                 stage(spark, docs, sf_dir).write.parquet(staging.path)
         docs = spark.read.parquet((out / name).path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in the session that ``spark-submit`` has configured, or in a local one."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    run(builder.getOrCreate(), arguments.data_dir, arguments.out_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -17,11 +17,11 @@ from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.quality import judge_quality
 from shelfcast.llm.records import read_records, write_records
 from shelfcast.llm.secret_scan import scan_secrets
+from shelfcast.llm.storage import read_documents, read_pages
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.operators.ranking import running_totals
 from shelfcast.runtime import checkpoint
 from shelfcast.sources.folders import output_folder
-from shelfcast.sources.inputs import input_path
 
 CONTEXT_TOKENS = 1024
 
@@ -29,11 +29,6 @@ CONTEXT_TOKENS = 1024
 CURRICULUM = ([1.5, 0.5], [2.5, 1.5], [2.0, 4.0])
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of a data folder."""
-    return spark.read.parquet(input_path(data_dir, "documents"))
-
-
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each pattern finds, a digest of those, and all spans."""
     spans = F.col("spans")
@@ -83,7 +78,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None =
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page: its article as plain text, with weights learned from pages that mark theirs."""
-    pages = spark.read.parquet(input_path(data_dir, "pages"))
+    pages = read_pages(spark, data_dir)
     extracted = extract_main_text(pages, fit_weights(pages))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

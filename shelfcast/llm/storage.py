@@ -1,4 +1,4 @@
-"""Intermediate tables in the session's shared folder, where they outlive any executor."""
+"""The input tables, and intermediate ones in shared storage, where they outlive any executor."""
 
 import uuid
 from collections.abc import Iterator
@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.runtime import shared_folder
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.inputs import input_path
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus of a data folder, with whatever further columns it has."""
+    return spark.read.parquet(input_path(data_dir, "documents"))
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw web pages of a data folder."""
+    return spark.read.parquet(input_path(data_dir, "pages"))
 
 
 class Workspace(Folder):

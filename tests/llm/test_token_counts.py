@@ -22,8 +22,8 @@ from tests.llm.corpus import (
 )
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\u0085", "'", "'re", "'ll", "s", "the", "é", "!!"]
-PARTS += ["日本", "😀", "123", "e\u0301", "<|endoftext|>", "<|endof", "|>", "a" * 30]
+PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\u0085", "'", "'re", "'ll", "s", "the"]
+PARTS += ["é", "!!", "日本", "😀", "123", "e\u0301", "<|endoftext|>", "<|endof", "|>", "a" * 30]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=2), max_size=120).map("".join)
 
 
