@@ -52,7 +52,7 @@ def judge_quality(
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (equal to an
     earlier line), ``n_repeat_words`` (in a three-word window that recurs), ``n_removed_lines`` and
     ``n_removed_words``. A text fails the base rules if it is too short or too repetitive. It is
-    kept if it passes them and ``min_share_left`` of its words outlast the removal.
+    kept if it passes them and the removal leaves both ``min_words`` and ``min_share_left`` of it.
 
     Lines match regardless of case, spacing and the values of digits; those without a word stay.
     Identical texts count as one document, so copies and repeated rows do not deplete each other,
@@ -65,7 +65,8 @@ def judge_quality(
     words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
     base_failed = (words < limits.min_words) | is_repetitive
-    is_depleted = words - F.col("n_removed_words") < limits.min_share_left * words
+    left = words - F.col("n_removed_words")
+    is_depleted = (left < limits.min_words) | (left < limits.min_share_left * words)
     return map_batches(with_frequent, _measure, _MEASURES).withColumns(
         {"base_failed": base_failed, "kept": ~base_failed & ~is_depleted}
     )
