@@ -21,7 +21,7 @@ from shelfcast.sources.folders import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the languages with which some are labelled.
+    """Keep the documents that are largely in one of the languages with which some are labelled.
 
     Texts that are null or have no letter go, and so does everything if there are no labels at all.
     A document needs no label or id of its own, and repeated rows stay or go together.

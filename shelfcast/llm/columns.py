@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+def text_or_empty(column: Column | str = "text") -> Column:
+    """A text in which null has become empty, and bytes that are no UTF-8 have become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -26,11 +26,14 @@ def row_key() -> Column:
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` that the verdicts mark as ``kept``."""
+    """One whole row of ``docs`` for each ``row_key`` that the verdicts mark as ``kept``.
+
+    Repeated rows are merged before they move, so the join never meets a hot key.
+    """
     return (
         docs.select(row_key(), F.struct("*").alias("document"))
-        .join(verdicts.where("kept"), "row_key", "left_semi")
         .dropDuplicates(["row_key"])
+        .join(verdicts.where("kept"), "row_key", "left_semi")
         .select("document.*")
     )
 

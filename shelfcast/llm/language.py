@@ -42,9 +42,9 @@ class LanguageModel:
         supply_package(SparkSession.active())
 
         def guess(texts: pa.Array) -> pa.Array:
-            return self._guess(texts.fill_null(""))
+            return self._guess(texts)
 
-        return F.arrow_udf(guess, "lang_pred string, score double")(text.cast("string"))
+        return F.arrow_udf(guess, "lang_pred string, score double")(text_or_empty(text))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text without nulls, each language's probability pooled over its bytes."""
@@ -105,7 +105,10 @@ def fit_language_model(
     return LanguageModel(tuple(languages), train(windows, classes, units, steps, seed))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least this probability."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The rows, unchanged, whose text is in a learned language with at least this probability.
+
+    The default lies below one half, so that a text which quotes another language at length stays.
+    """
     guess = model.predict(F.col("text"))
     return docs.where((guess.lang_pred != UNDETERMINED) & (guess.score >= min_score))

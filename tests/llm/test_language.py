@@ -64,6 +64,13 @@ def test_a_text_is_pooled_over_its_whole_length(model):
     assert model.probabilities(pa.array([text]))[0] == pytest.approx([0.25, 0.75], abs=0.03)
 
 
+def test_a_bilingual_text_stays_unless_more_certainty_is_asked_for(spark, model):
+    halves = [prose(200, 1, syllables) for syllables in SYLLABLES.values()]
+    docs = documents(spark, [halves[0], " ".join(halves)])
+    assert keep_identified(docs, model).count() == 2
+    assert_rows(keep_identified(docs, model, min_score=0.8).select("doc_id"), [(0,)])
+
+
 def test_the_fit_ignores_row_order_and_ids(spark, model):
     renumbered = [(-doc_id, text, lang) for doc_id, text, lang in reversed(LABELLED)]
     again = fit_language_model(with_clashes(documents(spark, renumbered, 5)), steps=60)

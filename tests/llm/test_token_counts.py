@@ -66,6 +66,12 @@ def test_odd_rows_and_no_rows(spark):
     assert count_tokens(documents(spark, [])).isEmpty()
 
 
+def test_bytes_that_are_no_text_count_as_replacement_characters(spark):
+    # The stray byte is made up for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert_rows(count_tokens(broken).select("n_tokens"), [(len(library_ids("a\ufffdb")),)])
+
+
 def test_the_report_marks_documents_above_the_context(spark, small_dir):
     report = queries.token_counts(spark, small_dir)
     sizes = {row["doc_id"]: len(library_ids(row["text"])) for row in sample_rows(small_dir)}
