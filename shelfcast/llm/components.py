@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.lookups import lookup
 from shelfcast.llm.storage import Workspace
 from shelfcast.operators.lookup import Lookup
 
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
 
 def _parents(edges: DataFrame, of: str) -> Lookup:
     parents = edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("parent"))
-    return Lookup(parents, [of])
+    return lookup(parents, of)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,0 +1,13 @@
+"""Joins with hot keys, for jobs that make many of them on tables that grow with the corpus."""
+
+from pyspark.sql import DataFrame
+
+from shelfcast.operators.lookup import Lookup
+
+# Spark frees a broadcast only some time after its last use, so a job's lookups add up.
+_LOOKUPS_PER_JOB = 32
+
+
+def lookup(table: DataFrame, *key: str) -> Lookup:
+    """A measured table that is broadcast while very small, and else joined with salted keys."""
+    return Lookup(table, key, share=1 / _LOOKUPS_PER_JOB)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import ids_and_texts, row_key, unit_hash
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.lookups import lookup
 from shelfcast.llm.minhash import Banding, with_shingles, with_sketches, with_table_keys
 from shelfcast.llm.storage import Workspace, scratch
 from shelfcast.llm.verification import BLOCK_SHINGLES, confirmed_links
@@ -51,7 +52,7 @@ def find_near_duplicates(
 
         component_id = F.coalesce("component_id", "doc_id")
         return checkpoint(
-            Lookup(groups, ["digest"])
+            lookup(groups, "digest")
             .join(sketches.drop("halves"), "left")
             .select(
                 "doc_id",
@@ -87,7 +88,7 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
     """
     lot = unit_hash("digest").alias("lot")
     halves = nodes.select("node", lot, F.explode("halves").alias("half"))
-    shared = Lookup(halves.groupBy("half").count().where(F.col("count") > 1), ["half"])
+    shared = lookup(halves.groupBy("half").count().where(F.col("count") > 1), "half")
     sociable = (
         shared.join(halves)
         .groupBy("node")
@@ -111,12 +112,13 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
         .agg(F.min("key").alias("key"))
         .drop("members", "roster")
     )
-    return Lookup(buckets, ["key"]).join(keyed.select("key", "node"))
+    return lookup(buckets, "key").join(keyed.select("key", "node"))
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """The ``text`` of each node in a bucket, and as ``home`` the most central of its leaders."""
     homes = memberships.groupBy("node").agg(F.max_by("leader", "leader_centrality").alias("home"))
+    # This join gets the whole broadcast limit, since beyond it all texts are shuffled.
     wanted = Lookup(homes.join(nodes.select("node", "row_key"), "node"), ["row_key"])
     return wanted.join(texts).drop("row_key").dropDuplicates(["node"])
 
@@ -129,4 +131,4 @@ def _smallest_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
         .select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     )
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return Lookup(smallest, ["root"]).join(grouped).select("digest", "component_id")
+    return lookup(smallest, "root").join(grouped).select("digest", "component_id")

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.lookups import lookup
 from shelfcast.llm.storage import Workspace
 from shelfcast.llm.tasks import runs
-from shelfcast.operators.lookup import Lookup
 
 # A block holds about this many shingles. Counting some extra for each set also bounds their number.
 BLOCK_SHINGLES = 250_000
@@ -57,7 +57,7 @@ def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
     is_linked = _is_similar(common, size, home_size, min_percent)
     cell = 2 * F.col("home") + F.col("is_linked").cast("long")
     return (
-        Lookup(homes, ["home"])
+        lookup(homes, "home")
         .join(sets)
         .select("node", "home", size.alias("size"), is_linked.alias("is_linked"))
         .withColumn("cell", cell)
@@ -68,7 +68,7 @@ def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The memberships of buckets that hold more than one clan."""
     clans = members.groupBy("key").agg((F.min("clan") != F.max("clan")).alias("is_mixed"))
-    mixed = Lookup(clans.where("is_mixed").select("key"), ["key"])
+    mixed = lookup(clans.where("is_mixed").select("key"), "key")
     return mixed.join(members.select("key", "node", "size", "cell", "clan"), "left_semi")
 
 
@@ -87,7 +87,7 @@ def _sharing_enough(members: DataFrame, sets: DataFrame, min_percent: int) -> Da
         .groupBy("clan")
         .agg(F.sum("change").alias("shared"))
     )
-    with_shared = Lookup(shared, ["clan"]).join(members)
+    with_shared = lookup(shared, "clan").join(members)
     return with_shared.where(100 * F.col("shared") >= min_percent * F.col("size")).drop("shared")
 
 
@@ -97,7 +97,7 @@ def _meetings(members: DataFrame) -> DataFrame:
         F.min("clan").alias("first_clan"), F.max("clan").alias("last_clan")
     )
     return (
-        Lookup(cells, ["key"])
+        lookup(cells, "key")
         .join(members)
         .where((F.col("first_clan") != F.col("clan")) | (F.col("last_clan") != F.col("clan")))
         .select("node", "size", "cell", "other")
@@ -113,7 +113,7 @@ def _tiled(meetings: DataFrame, sets: DataFrame, block_shingles: int) -> DataFra
     own = F.array("cell", F.pmod(F.xxhash64("node"), "n"))
     opposite = F.array("other", "other_block")
     return (
-        Lookup(both_sides, ["cell", "other"])
+        lookup(both_sides, "cell", "other")
         .join(meetings)
         .join(sets.select("node", "shingles"), "node")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_n") - 1)))
