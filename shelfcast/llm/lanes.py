@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANE_BITS = 12
 
+def with_lanes(rows: DataFrame) -> DataFrame:
+    """Add the ``lane`` of each 64-bit ``hash``, with about as many lanes as a shuffle has tasks.
 
-def lane_of(row_hash: Column) -> Column:
-    """The lane of a 64-bit hash. Lanes rise with the hash, so their number changes no result."""
-    return F.shiftright(row_hash, 64 - LANE_BITS).cast("int")
+    Lanes rise with the hash, so their number changes no result.
+    """
+    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    return rows.withColumn("lane", F.shiftright("hash", 64 - bits).cast("int"))
 
 
 def lane_starts(rows: DataFrame, group: str, amount: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import SEED
 from shelfcast.llm.columns import let, prefix_sums, text_or_empty, word_count
-from shelfcast.llm.lanes import lane_of, lane_starts, with_amount_before
+from shelfcast.llm.lanes import lane_starts, with_amount_before, with_lanes
 from shelfcast.operators.ranking import running_totals
 from shelfcast.runtime import checkpoint
 
@@ -43,7 +43,7 @@ def plan_mix(
         _source_key().alias("source_key"),
         size.alias("size"),
         row_hash.alias("hash"),
-    ).withColumn("lane", lane_of(F.col("hash")))
+    ).transform(with_lanes)
 
     lanes = checkpoint(lane_starts(rows, "source_key", F.col("size")))
     sources = lanes.groupBy("source_key").agg(F.max("group_total").alias("source_size"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import ids_and_texts
 from shelfcast.llm.encoding import Vocabulary
-from shelfcast.llm.lanes import lane_of, lane_starts, with_amount_before
+from shelfcast.llm.lanes import lane_starts, with_amount_before, with_lanes
 from shelfcast.llm.storage import Workspace
 from shelfcast.llm.tasks import Batches, from_bytes, map_batches, offsets_of, slices
 from shelfcast.operators.lookup import Lookup
@@ -50,7 +50,7 @@ def pack_documents(
 
     is_full = F.col("length") == capacity
     row_hash = F.xxhash64(F.coalesce("doc_id", "row"))
-    partial = pieces.where(~is_full).withColumns({"hash": row_hash, "lane": lane_of(row_hash)})
+    partial = with_lanes(pieces.where(~is_full).withColumn("hash", row_hash))
     plan = PackingPlan(dict(partial.groupBy("length").count().collect()), capacity)
 
     one = F.lit(1)
