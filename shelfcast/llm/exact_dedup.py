@@ -33,6 +33,9 @@ MAX_DEPTH = 22
 # How many times more than an even spread would need a bucket may split. Beyond that it overflows.
 _SPARE_SPLITS = 3
 
+# Owners take whole buckets, so with only one or two each some would get twice the work of others.
+_MIN_BUCKETS_PER_OWNER = 2
+
 # Every run of white space except a lone space, which is already what it should become.
 _UNTIDY_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -180,7 +183,7 @@ def _directory_for(entries: DataFrame, bucket_bytes: int, tasks: int) -> Directo
     """Copies of a text take no room in a bucket, so each key counts once."""
     sizes = checkpoint(entries.groupBy("key").agg(F.max(F.length("content")).alias("bytes")))
     total = max(sizes.agg(F.sum("bytes")).head()[0] or 0, 1)
-    capacity = min(bucket_bytes, math.ceil(total / tasks))
+    capacity = min(bucket_bytes, math.ceil(total / (_MIN_BUCKETS_PER_OWNER * tasks)))
     depth = min(MAX_DEPTH, math.ceil(math.log2(total / capacity)) + _SPARE_SPLITS)
     by_slot = sizes.groupBy(_slot(F.col("key"), depth)).sum("bytes").toArrow()
     loads = np.zeros(2**depth, np.int64)
