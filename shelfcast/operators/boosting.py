@@ -15,8 +15,6 @@ from shelfcast.operators.encoding import Encoding
 from shelfcast.runtime import checkpoint
 from shelfcast.schemas import MONTHLY_KEY
 
-_SPLIT_CANDIDATES = 64
-
 # How many training rows a core's share of the cluster's memory is expected to cache.
 _CACHED_ROWS_PER_CORE = 1_000_000
 
@@ -26,7 +24,8 @@ class TreeSettings:
     """How trees are grown. They grow level by level, to the depth that ``max_leaves`` allows.
 
     Each level costs a pass over the training rows, so the default trees are shallow and make up for
-    it with a higher learning rate.
+    it with a higher learning rate. Splits fall between ``bins`` quantiles of an input; with too few
+    of them the largest series, which dominate the error in units, all get the same forecast.
     """
 
     rounds: int = 100
@@ -35,6 +34,7 @@ class TreeSettings:
     min_leaf_rows: int = 20
     feature_fraction: float = 1.0
     row_fraction: float = 1.0
+    bins: int = 256
     seed: int = SEED
 
     def regressor(self) -> GBTRegressor:
@@ -47,7 +47,7 @@ class TreeSettings:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.feature_fraction)),
             subsamplingRate=self.row_fraction,
-            maxBins=_SPLIT_CANDIDATES,
+            maxBins=self.bins,
             seed=self.seed,
         )
 
