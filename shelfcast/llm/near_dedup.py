@@ -118,8 +118,10 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
 def _candidates(texts: DataFrame, nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """The ``text`` of each node in a bucket, and as ``home`` the most central of its leaders."""
     homes = memberships.groupBy("node").agg(F.max_by("leader", "leader_centrality").alias("home"))
+    chosen = homes.select(F.col("home").alias("node"), F.lit(True).alias("is_home")).distinct()
+    located = homes.join(chosen, "node", "left").join(nodes.select("node", "row_key"), "node")
     # This join gets the whole broadcast limit, since beyond it all texts are shuffled.
-    wanted = Lookup(homes.join(nodes.select("node", "row_key"), "node"), ["row_key"])
+    wanted = Lookup(located, ["row_key"])
     return wanted.join(texts).drop("row_key").dropDuplicates(["node"])
 
 

@@ -32,7 +32,8 @@ def confirmed_links(
 ) -> DataFrame:
     """Edges that connect whatever the similar pairs within the buckets would connect.
 
-    ``memberships`` has ``key`` and ``node``; ``sets`` has ``node``, ``home`` and ``shingles``.
+    ``memberships`` has ``key`` and ``node``; ``sets`` has each ``node`` with its ``shingles``, its
+    ``home`` and whether it ``is_home`` to any.
     """
     nodes = work.store(_compared_with_home(sets, min_percent), "nodes")
     to_home = nodes.where("is_linked").select("node", "home")
@@ -50,16 +51,17 @@ def _is_similar(common, size, other_size, min_percent: int):
 
 
 def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
-    homes = sets.select(F.col("node").alias("home"), F.col("shingles").alias("home_shingles"))
-    homes = homes.join(sets.select("home").distinct(), "home", "left_semi")
+    homes = sets.where("is_home").select("node", "shingles").toDF("home", "home_shingles")
+    is_away = F.col("node") != F.col("home")
     both = F.array_intersect("shingles", "home_shingles")
     size, home_size, common = (F.size(s).cast("long") for s in ("shingles", "home_shingles", both))
     is_linked = _is_similar(common, size, home_size, min_percent)
     cell = 2 * F.col("home") + F.col("is_linked").cast("long")
     return (
         lookup(homes, "home")
-        .join(sets)
+        .join(sets.where(is_away))
         .select("node", "home", size.alias("size"), is_linked.alias("is_linked"))
+        .union(sets.where(~is_away).select("node", "home", size, F.lit(True)))
         .withColumn("cell", cell)
         .withColumn("clan", F.when(F.col("is_linked"), cell).otherwise(2 * F.col("node")))
     )
@@ -75,7 +77,8 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 def _sharing_enough(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """A link to another clan needs that share of the set's shingles to occur outside its own."""
     held = (
-        sets.join(members.select("node", "clan").distinct(), "node")
+        lookup(members.select("node", "clan").distinct(), "node")
+        .join(sets)
         .select("clan", F.explode("shingles").alias("shingle"))
         .distinct()
     )
@@ -112,10 +115,11 @@ def _tiled(meetings: DataFrame, sets: DataFrame, block_shingles: int) -> DataFra
     both_sides = sides.join(sides.toDF("other", "cell", "other_n"), ["cell", "other"])
     own = F.array("cell", F.pmod(F.xxhash64("node"), "n"))
     opposite = F.array("other", "other_block")
+    needed = lookup(meetings.select("node").distinct(), "node").join(sets, "left_semi")
     return (
         lookup(both_sides, "cell", "other")
         .join(meetings)
-        .join(sets.select("node", "shingles"), "node")
+        .join(needed.select("node", "shingles"), "node")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_n") - 1)))
         .select(
             F.xxhash64(F.least(own, opposite), F.greatest(own, opposite)).alias("tile"),
