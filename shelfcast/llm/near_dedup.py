@@ -80,11 +80,11 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
-    """The ``key`` of each bucket of two or more, with every ``node`` in it and its ``leader``.
+    """Each ``node`` that shares a table key with another, and the ``leader`` of every such bucket.
 
     A half key that no other node has cannot be part of a shared key, so keys are formed from the
-    rest. A node whose half keys are widely shared lies near the middle of its group; the most
-    central leads a bucket. Of buckets with the very same members, one is enough.
+    rest. A node whose half keys are widely shared lies near the middle of its group, and the most
+    central leads a bucket. The hundreds of buckets that a close copy is in thus have few leaders.
     """
     lot = unit_hash("digest").alias("lot")
     halves = nodes.select("node", lot, F.explode("halves").alias("half"))
@@ -103,16 +103,13 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
         keyed.groupBy("key")
         .agg(
             F.count("*").alias("members"),
-            F.bit_xor(F.xxhash64("node")).alias("roster"),
             F.max_by("node", "centrality").alias("leader"),
             F.max("centrality").alias("leader_centrality"),
         )
         .where(F.col("members") > 1)
-        .groupBy("members", "roster", "leader", "leader_centrality")
-        .agg(F.min("key").alias("key"))
-        .drop("members", "roster")
+        .drop("members")
     )
-    return lookup(buckets, "key").join(keyed.select("key", "node"))
+    return lookup(buckets, "key").join(keyed.select("key", "node")).drop("key").distinct()
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, memberships: DataFrame) -> DataFrame:

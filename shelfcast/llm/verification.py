@@ -1,15 +1,16 @@
 """Confirming candidate buckets on full shingle sets without listing the pairs in a bucket.
 
-Only connectivity matters, so the work shrinks in three steps, none of which loses a link:
+The buckets that one set leads make up its *circle*, so every candidate pair shares a circle. Only
+connectivity matters, and the work shrinks in three steps, none of which loses a link:
 
-1. Each set is compared with its *home*, the most central set that it shares a bucket with. This
-   settles a group of close copies, however large, with one comparison per member. The sets linked
-   to one home form a *clan*, and every other set is a clan by itself.
-2. Where a bucket still holds several clans, a set drops out if too few of its clan's shingles occur
+1. Each set is compared with its *home*, the most central of its leaders. This settles a group of
+   close copies, however large, with one comparison per member. The sets linked to one home form a
+   *clan*, and every other set is a clan by itself.
+2. Where a circle still holds several clans, a set drops out if too few of its clan's shingles occur
    in any other clan. This removes documents that merely share a passage.
 3. The rest are compared in *tiles* of two bounded blocks each, by matrix products. A tile returns
    a spanning forest of its links. Blocks are cut from *cells*: the linked, or the unlinked, sets of
-   one home. A set is sent only towards cells that it shares a bucket with.
+   one home. A set is sent only towards cells that it shares a circle with.
 """
 
 import numpy as np
@@ -30,14 +31,14 @@ _COLUMNS_AT_ONCE = 4096
 def confirmed_links(
     memberships: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int, work: Workspace
 ) -> DataFrame:
-    """Edges that connect whatever the similar pairs within the buckets would connect.
+    """Edges that connect whatever the similar pairs within the circles would connect.
 
-    ``memberships`` has ``key`` and ``node``; ``sets`` has each ``node`` with its ``shingles``, its
-    ``home`` and whether it ``is_home`` to any.
+    ``memberships`` has ``node`` and ``leader``; ``sets`` has each ``node`` with its ``shingles``,
+    its ``home`` and whether it ``is_home`` to any.
     """
     nodes = work.store(_compared_with_home(sets, min_percent), "nodes")
     to_home = nodes.where("is_linked").select("node", "home")
-    contested = work.store(_in_mixed_buckets(memberships.join(nodes, "node")), "contested")
+    contested = work.store(_in_mixed_circles(memberships.join(nodes, "node")), "contested")
     hopeful = work.store(_sharing_enough(contested, sets, min_percent), "hopeful")
     tiles = _tiled(work.store(_meetings(hopeful), "meetings"), sets, block_shingles)
     in_tiles = tiles.groupBy("tile").applyInArrow(
@@ -67,11 +68,11 @@ def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The memberships of buckets that hold more than one clan."""
-    clans = members.groupBy("key").agg((F.min("clan") != F.max("clan")).alias("is_mixed"))
-    mixed = lookup(clans.where("is_mixed").select("key"), "key")
-    return mixed.join(members.select("key", "node", "size", "cell", "clan"), "left_semi")
+def _in_mixed_circles(members: DataFrame) -> DataFrame:
+    """The memberships of circles that hold more than one clan."""
+    clans = members.groupBy("leader").agg((F.min("clan") != F.max("clan")).alias("is_mixed"))
+    mixed = lookup(clans.where("is_mixed").select("leader"), "leader")
+    return mixed.join(members.select("leader", "node", "size", "cell", "clan"), "left_semi")
 
 
 def _sharing_enough(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -95,12 +96,12 @@ def _sharing_enough(members: DataFrame, sets: DataFrame, min_percent: int) -> Da
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Each node with every ``other`` cell where a set of another clan shares a bucket with it."""
-    cells = members.groupBy("key", F.col("cell").alias("other")).agg(
+    """Each node with every ``other`` cell where a set of another clan shares a circle with it."""
+    cells = members.groupBy("leader", F.col("cell").alias("other")).agg(
         F.min("clan").alias("first_clan"), F.max("clan").alias("last_clan")
     )
     return (
-        lookup(cells, "key")
+        lookup(cells, "leader")
         .join(members)
         .where((F.col("first_clan") != F.col("clan")) | (F.col("last_clan") != F.col("clan")))
         .select("node", "size", "cell", "other")
