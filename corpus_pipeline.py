@@ -9,12 +9,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.columns import kept_rows
+from shelfcast.llm.columns import kept_rows, stored_order
 from shelfcast.llm.exact_dedup import find_exact_duplicates
 from shelfcast.llm.language import fit_language_model, keep_identified
 from shelfcast.llm.mixing import in_training_order, plan_mix
 from shelfcast.llm.near_dedup import find_near_duplicates
-from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.packing import pack_in_order
 from shelfcast.llm.queries import CONTEXT_TOKENS, piece_report, rotating_schedules
 from shelfcast.llm.storage import read_documents
 from shelfcast.sources.folders import output_folder
@@ -56,9 +56,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its token ids and its place in a sequence.
 
+    Sequence ids count from 0 along the stored order of the rows, so they follow the curriculum.
     A document that the mix repeats is packed once for each copy. A null text is just the end id.
     """
-    return piece_report(pack_documents(docs, capacity=CONTEXT_TOKENS), "ids")
+    return piece_report(pack_in_order(docs, stored_order(), capacity=CONTEXT_TOKENS), "ids")
 
 
 STAGES = [

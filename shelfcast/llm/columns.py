@@ -38,6 +38,18 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def stored_order() -> Column:
+    """Sorts the rows of one table as they lie in its files, though Spark reads large files first.
+
+    It holds for one reading only, so store it before using it twice.
+    """
+    return F.struct(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def unit_hash(*columns: Column | str) -> Column:
     """A repeatable number from 0 up to 1, spread evenly over different values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

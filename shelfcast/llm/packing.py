@@ -5,7 +5,8 @@ matching. The smaller pieces then fill the tightest gap that takes them, longest
 
 Pieces of one length are interchangeable. So the packing is solved once for the whole corpus on the
 histogram of lengths, whose size depends on the capacity alone, and each piece finds its place from
-its rank among those of its length. No space is lost at partition borders.
+its rank among those of its length. No space is lost at partition borders. For the same reason such
+pieces can swap places for free, which is how sequences come to follow a training order.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -14,18 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.llm.columns import ids_and_texts
 from shelfcast.llm.encoding import Vocabulary
 from shelfcast.llm.lanes import lane_starts, with_amount_before, with_lanes
-from shelfcast.llm.storage import Workspace
+from shelfcast.llm.storage import Workspace, scratch
 from shelfcast.llm.tasks import Batches, from_bytes, map_batches, offsets_of, slices
 from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.ranking import running_totals
 
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids"]
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECES = "piece int, start long, length long, ids binary"
 
 
 def pack_documents(
@@ -41,36 +44,38 @@ def pack_documents(
     each packed. Pieces of equal length take their places in the order of a hash of their ids.
     Other columns are ignored, and no rows give no rows.
     """
-    if capacity < 1:
-        raise ValueError("A sequence needs room for at least one token.")
-    spark = docs.sparkSession
-    cut = _cut(docs, Vocabulary.load(tokenizer_path), capacity, end_id)
-    numbered = cut.withColumn("row", F.monotonically_increasing_id())
-    pieces = Workspace(spark).store(numbered, "pieces")
+    cut = _cut(ids_and_texts(docs), Vocabulary.load(tokenizer_path), capacity, end_id)
+    pieces = Workspace(docs.sparkSession).store(cut, "pieces")
+    queued = pieces.withColumn("hash", F.xxhash64(F.coalesce("doc_id", "row")))
+    return _placed(queued, capacity, _PIECE_COLUMNS)
+
+
+def pack_in_order(
+    docs: DataFrame,
+    order: Column,
+    tokenizer_path: str | None = None,
+    capacity: int = 1024,
+    end_id: int = 2,
+) -> DataFrame:
+    """As ``pack_documents``, in just as few sequences, but numbered from 0 along ``order``.
 
-    is_full = F.col("length") == capacity
-    row_hash = F.xxhash64(F.coalesce("doc_id", "row"))
-    partial = with_lanes(pieces.where(~is_full).withColumn("hash", row_hash))
-    plan = PackingPlan(dict(partial.groupBy("length").count().collect()), capacity)
+    Each sequence draws a lot. Within a length, the earliest piece takes the place with the lowest
+    lot, so pieces that share a sequence come from about the same time. Sequences are then numbered
+    by the mean position of their tokens. Full pieces keep their order exactly. The others keep it
+    the better, the more there are of their length and the more evenly these spread over time.
 
-    one = F.lit(1)
-    ranked = with_amount_before(
-        partial, lane_starts(partial, "length", one), "length", one, ["hash", "row"]
-    )
-    place = F.col("amount_before") - F.col("first_rank")
-    placed = (
-        Lookup(spark.createDataFrame(plan.table()), ["length"])
-        .join(ranked.select(*_PIECE_COLUMNS, "amount_before"))
-        .where((place >= 0) & (place < F.col("pieces")))
-        .select(
-            *_PIECE_COLUMNS,
-            F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence")),
-            F.col("first_offset") + place % F.col("per_sequence") * F.col("length"),
-        )
-    )
-    # A full piece is a sequence by itself and need not move.
-    whole = pieces.where(is_full).select(*_PIECE_COLUMNS, F.col("row") + plan.sequences, F.lit(0))
-    return placed.union(whole).toDF(*_PIECE_COLUMNS, "sequence_id", "offset")
+    ``order`` may be of any sortable type. Null comes first, and ties stay in the order in which
+    they are read. All other odd rows are handled as in ``pack_documents``.
+    """
+    rows = ids_and_texts(docs, order.alias("order"))
+    kept = Workspace(docs.sparkSession)
+    pieces = kept.store(_cut(rows, Vocabulary.load(tokenizer_path), capacity, end_id), "pieces")
+    with scratch(docs.sparkSession) as work:
+        timed = work.store(_timed(pieces), "timed")
+        places = work.store(_placed(timed, capacity, ["length"]), "places")
+        seated = work.store(_seated(timed, places), "seated")
+        seats = kept.store(_numbered_by_time(seated), "seats")
+    return pieces.join(seats, "row").select(*_PIECE_COLUMNS, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -170,7 +175,11 @@ class PackingPlan:
         return run._replace(gap=run.gap - per_sequence * length)
 
 
-def _cut(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
+def _cut(rows: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
+    """Replace each ``text`` by its pieces, each with a number of its own as ``row``."""
+    if capacity < 1:
+        raise ValueError("A sequence needs room for at least one token.")
+
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches):
             ids, offsets = vocabulary.encoder().encode(batch["text"], end_id)
@@ -181,9 +190,77 @@ def _cut(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) ->
             end = sizes[owner] - (counts[owner] - 1 - piece) * capacity
             start = np.maximum(end - capacity, 0)
             content = from_bytes(ids, ids.itemsize * offsets_of(end - start)).cast(pa.binary())
-            yield pa.record_batch(
-                [batch["doc_id"].take(owner), piece.astype(np.int32), start, end - start, content],
-                _PIECE_COLUMNS,
+            yield (
+                batch.drop_columns("text")
+                .take(owner)
+                .append_column("piece", pa.array(piece, pa.int32()))
+                .append_column("start", pa.array(start))
+                .append_column("length", pa.array(end - start))
+                .append_column("ids", content)
             )
 
-    return map_batches(ids_and_texts(docs), cut, _PIECES)
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_PIECES)])
+    return map_batches(rows, cut, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _placed(pieces: DataFrame, capacity: int, columns: list[str]) -> DataFrame:
+    """Some columns of each piece, and the ``sequence_id`` and ``offset`` due to its ``hash``."""
+    is_full = F.col("length") == capacity
+    partial = pieces.where(~is_full)
+    plan = PackingPlan(dict(partial.groupBy("length").count().collect()), capacity)
+    place = F.col("rank") - F.col("first_rank")
+    placed = (
+        Lookup(pieces.sparkSession.createDataFrame(plan.table()), ["length"])
+        .join(_ranked(partial, "row").select(*columns, "rank"))
+        .where((place >= 0) & (place < F.col("pieces")))
+        .select(
+            *columns,
+            F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence")),
+            F.col("first_offset") + place % F.col("per_sequence") * F.col("length"),
+        )
+    )
+    # A full piece is a sequence by itself and need not move.
+    whole = pieces.where(is_full).select(*columns, F.col("row") + plan.sequences, F.lit(0))
+    return placed.union(whole).toDF(*columns, "sequence_id", "offset")
+
+
+def _ranked(rows: DataFrame, *tie_breaks: str) -> DataFrame:
+    """Add each row's ``rank``, from 0, by ``hash`` among the rows of its ``length``."""
+    laned, one = with_lanes(rows), F.lit(1)
+    starts = lane_starts(laned, "length", one)
+    ranked = with_amount_before(laned, starts, "length", one, ["hash", *tie_breaks])
+    return ranked.withColumnRenamed("amount_before", "rank")
+
+
+def _timed(pieces: DataFrame) -> DataFrame:
+    """Each piece's ``time``, the share of all tokens before its middle, also as 64-bit ``hash``."""
+    along = running_totals(
+        pieces.select("row", "length", "order"),
+        [F.col("order"), F.col("row")],
+        {"tokens": F.col("length")},
+    )
+    time = (F.col("running_tokens") - F.col("length") / 2) / F.col("total_tokens")
+    spread = ((time - 0.5) * float(2**64)).cast("long")
+    return along.select("row", "length", time.alias("time"), spread.alias("hash"))
+
+
+def _seated(timed: DataFrame, places: DataFrame) -> DataFrame:
+    """Give the pieces of each length, earliest first, its places in the order of their lots."""
+    drawn = _ranked(places.withColumn("hash", F.xxhash64("sequence_id")), "sequence_id", "offset")
+    return (
+        _ranked(timed, "row")
+        .select("length", "rank", "row", "time")
+        .join(drawn.select("length", "rank", "sequence_id", "offset"), ["length", "rank"])
+        .drop("rank")
+    )
+
+
+def _numbered_by_time(seated: DataFrame) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``row``, with sequences counted by mean time."""
+    # A sequence has no more pieces than tokens, which bounds the list.
+    sequences = seated.groupBy("sequence_id").agg(
+        (F.sum(F.col("time") * F.col("length")) / F.sum("length")).alias("time"),
+        F.collect_list(F.struct("row", "offset")).alias("members"),
+    )
+    counted = running_totals(sequences, [F.col("time"), F.col("sequence_id")], {"count": F.lit(1)})
+    return counted.select((F.col("running_count") - 1).alias("sequence_id"), F.inline("members"))

@@ -18,8 +18,8 @@ DOCUMENTS = pa.schema(
 
 # Names that the operators use for their own working and result columns.
 CLASHING = """amount bucket content count document entry frequent guess hash host ids kept key lane
-    length n_tokens node piece position positions rank row row_key score size source_key spans start
-    target weight""".split()
+    length n_tokens node order piece position positions rank row row_key score size source_key spans
+    start target time weight""".split()
 
 _SYLLABLES = "ba de ki lo mu na pe ri so tu va we xi yo zu an er in on ul".split()
 

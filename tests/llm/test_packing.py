@@ -2,13 +2,19 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
-from shelfcast.llm.packing import PackingPlan, assemble_sequences, pack_documents
+from shelfcast.llm.columns import stored_order
+from shelfcast.llm.packing import PackingPlan, assemble_sequences, pack_documents, pack_in_order
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, sample_rows, with_clashes
 
 
@@ -56,9 +62,11 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(PackingPlan(histogram, 1024).placements) < 10_000
 
 
-def test_odd_rows_are_cut_and_packed_without_loss(spark):
+@pytest.mark.parametrize("order", [None, "source"])
+def test_odd_rows_are_cut_and_packed_without_loss(spark, order):
+    pack = partial(pack_in_order, order=F.col(order)) if order else pack_documents
     rows = [*ODD_ROWS, (20, " a" * 63), (21, " a" * 64), (22, " a" * 127)]
-    pieces = pack_documents(with_clashes(documents(spark, rows)), capacity=64).collect()
+    pieces = pack(with_clashes(documents(spark, rows)), capacity=64).collect()
     expected = []
     for doc_id, text, *_ in rows:
         ids = np.array([*library_ids(text), 2], "<u4")
@@ -70,7 +78,7 @@ def test_odd_rows_are_cut_and_packed_without_loss(spark):
     assert Counter((*piece[:4], bytes(piece.ids)) for piece in pieces) == Counter(expected)
     fills = gapless_fills((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
     assert fills == packed_one_by_one([piece.length for piece in pieces], 64)
-    assert pack_documents(documents(spark, [])).isEmpty()
+    assert pack(documents(spark, [])).isEmpty()
 
 
 def test_one_length_may_hold_most_rows_and_sequences_assemble_in_order(spark):
@@ -83,6 +91,27 @@ def test_one_length_may_hold_most_rows_and_sequences_assemble_in_order(spark):
     assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(len(texts)))
 
 
+def test_sequences_follow_the_given_order_and_are_no_more_for_it(spark):
+    lengths = np.random.default_rng(1).integers(1, 17, 8000).tolist()
+    docs = documents(spark, [" a" * (length - 1) for length in lengths])
+    pieces = pack_in_order(docs, -F.col("doc_id"), capacity=16).collect()
+    fills = gapless_fills((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
+    assert len(fills) == PackingPlan(Counter(lengths), 16).sequences
+    assert {piece.sequence_id for piece in pieces} == set(range(len(fills)))
+    drift = [1 - piece.doc_id / len(lengths) - piece.sequence_id / len(fills) for piece in pieces]
+    assert np.abs(drift).max() < 0.1
+
+
+def test_stored_order_holds_across_files_of_any_size_and_their_splits(spark, tmp_path, configure):
+    for number, ids in enumerate([range(0, 20), range(20, 900), range(900, 1000)]):
+        table = pa.table({"doc_id": [-doc_id for doc_id in ids], "text": [" a" * 7] * len(ids)})
+        pq.write_table(table, tmp_path / f"part-{number}.parquet", row_group_size=50)
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    pieces = pack_in_order(spark.read.parquet(str(tmp_path)), stored_order(), capacity=4)
+    found = pieces.orderBy("sequence_id").select("doc_id", "piece").collect()
+    assert found == [(-doc_id, piece) for doc_id in range(1000) for piece in (0, 1)]
+
+
 def test_the_sample_corpus_is_packed_close_to_the_lower_bound(spark, small_dir):
     pieces = queries.packed_sequences(spark, small_dir).collect()
     fills = gapless_fills((piece.sequence_id, piece.offset, piece.length) for piece in pieces)

@@ -2,11 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from tests.helpers import assert_rows, assert_same_table
-from tests.llm.corpus import ODD_ROWS, documents, library_ids, sample_rows, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, sample_rows, with_clashes
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -37,6 +38,18 @@ def test_odd_rows_are_mixed_and_every_copy_is_packed(spark):
     assert_rows(packed, [(sum(len(library_ids(row.text)) + 1 for row in rows),)])
 
 
+def test_the_curriculum_reaches_the_packed_sequences(spark, tmp_path):
+    rows = [(at, prose(40 + at % 7, at), "en", "abbccc"[at % 6]) for at in range(6000)]
+    STAGES["source_mix"](spark, documents(spark, rows), "").write.parquet(f"{tmp_path}/mixed")
+    packed = STAGES["packing"](spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    sources = [rows[piece.doc_id][3] for piece in packed.orderBy("sequence_id").collect()]
+    first, _, last = np.array_split(np.array(sources), 3)
+    # The mean weights over the first and the last third of training, which add up to 6.
+    for third, weights in ((first, [4 / 3, 7 / 3, 7 / 3]), (last, [2 / 3, 5 / 3, 11 / 3])):
+        shares = [(third == source).mean() for source in "abc"]
+        assert shares == pytest.approx(np.array(weights) / 6, abs=0.02)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
