@@ -27,8 +27,14 @@ _supplying = Lock()
 
 def map_batches(table: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function of this package, which executors need not have installed."""
+
+    def work_then_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Spark keeps idle workers, in which Arrow would hold on to the most it ever needed.
+        pa.default_memory_pool().release_unused()
+
     supply_package(table.sparkSession)
-    return table.mapInArrow(work, schema)
+    return table.mapInArrow(work_then_release, schema)
 
 
 def slices(batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES) -> Batches:
