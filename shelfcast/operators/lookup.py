@@ -1,7 +1,7 @@
 """Joining rows with hot keys to a table that has one row per key."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,19 @@ class Lookup:
 
     While its measured size is within the limit it is broadcast, and the other side does not move.
     Beyond that the join shuffles, with each hot key spread over many tasks. A job that holds many
-    lookups at once gives each a ``share`` of the limit.
+    lookups at once gives each a ``share`` of the limit. The table is checkpointed, unless ``keep``
+    names another way not to compute it twice.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], share: float = 1.0):
+    def __init__(
+        self,
+        table: DataFrame,
+        key: Sequence[str],
+        share: float = 1.0,
+        keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    ):
         self.key = list(key)
-        self.table = checkpoint(table)
+        self.table = keep(table)
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         size = self.table.agg(F.sum(_row_bytes(table))).head()[0] or 0
         self.is_small = size <= share * limit
