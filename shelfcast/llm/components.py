@@ -5,7 +5,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.lookups import lookup
 from shelfcast.llm.storage import Workspace
 from shelfcast.operators.lookup import Lookup
 
@@ -22,24 +21,25 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
         edges = work.store(edges.where(F.col("high") != F.col("low")).distinct(), f"edges-{step}")
         if _are_stars(edges):
             return edges.union(edges.select("low", "low").distinct()).toDF("node", "root")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, work), work)
 
 
-def _parents(edges: DataFrame, of: str) -> Lookup:
+def _parents(edges: DataFrame, work: Workspace, of: str) -> Lookup:
     parents = edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("parent"))
-    return lookup(parents, of)
+    return work.lookup(parents, of)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, work: Workspace) -> DataFrame:
     """Every node hands its larger neighbours to its smallest neighbour."""
-    with_parent = _parents(edges, of="low").join(edges, "left")
+    with_parent = _parents(edges, work, of="low").join(edges, "left")
     return with_parent.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, work: Workspace) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return _parents(edges, of="high").join(edges).select(child, "parent").toDF("high", "low")
+    with_parent = _parents(edges, work, of="high").join(edges)
+    return with_parent.select(child, "parent").toDF("high", "low")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import ids_and_texts, row_key, unit_hash
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.lookups import lookup
 from shelfcast.llm.minhash import Banding, with_shingles, with_sketches, with_table_keys
 from shelfcast.llm.storage import Workspace, scratch
 from shelfcast.llm.verification import BLOCK_SHINGLES, confirmed_links
-from shelfcast.operators.lookup import Lookup
 from shelfcast.runtime import checkpoint
 
 
@@ -45,14 +43,14 @@ def find_near_duplicates(
         sketches = work.store(sketched.withColumn("doc_id", F.col("row_key")[0]), "sketches")
         nodes = work.store(_distinct_sets(sketches), "distinct-sets")
         memberships = work.store(_bucket_members(nodes, work), "memberships")
-        candidates = _candidates(texts, nodes, memberships)
+        candidates = _candidates(texts, nodes, memberships, work)
         sets = work.store(with_shingles(candidates, shingle_words), "sets")
         links = confirmed_links(memberships, sets, min_percent, block_shingles, work)
-        groups = _smallest_ids(nodes, connected_components(links, work))
+        groups = _smallest_ids(nodes, connected_components(links, work), work)
 
         component_id = F.coalesce("component_id", "doc_id")
         return checkpoint(
-            lookup(groups, "digest")
+            work.lookup(groups, "digest")
             .join(sketches.drop("halves"), "left")
             .select(
                 "doc_id",
@@ -88,7 +86,7 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
     """
     lot = unit_hash("digest").alias("lot")
     halves = nodes.select("node", lot, F.explode("halves").alias("half"))
-    shared = lookup(halves.groupBy("half").count().where(F.col("count") > 1), "half")
+    shared = work.lookup(halves.groupBy("half").count().where(F.col("count") > 1), "half")
     sociable = (
         shared.join(halves)
         .groupBy("node")
@@ -109,20 +107,22 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return lookup(buckets, "key").join(keyed.select("key", "node")).drop("key").distinct()
+    return work.lookup(buckets, "key").join(keyed.select("key", "node")).drop("key").distinct()
 
 
-def _candidates(texts: DataFrame, nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+def _candidates(
+    texts: DataFrame, nodes: DataFrame, memberships: DataFrame, work: Workspace
+) -> DataFrame:
     """The ``text`` of each node in a bucket, and as ``home`` the most central of its leaders."""
     homes = memberships.groupBy("node").agg(F.max_by("leader", "leader_centrality").alias("home"))
     chosen = homes.select(F.col("home").alias("node"), F.lit(True).alias("is_home")).distinct()
     located = homes.join(chosen, "node", "left").join(nodes.select("node", "row_key"), "node")
     # This join gets the whole broadcast limit, since beyond it all texts are shuffled.
-    wanted = Lookup(located, ["row_key"])
+    wanted = work.lookup(located, "row_key", share=1.0)
     return wanted.join(texts).drop("row_key").dropDuplicates(["node"])
 
 
-def _smallest_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _smallest_ids(nodes: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
     """The ``component_id`` for the ``digest`` of each set that has copies or links."""
     grouped = (
         nodes.join(roots, "node", "left")
@@ -130,4 +130,4 @@ def _smallest_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
         .select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     )
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return lookup(smallest, "root").join(grouped).select("digest", "component_id")
+    return work.lookup(smallest, "root").join(grouped).select("digest", "component_id")

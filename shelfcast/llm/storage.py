@@ -6,10 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.lookup import Lookup
 from shelfcast.runtime import shared_folder
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import input_path
 
+# Spark frees a broadcast only some time after its last use, so a job's lookups add up.
+_LOOKUP_SHARE = 1 / 32
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder, with whatever further columns it has."""
@@ -26,17 +30,36 @@ class Workspace(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}")
+        self._held: list[DataFrame] = []
 
     def store(self, table: DataFrame, name: str) -> DataFrame:
         """Compute a table once. Unlike a checkpoint, it is compressed and can be read by column."""
         folder = self / name
         table.write.parquet(folder.path, compression="zstd")
+        self._release()
         return folder.read_parquet(table.schema)
 
+    def lookup(self, table: DataFrame, *key: str, share: float = _LOOKUP_SHARE) -> Lookup:
+        """A measured table that is broadcast while very small, and else joined with salted keys.
+
+        It is only cached, until the next table is stored, and so costs no files. Derive it from
+        stored tables, from which a lost part is computed again.
+        """
+        return Lookup(table, key, share, keep=self._hold)
+
     def discard(self) -> None:
         """Remove the folder with all that was stored in it."""
+        self._release()
         self._file_system.delete(self._hadoop_path, True)
 
+    def _hold(self, table: DataFrame) -> DataFrame:
+        self._held.append(table)
+        return table.persist()
+
+    def _release(self) -> None:
+        while self._held:
+            self._held.pop().unpersist()
+
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Workspace]:

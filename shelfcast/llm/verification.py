@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.lookups import lookup
 from shelfcast.llm.storage import Workspace
 from shelfcast.llm.tasks import runs
 
@@ -36,11 +35,11 @@ def confirmed_links(
     ``memberships`` has ``node`` and ``leader``; ``sets`` has each ``node`` with its ``shingles``,
     its ``home`` and whether it ``is_home`` to any.
     """
-    nodes = work.store(_compared_with_home(sets, min_percent), "nodes")
+    nodes = work.store(_compared_with_home(sets, min_percent, work), "nodes")
     to_home = nodes.where("is_linked").select("node", "home")
-    contested = work.store(_in_mixed_circles(memberships.join(nodes, "node")), "contested")
-    hopeful = work.store(_sharing_enough(contested, sets, min_percent), "hopeful")
-    tiles = _tiled(work.store(_meetings(hopeful), "meetings"), sets, block_shingles)
+    contested = work.store(_in_mixed_circles(memberships.join(nodes, "node"), work), "contested")
+    hopeful = work.store(_sharing_enough(contested, sets, min_percent, work), "hopeful")
+    tiles = _tiled(work.store(_meetings(hopeful, work), "meetings"), sets, block_shingles, work)
     in_tiles = tiles.groupBy("tile").applyInArrow(
         lambda tile: _tile_forest(tile, min_percent), "node long, other long"
     )
@@ -51,7 +50,7 @@ def _is_similar(common, size, other_size, min_percent: int):
     return 100 * common >= min_percent * (size + other_size - common)
 
 
-def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
+def _compared_with_home(sets: DataFrame, min_percent: int, work: Workspace) -> DataFrame:
     homes = sets.where("is_home").select("node", "shingles").toDF("home", "home_shingles")
     is_away = F.col("node") != F.col("home")
     both = F.array_intersect("shingles", "home_shingles")
@@ -59,7 +58,7 @@ def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
     is_linked = _is_similar(common, size, home_size, min_percent)
     cell = 2 * F.col("home") + F.col("is_linked").cast("long")
     return (
-        lookup(homes, "home")
+        work.lookup(homes, "home")
         .join(sets.where(is_away))
         .select("node", "home", size.alias("size"), is_linked.alias("is_linked"))
         .union(sets.where(~is_away).select("node", "home", size, F.lit(True)))
@@ -68,17 +67,19 @@ def _compared_with_home(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _in_mixed_circles(members: DataFrame) -> DataFrame:
+def _in_mixed_circles(members: DataFrame, work: Workspace) -> DataFrame:
     """The memberships of circles that hold more than one clan."""
     clans = members.groupBy("leader").agg((F.min("clan") != F.max("clan")).alias("is_mixed"))
-    mixed = lookup(clans.where("is_mixed").select("leader"), "leader")
+    mixed = work.lookup(clans.where("is_mixed").select("leader"), "leader")
     return mixed.join(members.select("leader", "node", "size", "cell", "clan"), "left_semi")
 
 
-def _sharing_enough(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _sharing_enough(
+    members: DataFrame, sets: DataFrame, min_percent: int, work: Workspace
+) -> DataFrame:
     """A link to another clan needs that share of the set's shingles to occur outside its own."""
     held = (
-        lookup(members.select("node", "clan").distinct(), "node")
+        work.lookup(members.select("node", "clan").distinct(), "node")
         .join(sets)
         .select("clan", F.explode("shingles").alias("shingle"))
         .distinct()
@@ -91,17 +92,17 @@ def _sharing_enough(members: DataFrame, sets: DataFrame, min_percent: int) -> Da
         .groupBy("clan")
         .agg(F.sum("change").alias("shared"))
     )
-    with_shared = lookup(shared, "clan").join(members)
+    with_shared = work.lookup(shared, "clan").join(members)
     return with_shared.where(100 * F.col("shared") >= min_percent * F.col("size")).drop("shared")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
+def _meetings(members: DataFrame, work: Workspace) -> DataFrame:
     """Each node with every ``other`` cell where a set of another clan shares a circle with it."""
     cells = members.groupBy("leader", F.col("cell").alias("other")).agg(
         F.min("clan").alias("first_clan"), F.max("clan").alias("last_clan")
     )
     return (
-        lookup(cells, "leader")
+        work.lookup(cells, "leader")
         .join(members)
         .where((F.col("first_clan") != F.col("clan")) | (F.col("last_clan") != F.col("clan")))
         .select("node", "size", "cell", "other")
@@ -109,16 +110,16 @@ def _meetings(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiled(meetings: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+def _tiled(meetings: DataFrame, sets: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
     """Cut both sides of each meeting of cells into blocks, and send a set to its block's tiles."""
     weight = F.least(F.col("size") + _SHINGLES_PER_SET, F.lit(block_shingles))
     sides = meetings.groupBy("cell", "other").agg(F.ceil(F.sum(weight) / block_shingles).alias("n"))
     both_sides = sides.join(sides.toDF("other", "cell", "other_n"), ["cell", "other"])
     own = F.array("cell", F.pmod(F.xxhash64("node"), "n"))
     opposite = F.array("other", "other_block")
-    needed = lookup(meetings.select("node").distinct(), "node").join(sets, "left_semi")
+    needed = work.lookup(meetings.select("node").distinct(), "node").join(sets, "left_semi")
     return (
-        lookup(both_sides, "cell", "other")
+        work.lookup(both_sides, "cell", "other")
         .join(meetings)
         .join(needed.select("node", "shingles"), "node")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_n") - 1)))

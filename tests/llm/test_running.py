@@ -1,9 +1,11 @@
 """Corpus reports after the loss of everything that executors hold, and from the command line."""
 
 import pytest
+from pyspark import StorageLevel
 
 from shelfcast import cli
 from shelfcast.llm import queries
+from shelfcast.llm.storage import scratch
 from tests.helpers import assert_same_table
 from tests.test_recovery import lose_cached_blocks, lose_shuffle_output
 
@@ -21,6 +23,21 @@ def test_a_report_is_rebuilt_from_shared_storage(spark, small_dir, job):
     assert_same_table(report, before)
 
 
+@pytest.mark.parametrize("share", [1.0, 0.0], ids=["broadcast", "salted"])
+def test_a_lookup_outlives_its_cache_and_is_released_by_the_next_store(spark, share):
+    with scratch(spark) as work:
+        rows = work.store(spark.range(100).selectExpr("id", "id % 3 AS key"), "rows")
+        counts = work.lookup(rows.groupBy("key").count(), "key", share=share)
+        assert counts.is_small == bool(share)
+        assert counts.table.storageLevel != StorageLevel.NONE
+        lose_cached_blocks(spark)
+        lose_shuffle_output(spark)
+        joined = work.store(counts.join(rows), "joined")
+        expected = {number: 33 if number % 3 else 34 for number in range(100)}
+        assert sorted(joined.select("id", "count").collect()) == sorted(expected.items())
+        assert counts.table.storageLevel == StorageLevel.NONE
+
+
 def test_each_report_is_a_command(spark, small_dir):
     assert len(cli.jobs([queries])) == 10
     counted = cli.run(spark, cli.parse(["token_counts", small_dir], [queries]))
