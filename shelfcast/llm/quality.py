@@ -1,9 +1,9 @@
 """Quality rules: strip the lines that a host repeats across documents, and reject what is depleted.
 
-The first pass hashes normalised lines and counts the distinct documents that hold each, per host;
-only hashes are shuffled. The second pass removes the frequent lines and measures each text. A line
-is frequent only above a share of its host's documents, so a host has at most its mean lines per
-document over that share, however large it is.
+The first pass hashes normalised lines and counts the distinct documents that hold each, per host.
+Joining those hashes to the frequent ones tells each document which of its own lines go, so no row
+grows with its host. The second pass measures each text and is joined to that verdict. Both joins
+are broadcast while small and else salted; texts move only if the caller uses the cleaned ones.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.columns import ids_and_texts
+from shelfcast.llm.columns import ids_and_texts, let
 from shelfcast.llm.tasks import Batches, map_batches, numbered_words, offsets_of, slices
 from shelfcast.operators.lookup import Lookup
 from shelfcast.runtime import checkpoint
@@ -24,18 +24,25 @@ _SYMBOLS = b"#*$%&|<>"
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _WINDOW_WORDS = 3
 
+# Three lookups are held at once, and narrow rows take several times their size in a hash table.
+_LOOKUP_SHARE = 1 / 32
+
+_LINES = "host long, document binary, line array<long>, words array<int>"
 _MEASURES = """
-    doc_id long, n_words long, word_chars long, n_repeat_words long, n_symbols long,
-    n_dup_lines long, n_removed_lines long, n_removed_words long, clean_text string
+    doc_id long, host long, document binary, text string, n_words long, word_chars long,
+    n_repeat_words long, n_symbols long, n_dup_lines long
 """
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line goes if more documents of a host hold it than both of the first two limits allow."""
+    """A line goes if more than ``line_documents`` of a host hold it, however large the host is.
+
+    Setting ``line_share`` spares the lines that are in no more than that share of the host.
+    """
 
     line_documents: int = 5
-    line_share: float = 0.01
+    line_share: float = 0.0
     min_share_left: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -61,85 +68,105 @@ def judge_quality(
     ignored, and no rows give no rows.
     """
     rows = ids_and_texts(docs, F.xxhash64(host).alias("host"))
-    with_frequent = Lookup(_frequent_lines(rows, limits), ["host"]).join(rows, "left")
+    rows = rows.withColumn("document", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
+    unwanted = Lookup(_unwanted_lines(rows, limits), ["host", "document"], _LOOKUP_SHARE)
+    places = F.col("places")
+    stripped = (
+        unwanted.join(map_batches(rows, _measure, _MEASURES), "left", keys=rows)
+        .withColumns(
+            {
+                "n_removed_lines": F.zeroifnull(F.array_size(places)).cast("long"),
+                "n_removed_words": F.zeroifnull("words"),
+                "clean_text": _without_lines(F.col("text"), places),
+            }
+        )
+        .drop("host", "document", "text", "places", "words")
+    )
     words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
     base_failed = (words < limits.min_words) | is_repetitive
     left = words - F.col("n_removed_words")
     is_depleted = (left < limits.min_words) | (left < limits.min_share_left * words)
-    return map_batches(with_frequent, _measure, _MEASURES).withColumns(
-        {"base_failed": base_failed, "kept": ~base_failed & ~is_depleted}
+    return stripped.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~is_depleted})
+
+
+def _unwanted_lines(rows: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per ``host`` and ``document`` with frequent lines: their ``places`` and sum of ``words``."""
+    hashed = checkpoint(map_batches(rows.select("host", "document", "text"), _hash_lines, _LINES))
+    placed = F.posexplode(F.arrays_zip("line", "words")).alias("place", "entry")
+    lines = hashed.select("host", "document", placed).select("host", "document", "place", "entry.*")
+    total = F.aggregate("found.words", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    return (
+        Lookup(_frequent_lines(hashed, limits), ["host", "line"], _LOOKUP_SHARE)
+        .join(lines.where(F.isnotnull("line")), "left_semi")
+        .groupBy("host", "document")
+        .agg(F.collect_set(F.struct("place", "words")).alias("found"))
+        .select("host", "document", F.col("found.place").alias("places"), total.alias("words"))
     )
 
 
-def _frequent_lines(rows: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Per host, the hashes of its ``frequent`` lines."""
-    documents = rows.select("host", F.xxhash64("text").alias("document"), "text")
-    hashed = map_batches(documents, _hash_lines, "host long, document long, lines array<long>")
+def _frequent_lines(hashed: DataFrame, limits: QualityLimits) -> DataFrame:
+    """A row for each ``host`` and ``line`` that is frequent in it."""
     # Every document also holds the null line, whose count is therefore the size of the host.
     counts = checkpoint(
-        hashed.withColumn("line", F.explode(F.array_append("lines", F.lit(None).cast("long"))))
+        hashed.withColumn("line", F.explode(F.array_append("line", F.lit(None).cast("long"))))
         .groupBy("host", "line")
         .agg(F.count_distinct("document").alias("documents"))
         .where(F.col("documents") > limits.line_documents)
     )
     hosts = counts.where(F.isnull("line")).select("host", F.col("documents").alias("host_size"))
     return (
-        Lookup(hosts, ["host"])
+        Lookup(hosts, ["host"], _LOOKUP_SHARE)
         .join(counts.where(F.isnotnull("line")))
         .where(F.col("documents") > limits.line_share * F.col("host_size"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("frequent"))
+        .select("host", "line")
     )
 
 
-def _line_hash(line: bytes) -> int:
-    words = line.decode(errors="replace").lower().encode().translate(_DIGITS_TO_ZERO).split()
-    return xxh3_64_intdigest(b" ".join(words)) - 2**63
+def _without_lines(text: Column, places: Column) -> Column:
+    def join_others(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(others, lambda at: lines[at]), "\n")
+
+    return F.when(places.isNull(), text).otherwise(let(F.split(text, "\n"), join_others))
 
 
 def _hash_lines(batches: Batches) -> Batches:
     for batch in slices(batches):
-        lines = [
-            list({_line_hash(line) for line in text.split(b"\n") if line.strip()})
-            for text in batch["text"].cast(pa.binary()).to_pylist()
-        ]
-        hashes = pa.array(lines, pa.list_(pa.int64()))
-        yield batch.drop_columns("text").append_column("lines", hashes)
+        hashes, words = zip(*map(_hashes_and_words, batch["text"].to_pylist()))
+        yield (
+            batch.drop_columns("text")
+            .append_column("line", pa.array(hashes, pa.list_(pa.int64())))
+            .append_column("words", pa.array(words, pa.list_(pa.int32())))
+        )
+
+
+def _hashes_and_words(text: str) -> tuple[list[int | None], list[int]]:
+    """Per line its normalised hash, which is null without a word, and its number of words."""
+    hashes, counts = [], []
+    for line in text.lower().encode().translate(_DIGITS_TO_ZERO).split(b"\n"):
+        words = line.split()
+        hashes.append(xxh3_64_intdigest(b" ".join(words)) - 2**63 if words else None)
+        counts.append(len(words))
+    return hashes, counts
 
 
 def _measure(batches: Batches) -> Batches:
     for batch in slices(batches):
         contents = batch["text"].cast(pa.binary()).to_pylist()
-        frequent_at: dict[int, set[int]] = {}
-        by_line = []
-        for row, (host, text) in enumerate(zip(batch["host"].to_pylist(), contents)):
-            if host not in frequent_at:
-                frequent_at[host] = set(batch["frequent"][row].as_py() or ())
-            by_line.append(_strip_lines(text, frequent_at[host]))
-        duplicates, removed_lines, removed_words, clean = zip(*by_line)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in ("doc_id", "host", "document", "text")},
                 **_word_measures(batch["text"]),
                 "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in contents],
-                "n_dup_lines": duplicates,
-                "n_removed_lines": removed_lines,
-                "n_removed_words": removed_words,
-                "clean_text": pa.array(clean, pa.binary()).view(pa.string()),
+                "n_dup_lines": list(map(_repeated_lines, contents)),
             }
         )
 
 
-def _strip_lines(text: bytes, frequent: set[int]) -> tuple[int, int, int, bytes]:
-    """The lines that repeat within a text, the lines and words removed, and the text left."""
-    lines = text.split(b"\n")
-    worded = [line for line in lines if line.strip()]
-    distinct = set(worded)
-    unwanted = {line for line in distinct if _line_hash(line) in frequent} if frequent else set()
-    removed = [len(line.split()) for line in worded if line in unwanted]
-    left = b"\n".join(line for line in lines if line not in unwanted)
-    return len(worded) - len(distinct), len(removed), sum(removed), left
+def _repeated_lines(text: bytes) -> int:
+    worded = [line for line in text.split(b"\n") if line.strip()]
+    return len(worded) - len(set(worded))
 
 
 def _word_measures(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -46,12 +46,15 @@ class Lookup:
         size = self.table.agg(F.sum(_row_bytes(table))).head()[0] or 0
         self.is_small = size <= share * limit
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to the table: inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", keys: DataFrame | None = None) -> DataFrame:
+        """Join ``rows``, as the left side, to the table: inner, left, left_semi or left_anti.
+
+        Where ``rows`` are costly, hot keys can be counted in a cheaper table of the same ``keys``.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        salts = self._salts_of_key(rows)
+        salts = self._salts_of_key(rows if keys is None else keys)
         # The partition id spreads even identical rows, and unlike rand() it repeats on a retry.
         spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
         salted = rows.withColumn(_SALT, F.when(salts > 1, spread).otherwise(0))
