@@ -4,6 +4,8 @@ Words score positive and tags negative, so prose adds up while menus and page st
 weights depend on a token's kind and zone, and are corrected on labelled pages.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,11 @@ STARTING_WEIGHTS = np.array(
         [1.0, 0.1, -0.1, -1.0, -0.2, -1.0, -6.0],
         [0.1, 0.01, -0.01, -0.1, -0.02, -0.1, -50.0],
         [1.0, 1.0, -0.01, -0.01, -0.01, -0.01, -0.01],
+        [0.5, 0.5, -0.005, -0.005, -0.005, -0.005, -0.005],
+        [0.25, 0.025, -0.025, -0.25, -0.05, -0.25, -1.5],
+        [0.05, 0.005, -0.005, -0.05, -0.01, -0.05, -0.3],
+        [0.01, 0.001, -0.001, -0.01, -0.002, -0.01, -5.0],
+        [0.01, 0.001, -1e-6, -1e-6, -1e-6, -1e-6, -1e-6],
         [1e-6, 1e-6, -1.0, -1.0, -1.0, -1.0, -1.0],
         [1e-6, 1e-6, -1e-6, -1e-6, -1e-6, -1e-6, -1e-6],
     ]
@@ -35,26 +42,39 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray = STARTING_WEIGHTS)
     """Per row: ``page_id``, ``url`` and the main ``text`` of its ``html``, in one scan.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. Furniture that lies inside the best stretch is left out.
+    joined by an empty line. Furniture that lies inside the best stretch is left out. So are
+    wrappers such as adverts, except the one that gives the stretch most of its score, and its kin.
 
     A page that is null, empty or all furniture gives the empty text. Pages of any length are read
     whole. Of stretches with equal scores the first wins. Repeated rows and null ids or urls each
     get their row, other columns are ignored, and no rows give no rows.
     """
 
-    def main_text(html: str) -> str:
-        page = read_page(html)
-        return page.text(*best_stretch(weights[page.features] * page.amounts))
-
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches):
-            texts = pa.array(map(main_text, batch["text"].to_pylist()), pa.string())
-            yield batch.drop_columns("text").append_column("text", texts)
+            texts = [page_text(html, weights) for html in batch["text"].to_pylist()]
+            yield batch.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select("page_id", "url", text_or_empty("html").alias("text"))
     return map_batches(rows, extract, rows.schema)
 
 
+def page_text(html: str, weights: np.ndarray = STARTING_WEIGHTS) -> str:
+    """The main text of one page."""
+    page = read_page(html)
+    scores = weights[page.features] * page.amounts
+    return page.text(*_choose(scores, np.array(page.wrapper_of, int), page.kin))
+
+
+def _choose(
+    scores: np.ndarray, wrapper_of: np.ndarray, kin: Callable[[int], set[int]]
+) -> tuple[int, int, set[int]]:
+    """The main stretch and its wrappers. Words that are left out must not draw the stretch on."""
+    start, end = best_stretch(scores)
+    kept = kin(int(np.argmax(np.bincount(wrapper_of[start:end], scores[start:end].clip(0), 1))))
+    return *best_stretch(scores * ((scores < 0) | np.isin(wrapper_of, list(kept)))), kept
+
+
 def best_stretch(scores: np.ndarray) -> tuple[int, int]:
     """The start and end of the contiguous run with the highest sum; empty if none is positive."""
     totals = np.concatenate([[0.0], np.cumsum(scores)])
@@ -81,12 +101,12 @@ def fit_weights(
         .orderBy(draw, "label")
         .limit(sample_size)
     )
-    schema = "features array<long>, amounts array<long>, start long, end long"
-    examples = [
-        (view, np.array(row.amounts), row.start, row.end)
-        for row in map_batches(sample, _labelled_tokens, schema).collect()
-        for view in (np.array(row.features), np.array(row.features) % len(Kind))
-    ]
+    schema = "features array<long>, amounts array<long>, rivals array<long>, start long, end long"
+    examples = []
+    for row in map_batches(sample, _labelled_tokens, schema).collect():
+        features, amounts, rivals = map(np.array, (row.features, row.amounts, row.rivals))
+        examples.append((features, amounts, rivals, row.start, row.end))
+        examples.append((features % len(Kind), amounts, np.zeros_like(rivals), row.start, row.end))
     return _correct(STARTING_WEIGHTS, examples * passes)
 
 
@@ -96,9 +116,13 @@ def _labelled_tokens(batches: Batches) -> Batches:
         for html, label in zip(batch["html"].to_pylist(), batch["label"].to_pylist()):
             page = read_page(html)
             if len(content := _content_tokens(page, label)):
-                examples.append((page.features, page.amounts, content[0], content[-1] + 1))
+                # The wrappers of the true text count as none, so that only its rivals are numbered.
+                wrapper_of = np.array(page.wrapper_of)
+                rivals = np.where(np.isin(wrapper_of, wrapper_of[content]), 0, wrapper_of).tolist()
+                examples.append((page.features, page.amounts, rivals, content[0], content[-1] + 1))
         if examples:
-            yield pa.record_batch(list(zip(*examples)), ["features", "amounts", "start", "end"])
+            names = ["features", "amounts", "rivals", "start", "end"]
+            yield pa.record_batch(list(zip(*examples)), names)
 
 
 def _content_tokens(page: Page, label: str | None) -> np.ndarray:
@@ -106,18 +130,21 @@ def _content_tokens(page: Page, label: str | None) -> np.ndarray:
     if label is None:
         return np.flatnonzero(is_word & (zones == Zone.ARTICLE))
     wanted = set(label.split("\n\n"))
-    is_wanted = np.array([page.block_text(block) in wanted for block in range(len(page.blocks))])
-    return np.flatnonzero(is_word & (zones < Zone.FURNITURE) & is_wanted[page.block_of])
+    outermost = np.array([min((at for at, _ in block), default=0) for block in page.blocks])
+    is_wanted = np.array([page.block_text(at, [own]) in wanted for at, own in enumerate(outermost)])
+    is_own = (zones < Zone.FURNITURE) & (outermost[page.block_of] == page.wrapper_of)
+    return np.flatnonzero(is_word & is_own & is_wanted[page.block_of])
 
 
 def _correct(weights: np.ndarray, examples: list[tuple]) -> np.ndarray:
     """Averaged passive-aggressive learning: after a wrong stretch, move just enough to fix it."""
     total = weights.copy()
-    for features, amounts, *true in examples:
-        found = best_stretch(weights[features] * amounts)
+    for features, amounts, rivals, *true in examples:
+        *found, (chosen,) = _choose(weights[features] * amounts, rivals, lambda own: {own})
+        is_tag = ~_IS_WORD[features]
         in_true, in_found = (
-            np.bincount(features[start:end], amounts[start:end], len(weights))
-            for start, end in (true, found)
+            np.bincount(features[at], (amounts * (is_tag | (rivals == own)))[at], len(weights))
+            for at, own in ((slice(*true), 0), (slice(*found), chosen))
         )
         if (difference := in_true - in_found).any():
             direction = _STEP_SIZES * difference

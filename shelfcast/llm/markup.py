@@ -1,10 +1,12 @@
 """Reading a web page as a flat sequence of tags and runs of words, however broken its markup.
 
-Each token has a feature: its kind, and the zone that the enclosing elements put it in.
+Each token has a feature: its kind, and the zone that the enclosing elements put it in. An element
+whose name merely suggests furniture is a wrapper: its words are kept, in a zone of their own.
 """
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
@@ -17,8 +19,13 @@ class Zone(IntEnum):
     UNMARKED = 0  # on a page that marks no article
     OUTSIDE = 1  # beside a marked article
     ARTICLE = 2
-    FURNITURE = 3  # in a menu, advert, form, comment or the like
-    INSERT = 4  # in furniture within the article
+    DOUBTFUL_ARTICLE = 3  # in an article that is a wrapper itself, or has words in wrappers only
+    WRAPPED = 4  # in a wrapper, on a page that marks no article
+    BURIED = 5  # likewise, but in several wrappers or in one that suggests comments or teasers
+    WRAPPED_OUTSIDE = 6  # in a wrapper beside a marked article
+    WRAPPED_INSIDE = 7  # in a wrapper within an article
+    FURNITURE = 8  # in navigation, a control or a hidden element
+    INSERT = 9  # in furniture within the article
 
 
 class Kind(IntEnum):
@@ -42,8 +49,12 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _UNSEEN = "iframe noscript script style svg template textarea title".split()
 _ENDED_BY_NEXT = set("a dd dt li option td th tr".split())
 
-# Element names and words in a class, id or role that mark furniture. An article inside the first
-# group is a teaser or a comment; inside the others it is a real one in a loosely named wrapper.
+# What HTML itself sets apart from the main text. Only these and the unseen ones lose their words.
+_FURNITURE = set("aside button dialog footer menu nav select".split())
+_IN_ARTICLE = (Zone.ARTICLE, Zone.DOUBTFUL_ARTICLE, Zone.WRAPPED_INSIDE, Zone.INSERT)
+
+# Element names and words in a class, id or role that make a wrapper. An article inside the first
+# group may be a teaser or a comment; inside the others it is a real one in a loosely named wrapper.
 _CLOSED_FURNITURE = set("aside comment comments footer nav related replies".split())
 _OPEN_FURNITURE = set(
     """ad ads advert advertisement banner breadcrumb breadcrumbs button complementary consent
@@ -79,21 +90,37 @@ def feature(zone: Zone, kind: Kind) -> int:
 
 @dataclass
 class Page:
-    """Per token its feature, its amount (words, or 1 for a tag) and its block; and their texts."""
+    """Per token its feature, amount (words, or 1 for a tag), block and wrapper; and their texts.
+
+    A block lists its pieces of text, each with its wrapper. A wrapper is known by the one around
+    it and by its hints; number 0 stands for none.
+    """
 
     features: list[int] = field(default_factory=list)
     amounts: list[int] = field(default_factory=list)
     block_of: list[int] = field(default_factory=list)
-    blocks: list[list[str]] = field(default_factory=lambda: [[]])
-
-    def block_text(self, block: int) -> str:
-        """A block's text without furniture, trimmed and with single spaces."""
-        return " ".join("".join(self.blocks[block]).split())
-
-    def text(self, start: int, end: int) -> str:
+    wrapper_of: list[int] = field(default_factory=list)
+    blocks: list[list[tuple[int, str]]] = field(default_factory=lambda: [[]])
+    wrappers: list[tuple[int | None, frozenset[str]]] = field(
+        default_factory=lambda: [(None, frozenset())]
+    )
+
+    def kin(self, wrapper: int) -> set[int]:
+        """The wrappers that are read with this one: its equally named siblings and those around."""
+        own = self.wrappers[wrapper]
+        kin = {at for at, other in enumerate(self.wrappers) if other == own}
+        while (wrapper := self.wrappers[wrapper][0]) is not None:
+            kin.add(wrapper)
+        return kin
+
+    def block_text(self, block: int, wrappers: Container[int] = (0,)) -> str:
+        """A block's text in the given wrappers, trimmed and with single spaces."""
+        return " ".join("".join(text for at, text in self.blocks[block] if at in wrappers).split())
+
+    def text(self, start: int, end: int, wrappers: Container[int] = (0,)) -> str:
         """The whole blocks that a range of tokens touches, joined by empty lines."""
         touched = range(self.block_of[start], self.block_of[end - 1] + 1) if start < end else ()
-        return "\n\n".join(filter(None, map(self.block_text, touched)))
+        return "\n\n".join(filter(None, (self.block_text(block, wrappers) for block in touched)))
 
 
 def read_page(html: str) -> Page:
@@ -109,19 +136,24 @@ def read_page(html: str) -> Page:
             reader.open(match["name"].lower(), match["rest"])
     reader.add_text(html[done:])
 
-    page = reader.page
+    page, moves = reader.page, {}
     if feature(Zone.ARTICLE, Kind.WORD) in page.features:
-        page.features = [feature(Zone.OUTSIDE, f) if f < len(Kind) else f for f in page.features]
+        moves = dict.fromkeys((Zone.WRAPPED, Zone.BURIED), Zone.WRAPPED_OUTSIDE)
+        moves[Zone.UNMARKED] = Zone.OUTSIDE
+    elif feature(Zone.DOUBTFUL_ARTICLE, Kind.WORD) not in page.features:
+        moves = {Zone.WRAPPED_INSIDE: Zone.DOUBTFUL_ARTICLE}
+    moved = {feature(old, kind): feature(new, kind) for old, new in moves.items() for kind in Kind}
+    page.features = [moved.get(number, number) for number in page.features]
     return page
 
 
 class _Reader:
-    """Keeps the open elements, each with its zone and whether an article may begin inside it."""
+    """Keeps the open elements, each with its zone, whether it takes an article, and its wrapper."""
 
     def __init__(self, article_tag: str):
         self.page = Page()
         self._article_tag = article_tag
-        self._open = [("", Zone.UNMARKED, True)]
+        self._open = [("", Zone.UNMARKED, True, 0)]
         self._times_open: Counter[str] = Counter()
 
     def add_text(self, raw: str) -> None:
@@ -132,7 +164,7 @@ class _Reader:
         if words := len(text.split()):
             self._add(Kind.LINK_WORD if self._times_open["a"] else Kind.WORD, words)
         if self._open[-1][1] < Zone.FURNITURE:
-            self.page.blocks[-1].append(text)
+            self.page.blocks[-1].append((self._open[-1][3], text))
 
     def open(self, name: str, attributes: str) -> None:
         kind = _KINDS.get(name, Kind.BOX)
@@ -142,9 +174,9 @@ class _Reader:
             self._leave(name)
         self._add(kind)
         if name == "br":
-            self.page.blocks[-1].append(" ")
+            self.page.blocks[-1].append((self._open[-1][3], " "))
         if name not in _VOID:
-            self._open.append((name, *self._zone_inside(name, attributes)))
+            self._open.append((name, *self._enter(name, attributes)))
             self._times_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -158,6 +190,7 @@ class _Reader:
         page.features.append(feature(self._open[-1][1], kind))
         page.amounts.append(amount)
         page.block_of.append(len(page.blocks) - 1)
+        page.wrapper_of.append(self._open[-1][3])
 
     def _leave(self, name: str) -> None:
         """End the innermost element of this name, if any, with all that is open inside it."""
@@ -165,28 +198,38 @@ class _Reader:
         while before and self._times_open[name] == before:
             self._times_open[self._open.pop()[0]] -= 1
 
-    def _zone_inside(self, name: str, attributes: str) -> tuple[Zone, bool]:
-        _, zone, takes_article = self._open[-1]
+    def _enter(self, name: str, attributes: str) -> tuple[Zone, bool, int]:
+        _, zone, takes_article, wrapper = self._open[-1]
         if name in ("html", "body"):
-            return zone, takes_article
-        hints = _hints(name, attributes)
+            return zone, takes_article, wrapper
+        hints, is_hidden = _hints(name, attributes)
         is_closed = not hints.isdisjoint(_CLOSED_FURNITURE)
-        if name == self._article_tag and takes_article and not is_closed:
-            return Zone.ARTICLE, False
-        in_article = zone in (Zone.ARTICLE, Zone.INSERT)
+        if name == self._article_tag and takes_article:
+            if is_closed:
+                return Zone.DOUBTFUL_ARTICLE, False, self._wrap(None, hints)
+            return Zone.ARTICLE, False, 0
+        in_article, takes_article = zone in _IN_ARTICLE, takes_article and not is_closed
+        if name in _FURNITURE or is_hidden or zone >= Zone.FURNITURE:
+            return Zone.INSERT if in_article else Zone.FURNITURE, takes_article, wrapper
         is_header = not in_article and not hints.isdisjoint(_FURNITURE_OUTSIDE_ARTICLES)
         if is_closed or is_header or not hints.isdisjoint(_OPEN_FURNITURE):
-            return Zone.INSERT if in_article else Zone.FURNITURE, takes_article and not is_closed
-        return zone, takes_article
+            beside = Zone.WRAPPED if zone == Zone.UNMARKED and not is_closed else Zone.BURIED
+            zone = Zone.WRAPPED_INSIDE if in_article else beside
+            wrapper = self._wrap(wrapper, hints)
+        return zone, takes_article, wrapper
+
+    def _wrap(self, around: int | None, hints: frozenset[str]) -> int:
+        self.page.wrappers.append((around, hints))
+        return len(self.page.wrappers) - 1
 
 
 @lru_cache(maxsize=1024)
-def _hints(name: str, attributes: str) -> frozenset[str]:
-    """The element's name and the words by which its attributes say what it is for."""
-    hints = {name}
+def _hints(name: str, attributes: str) -> tuple[frozenset[str], bool]:
+    """The element's name with the words that say what it is for, and whether it is hidden."""
+    hints, is_hidden = {name}, False
     for key, value in _ATTRIBUTE.findall(attributes.lower()):
         if key in ("class", "id", "role"):
             hints.update(re.findall("[a-z]+", _QUALIFIED_NAME.sub("", value)))
         elif key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
-            hints.add("hidden")
-    return frozenset(hints)
+            is_hidden = True
+    return frozenset(hints), is_hidden
