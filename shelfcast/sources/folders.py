@@ -36,6 +36,12 @@ class Folder:
         self.path = str(path).rstrip("/")
         self.is_held = is_held
 
+    @classmethod
+    def at_address(cls, spark: SparkSession, address: str) -> Folder:
+        """The path that a full URI names, such as one of a table's input files."""
+        uri = getattr(spark._jvm, "java.net.URI")(address)
+        return cls(spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri).toString())
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}", self.is_held)
 

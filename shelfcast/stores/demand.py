@@ -9,8 +9,9 @@ from shelfcast.operators.cleaning import add_balances, paired_demand, positive_m
 from shelfcast.operators.features import series_features
 from shelfcast.operators.lookup import Lookup
 from shelfcast.runtime import cached
-from shelfcast.schemas import MONTHLY_DEMAND, SERIES, SERIES_FEATURES
+from shelfcast.schemas import MONTHLY_DEMAND, MONTHLY_KEY, SERIES, SERIES_FEATURES
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.sizing import SUM_BYTES_PER_TASK, spread
 from shelfcast.sources.tables import (
     STREAM_LAYERS,
     LayeredTable,
@@ -68,7 +69,9 @@ class MonthlyStore:
     def _demand(self, state: Layers) -> DataFrame:
         single = {month: layers for month, layers in state.items() if len(layers) == 1}
         several = {month: layers for month, layers in state.items() if len(layers) > 1}
-        summed = add_balances(self._balances.read_layers(several))
+        # A layer has each key once, so summing ahead of the shuffle would only fill memory.
+        layered = self._balances.read_layers(several)
+        summed = add_balances(spread(layered, *MONTHLY_KEY, bytes_per_task=SUM_BYTES_PER_TASK))
         return positive_months(self._balances.read_layers(single).union(summed))
 
 
