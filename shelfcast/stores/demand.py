@@ -123,7 +123,8 @@ class FeatureStore:
         products = changed.table.select("product_code").head(_PRODUCTS_IN_FILTER + 1)
         if len(products) <= _PRODUCTS_IN_FILTER:
             history = history.where(F.col("product_code").isin({row[0] for row in products}))
-        history = changed.join(history, "left_semi").repartition(*SERIES)
+        history = changed.join(history, "left_semi")
+        history = spread(history, *SERIES, bytes_per_task=SUM_BYTES_PER_TASK)
         fresh = series_features(positive_months(add_balances(history)))
         version = F.lit(len(self.versions.commits.all()))
         upserts = changed.table.join(fresh, SERIES, "left").withColumn("version", version)

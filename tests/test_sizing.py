@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.operators.cleaning import monthly_balances, monthly_demand
+from shelfcast.operators.features import series_features
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.sizing import spread
 from shelfcast.stores import demand
@@ -48,3 +49,19 @@ def test_layers_of_monthly_demand_are_summed_in_tasks_that_follow_their_size(
     monkeypatch.setattr(demand, "SUM_BYTES_PER_TASK", stored // tasks)
     assert fixed_task_counts(store.read()) == [math.ceil(stored / (stored // tasks))]
     assert_rows(store.read(), tuples(monthly_demand(lines.union(lines))))
+
+
+def test_features_are_refreshed_in_tasks_that_follow_the_history(table, out, monkeypatch, tasks):
+    store, lines, counts = demand.FeatureStore(out, buckets=1), table("order_lines", LINES), []
+
+    def recording(monthly):
+        counts.extend(fixed_task_counts(monthly))
+        return series_features(monthly)
+
+    share = 1000 // tasks
+    monkeypatch.setattr(demand, "SUM_BYTES_PER_TASK", share)
+    monkeypatch.setattr(demand, "series_features", recording)
+    store.merge(monthly_balances(lines), "first")
+    files = Path(store.history.commits.root.path).rglob("*.parquet")
+    assert counts == [math.ceil(sum(file.stat().st_size for file in files) / share)]
+    assert_rows(store.read(), tuples(series_features(monthly_demand(lines))))
