@@ -22,6 +22,7 @@ from shelfcast.functions.dates import before, month_index, month_start
 from shelfcast.operators.cleaning import positive_months
 from shelfcast.operators.reshape import with_share
 from shelfcast.schemas import SERIES, TIME_ORDER
+from shelfcast.sources.sizing import LINE_BYTES_PER_TASK, spread
 
 # A CV² that equals the limit on paper must not change class with the order of summation.
 _CV2_TOLERANCE = 1e-12
@@ -35,7 +36,7 @@ def month_span(monthly: DataFrame, cutoff: date | None = None) -> Column:
 
 def series_months(monthly: DataFrame) -> DataFrame:
     """Demand per series and month across categories, partitioned by series for the next step."""
-    by_series = monthly.repartition(*SERIES)
+    by_series = spread(monthly, *SERIES, bytes_per_task=LINE_BYTES_PER_TASK)
     return by_series.groupBy(*SERIES, "month_start").agg(F.sum("demand").alias("demand"))
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast.operators.cleaning import monthly_balances, monthly_demand
 from shelfcast.operators.features import series_features
+from shelfcast.plans import classes
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.sizing import spread
 from shelfcast.stores import demand
@@ -65,3 +66,21 @@ def test_features_are_refreshed_in_tasks_that_follow_the_history(table, out, mon
     files = Path(store.history.commits.root.path).rglob("*.parquet")
     assert counts == [math.ceil(sum(file.stat().st_size for file in files) / share)]
     assert_rows(store.read(), tuples(series_features(monthly_demand(lines))))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        classes.demand_classes,
+    ],
+)
+def test_series_are_classified_in_tasks_that_follow_the_input(
+    spark, tmp_path, monkeypatch, tasks, job
+):
+    data_dir = write_inputs(tmp_path, order_lines=LINES)
+    expected, share = tuples(job(spark, data_dir)), line_bytes(data_dir) // tasks
+    monkeypatch.setattr("shelfcast.operators.classification.LINE_BYTES_PER_TASK", share)
+    monkeypatch.setattr(classes, "publish", lambda rows, _: rows)
+    report = job(spark, data_dir)
+    assert set(fixed_task_counts(report)) == {math.ceil(line_bytes(data_dir) / share)}
+    assert_rows(report, expected)
