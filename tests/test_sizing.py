@@ -71,6 +71,7 @@ def test_features_are_refreshed_in_tasks_that_follow_the_history(table, out, mon
 @pytest.mark.parametrize(
     "job",
     [
+        classes.class_limit_sensitivity,
         classes.demand_classes,
     ],
 )
