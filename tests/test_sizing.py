@@ -73,6 +73,7 @@ def test_features_are_refreshed_in_tasks_that_follow_the_history(table, out, mon
     [
         classes.class_limit_sensitivity,
         classes.class_migration,
+        classes.class_mix,
         classes.demand_classes,
     ],
 )
