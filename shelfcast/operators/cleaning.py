@@ -12,6 +12,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.functions.parsing import is_cancellation, is_malformed, is_quantity
 from shelfcast.schemas import CODES, MONTHLY_KEY
+from shelfcast.sources.sizing import LINE_BYTES_PER_TASK, spread_scan
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
@@ -29,14 +30,15 @@ def malformed_lines(raw: DataFrame) -> DataFrame:
 def monthly_balances(raw: DataFrame) -> DataFrame:
     """Net units per product, warehouse, category and month, also where they are zero or less.
 
-    Balances of different batches of lines can be added up, which monthly demand cannot.
+    Balances of different batches of lines can be added up, which monthly demand cannot. The month
+    is part of the key that spreads the lines, so a much-ordered series is summed by many tasks.
     """
     complete = clean_lines(raw)
     for column in (*CODES, "order_date"):
         complete = complete.where(F.col(column).isNotNull())
-    return complete.groupBy(*CODES, month_start("order_date").alias("month_start")).agg(
-        F.sum("quantity").alias("demand")
-    )
+    lines = complete.select(*CODES, month_start("order_date").alias("month_start"), "quantity")
+    by_key = spread_scan(lines, *MONTHLY_KEY, bytes_per_task=LINE_BYTES_PER_TASK)
+    return by_key.groupBy(MONTHLY_KEY).agg(F.sum("quantity").alias("demand"))
 
 
 def add_balances(balances: DataFrame) -> DataFrame:

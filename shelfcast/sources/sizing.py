@@ -13,6 +13,11 @@ SUM_BYTES_PER_TASK = 1024 * 1024
 # Of a table with more files, the size is estimated from this many. It affects no result.
 _MEASURED_FILES = 64
 
+# Up to this many partitions, Spark by default streams shuffled rows to disk without holding them.
+_STREAMED_PARTITIONS = 200
+# How many times its usual share a task may get, so that a shuffle stays within that number.
+_STRETCH = 8
+
 
 def spread(rows: DataFrame, *key: str, bytes_per_task: int) -> DataFrame:
     """Partition ``rows`` by key, with a task for each ``bytes_per_task`` of the files behind them.
@@ -27,6 +32,19 @@ def spread(rows: DataFrame, *key: str, bytes_per_task: int) -> DataFrame:
     return rows.repartition(tasks, *key)
 
 
+def spread_scan(rows: DataFrame, *key: str, bytes_per_task: int) -> DataFrame:
+    """Like ``spread``, for rows that come straight from their files and are grouped by key next.
+
+    A scanning task reads a whole file split, which is too much to group or to buffer for a shuffle.
+    So its rows are streamed to smaller tasks. A small input is grouped where it is read.
+    """
+    tasks = math.ceil(_input_bytes(rows) / bytes_per_task)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    fewest = math.ceil(tasks / _STRETCH)
+    return rows.repartition(max(min(tasks, _STREAMED_PARTITIONS), fewest), *key)
+
+
 def _input_bytes(rows: DataFrame) -> float:
     files = sorted(rows.inputFiles())
     if not files:

@@ -5,10 +5,12 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import monthly_balances, monthly_demand
 from shelfcast.operators.features import series_features
 from shelfcast.plans import classes
+from shelfcast.sources import sizing
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.sizing import spread
 from shelfcast.stores import demand
@@ -23,6 +25,11 @@ def fixed_task_counts(report) -> list[int]:
     return list(map(int, re.findall(shuffle, physical_plan(report))))
 
 
+def step_after_scan(report) -> str:
+    """Whether the rows of the scan first meet a shuffle or a grouping."""
+    return re.search(r"^\(\d+\) (Exchange|\w*Aggregate)", physical_plan(report), re.MULTILINE)[1]
+
+
 def line_bytes(data_dir: str) -> int:
     return (Path(data_dir) / "order_lines.parquet").stat().st_size
 
@@ -33,6 +40,16 @@ def tasks(spark):
     return spark.sparkContext.defaultParallelism + 9
 
 
+@pytest.fixture
+def enlarge(monkeypatch):
+    """Makes the files of any table count as some number of tasks' worth of order lines."""
+
+    def to(shares):
+        monkeypatch.setattr(sizing, "_input_bytes", lambda _: shares * sizing.LINE_BYTES_PER_TASK)
+
+    return to
+
+
 def test_files_are_measured_whatever_their_path(spark, tmp_path, tasks):
     data_dir = write_inputs(tmp_path / "100% of é+ orders", order_lines=LINES)
     lines, share = read_input(spark, data_dir, "order_lines"), line_bytes(data_dir) // tasks
@@ -87,3 +104,38 @@ def test_series_are_classified_in_tasks_that_follow_the_input(
     report = job(spark, data_dir)
     assert set(fixed_task_counts(report)) == {math.ceil(line_bytes(data_dir) / share)}
     assert_rows(report, expected)
+
+
+@pytest.mark.parametrize(
+    ("shares", "expected"), [(1, []), (199, [199]), (900, [200]), (1600, [200]), (8000, [1000])]
+)
+def test_the_sum_of_order_lines_gets_more_tasks_as_they_grow(table, enlarge, shares, expected):
+    enlarge(shares)
+    assert fixed_task_counts(monthly_balances(table("order_lines", LINES))) == expected
+
+
+def test_one_series_is_summed_by_many_tasks(table, enlarge):
+    enlarge(199)
+    balances = monthly_balances(table("order_lines", series_lines("busy", [2] * 48) * 5))
+    assert balances.select(F.spark_partition_id()).distinct().count() > 24
+    assert_rows(balances.select("demand"), [(10,)] * 48)
+
+
+def test_awkward_lines_have_the_same_balances_when_spread(spark, awkward_dir, enlarge, tasks):
+    lines = read_input(spark, awkward_dir, "order_lines")
+    expected = tuples(monthly_balances(lines))
+    enlarge(tasks)
+    assert fixed_task_counts(monthly_balances(lines)) == [tasks]
+    assert_rows(monthly_balances(lines), expected)
+
+
+@pytest.mark.parametrize("job", [classes.class_limit_sensitivity])
+def test_a_large_history_is_not_grouped_by_the_tasks_that_scan_it(
+    spark, awkward_dir, enlarge, tasks, job
+):
+    expected = tuples(job(spark, awkward_dir))
+    enlarge(tasks)
+    report = job(spark, awkward_dir)
+    assert step_after_scan(report) == "Exchange"
+    assert set(fixed_task_counts(report)) == {tasks}
+    assert_rows(report, expected)
