@@ -39,9 +39,14 @@ def month_span(monthly: DataFrame, cutoff: date | None = None) -> Column:
     return monthly.agg(month_index(F.max(month)) - month_index(F.min(month))).scalar()
 
 
-def series_months(monthly: DataFrame) -> DataFrame:
-    """Demand per series and month across categories, partitioned by series for the next step."""
-    by_series = spread(monthly, *SERIES, bytes_per_task=LINE_BYTES_PER_TASK)
+def spread_series(monthly: DataFrame) -> DataFrame:
+    """The months and demands of each series, partitioned by series into tasks of a fixed size."""
+    demands = monthly.select(*SERIES, "month_start", "demand")
+    return spread(demands, *SERIES, bytes_per_task=LINE_BYTES_PER_TASK)
+
+
+def series_months(by_series: DataFrame) -> DataFrame:
+    """Demand per series and month across categories, from the rows of ``spread_series``."""
     return by_series.groupBy(*SERIES, "month_start").agg(F.sum("demand").alias("demand"))
 
 
@@ -55,8 +60,9 @@ def classify(
 
     ``total_months`` replaces the span of ``monthly`` where the observed period is known better.
     """
+    by_series = spread_series(monthly)
     span = month_span(monthly) if total_months is None else total_months
-    series = series_months(monthly).groupBy(SERIES)
+    series = series_months(by_series).groupBy(SERIES)
     statistics = series.agg(_statistics(F.col("demand")).alias("months"))
     rows = statistics.select(*SERIES, span.alias("total_months"), "months.*")
     return _with_class(rows, adi_limit, cv2_limit)
@@ -123,20 +129,20 @@ def limit_sensitivity(
 
 def class_migration(monthly: DataFrame, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Each series' class as it was known at the cutoff, beside its class over the whole history."""
-    demand = F.col("demand")
+    demand, by_series = F.col("demand"), spread_series(monthly)
     both = (
-        series_months(monthly)
+        series_months(by_series)
         .groupBy(SERIES)
         .agg(
             _statistics(demand).alias("now"),
             _statistics(F.when(before(cutoff), demand)).alias("then"),
         )
     )
-    now = both.select(*SERIES, "then", month_span(monthly).alias("total_months"), "now.*")
+    now = both.select(*SERIES, "then", month_span(by_series).alias("total_months"), "now.*")
     then = _with_class(now).select(
         *SERIES,
         F.col("demand_type").alias("current_type"),
-        month_span(monthly, cutoff).alias("total_months"),
+        month_span(by_series, cutoff).alias("total_months"),
         "then.*",
     )
     return _with_class(then).select(
