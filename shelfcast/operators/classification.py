@@ -61,7 +61,7 @@ def classify(
     ``total_months`` replaces the span of ``monthly`` where the observed period is known better.
     """
     by_series = spread_series(monthly)
-    span = month_span(monthly) if total_months is None else total_months
+    span = month_span(by_series) if total_months is None else total_months
     series = series_months(by_series).groupBy(SERIES)
     statistics = series.agg(_statistics(F.col("demand")).alias("months"))
     rows = statistics.select(*SERIES, span.alias("total_months"), "months.*")
