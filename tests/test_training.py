@@ -10,15 +10,17 @@ from shelfcast.config import MAIN_BASELINE, TEST_CUTOFF
 from shelfcast.operators import training as training_ops
 from shelfcast.operators.boosting import TreeSettings, room_for_fits
 from shelfcast.operators.cleaning import monthly_demand
+from shelfcast.operators.encoding import Encoding
 from shelfcast.plans import serving, stages, training
 from shelfcast.plans.features_sql import FEATURE_TABLE
 from shelfcast.plans.training_sql import PRODUCTION_ROWS
-from shelfcast.schemas import MODEL_INPUTS
+from shelfcast.schemas import LEVEL_INPUTS, MODEL_INPUTS, SPREAD_INPUTS
 from shelfcast.stores.models import ModelRegistry, load_model
 from tests.helpers import (
     QUICK,
     assert_rows,
     assert_same_table,
+    physical_plan,
     run_sql,
     series_lines,
     tuples,
@@ -60,6 +62,16 @@ def test_missing_and_non_finite_inputs_get_the_same_finite_forecast(spark, quick
     assert 0 < forecast < 1e9
 
 
+def test_gaps_are_filled_without_an_interpreted_lambda(spark):
+    known = {"cal_month": 4.0, "demand_rolling_mean_3m": 6.0, "demand_rolling_std_3m": 2.0}
+    gaps = {"demand_rolling_mean_12m": float("nan"), "demand_rolling_std_6m": float("inf")}
+    schema = ", ".join(f"{name} double" for name in MODEL_INPUTS)
+    encoded = Encoding().encode(spark.createDataFrame([known | gaps], schema))
+    filled = dict.fromkeys(LEVEL_INPUTS, 6.0) | dict.fromkeys(SPREAD_INPUTS, 2.0) | known
+    assert list(encoded.head().features) == [filled.get(name, -1.0) for name in MODEL_INPUTS]
+    assert "lambdafunction" not in physical_plan(encoded)
+
+
 def test_trees_see_plain_inputs_and_labels_and_give_the_forecast(spark, small_dir, quick_model):
     rows = stages.features(spark, small_dir).checkpoint()
     predicted = quick_model.trees.transform(quick_model.encoding.encode(quick_model.forecast(rows)))
